@@ -92,35 +92,54 @@ def read_posts(spark: SparkSession, path: str, live: bool = False, with_arrival_
     return df.select(*cols)
 
 
-def upsert_posts(spark: SparkSession, path: str, incoming: DataFrame, live: bool = False) -> None:
-    """Merges ``incoming`` rows (with arrival columns) into the table at
-    ``path`` so that each post id keeps only its latest arrival.  Only the
-    day partitions of incoming rows are rewritten; replaying the same rows
-    leaves the table unchanged."""
-    incoming = conform(incoming, live)
+def upsert_partitions(
+    spark: SparkSession,
+    path: str,
+    incoming: DataFrame,
+    key: list[str],
+    order: list[str],
+    partition: str,
+) -> None:
+    """Merges ``incoming`` into the Parquet table at ``path`` (partitioned
+    by ``partition``): per ``key`` the row greatest in ``order`` wins.  Only
+    the partitions incoming rows fall in are read and rewritten, from a
+    staged copy in the shared folder, with dynamic partition overwrite."""
     staged = scratch_path(spark, "upsert-" + uuid.uuid4().hex)
     if not table_exists(spark, path):
-        merged = latest_by(incoming, "post_id", ARRIVAL)
+        merged = incoming
     else:
-        # Days are few (one per calendar day), so this list is bounded.
-        days = [r.day for r in incoming.select("day").distinct().collect()]
-        if not days:
+        # Partition values (days) are few, so this list is bounded.
+        parts = [r[0] for r in incoming.select(partition).distinct().collect()]
+        if not parts:
             return
-        current = read_posts(spark, path, live, with_arrival_cols=True).where(F.col("day").isin(days))
-        merged = latest_by(current.unionByName(incoming), "post_id", ARRIVAL)
+        current = spark.read.parquet(path).where(F.col(partition).isin(parts))
+        merged = current.select(*incoming.columns).unionByName(incoming)
+    if len(key) == 1:
+        merged = latest_by(merged, key[0], order)
+    else:
+        best = F.max_by(F.struct(*[c for c in merged.columns if c not in key]), F.struct(*order))
+        others = [c for c in merged.columns if c not in key]
+        merged = merged.groupBy(*key).agg(best.alias("_b")).select(*key, *[F.col("_b." + c).alias(c) for c in others])
     (
-        merged.sortWithinPartitions("day")
+        merged.sortWithinPartitions(partition)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("day")
+        .partitionBy(partition)
         .parquet(staged)
     )
-    staged_df = spark.read.parquet(staged)
     (
-        staged_df.select(*[c for c in staged_df.columns])
+        spark.read.parquet(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("day")
+        .partitionBy(partition)
         .parquet(path)
     )
+
+
+def upsert_posts(spark: SparkSession, path: str, incoming: DataFrame, live: bool = False) -> None:
+    """Merges ``incoming`` rows (with arrival columns) into the table at
+    ``path`` so that each post id keeps only its latest arrival.  Only the
+    day partitions of incoming rows are rewritten; replaying the same rows
+    leaves the table unchanged."""
+    upsert_partitions(spark, path, conform(incoming, live), ["post_id"], ARRIVAL, "day")
