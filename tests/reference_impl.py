@@ -1,0 +1,72 @@
+"""Plain-Python versions of the per-row rules, written the slow obvious way,
+used to check the Spark expressions row by row."""
+
+from __future__ import annotations
+
+import re
+
+from postlens.functions import text as tx
+from postlens.functions.places import UNITED_STATES, US_STATE_CODES
+
+
+def _java_re(pattern: str) -> re.Pattern:
+    return re.compile(pattern, re.ASCII)
+
+
+def tokenize(text: str | None):
+    """Protected spans are found on the edge-split text; the text between
+    them is split on spaces; every piece is trimmed and contraction-split."""
+    if text is None:
+        return None
+    s = re.sub(r"\s+", " ", text.lower(), flags=re.ASCII).strip("".join(chr(i) for i in range(33)))
+    s = _java_re(tx.EDGE_LEFT).sub(lambda m: m.group(1) + m.group(2) + " " + m.group(3), s)
+    s = _java_re(tx.EDGE_RIGHT).sub(lambda m: m.group(1) + " " + m.group(2) + m.group(3), s)
+    spans = [(m.start(), m.end()) for m in _java_re(tx.PROTECTED).finditer(s)]
+    pieces = []
+    pos = 0
+    for a, b in spans:
+        pieces.extend(s[pos:a].split(" "))
+        pieces.append(s[a:b])
+        pos = b
+    pieces.extend(s[pos:].split(" "))
+    contraction = re.compile(r"(?i)(\w+)(n't|'ve|'ll|'d|'re|'s|'m)", re.ASCII)
+    out = []
+    ctl = "".join(chr(i) for i in range(33))
+    for p in pieces:
+        m = contraction.fullmatch(p)
+        parts = [m.group(1), m.group(2)] if m else [p]
+        out.extend(x.strip(ctl) for x in parts)
+    return [t for t in out if t]
+
+
+def sentiment(text: str, positive: set, negative: set) -> int:
+    words = set(text.lower().split(" "))
+    p, n = len(words & positive), len(words & negative)
+    return (p > n) - (p < n)
+
+
+def _boundary(s: str, i: int) -> bool:
+    return i < 0 or i >= len(s) or not s[i].isalnum()
+
+
+def _best(s: str, pairs, whole_words: bool):
+    found = []
+    for key, value in pairs:
+        if not key:
+            continue
+        i = s.find(key)
+        while i >= 0:
+            if not whole_words or (_boundary(s, i - 1) and _boundary(s, i + len(key))):
+                found.append((-len(key), key, value))
+                break
+            i = s.find(key, i + 1)
+    return min(found)[2] if found else None
+
+
+def country(text: str, aliases, cities, whole_words: bool = False) -> str:
+    low = text.lower()
+    for pairs, s in ((aliases, low), (cities, low), ([(c, UNITED_STATES) for c in US_STATE_CODES], text)):
+        hit = _best(s, pairs, whole_words)
+        if hit is not None:
+            return hit
+    return ""
