@@ -10,7 +10,7 @@ space character) and topic words (a regex tokenizer).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Marker placed around protected spans before splitting.  U+FFFF is a
@@ -59,10 +59,11 @@ MUSIC_NOTES = "\u266b+"
 INNER_APOSTROPHE = "[^\\s.,]+'[^\\s.,]+"
 
 # Order matters: at one position the first listed kind wins.
-PROTECTED = "(?:" + "|".join([
+_ALTERNATIVES = "(?:" + "|".join([
     EMOTICON, URL, ENTITY, CLOCK_TIME, DECIMAL, THOUSANDS, PUNCT_RUN,
     INITIALS, INNER_INITIALS, TITLES, SEPARATORS, MUSIC_NOTES, INNER_APOSTROPHE,
 ]) + ")"
+PROTECTED = _ALTERNATIVES
 
 # Word-character tokens ending in one of these suffixes split in two.
 CONTRACTION = (
@@ -78,6 +79,14 @@ def _java_trim(c: Column) -> Column:
     return F.regexp_replace(c, "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
 
 
+def _squeeze(text: Column) -> Column:
+    return _java_trim(F.regexp_replace(F.lower(text), "\\s+", " "))
+
+
+def _split_tokens(s: Column) -> Column:
+    return F.array_remove(F.split(s, "[ " + _MARK + "]+"), "")
+
+
 def tokenize(text: Column) -> Column:
     """Social-media tokens of ``text``, in order, repeats kept.
 
@@ -87,13 +96,36 @@ def tokenize(text: Column) -> Column:
     splits the rest on spaces and splits contractions.  Trailing punctuation
     stays attached: ``love!`` is one token.  A null text gives null.
     """
-    s = _java_trim(F.regexp_replace(F.lower(text), "\\s+", " "))
+    s = _squeeze(text)
     s = F.regexp_replace(s, EDGE_LEFT, "$1$2 $3")
     s = F.regexp_replace(s, EDGE_RIGHT, "$1 $2$3")
     s = F.regexp_replace(s, PROTECTED, _MARK + "$0" + _MARK)
     s = F.regexp_replace(s, CONTRACTION, "$1" + _MARK + "$2")
     s = F.regexp_replace(s, _TRIMMED_AT_TOKEN_EDGE, "")
-    return F.array_remove(F.split(s, "[ " + _MARK + "]+"), "")
+    return _split_tokens(s)
+
+
+def add_tokens(df: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:
+    """``df`` with ``out_col`` = ``tokenize(text_col)``, computed in stages
+    so the rarer passes run only on texts holding a character they need
+    (quotes or brackets, an apostrophe, a control character); each stage is
+    its own projection, so no stage is evaluated twice."""
+    t = "_tok"
+    out = df.withColumn(t, _squeeze(F.col(text_col)))
+    c = F.col(t)
+    out = out.withColumn(
+        t,
+        F.when(c.rlike(EDGE_PUNCT), F.regexp_replace(F.regexp_replace(c, EDGE_LEFT, "$1$2 $3"), EDGE_RIGHT, "$1 $2$3"))
+        .otherwise(c),
+    )
+    out = out.withColumn(t, F.regexp_replace(F.col(t), PROTECTED, _MARK + "$0" + _MARK))
+    out = out.withColumn(
+        t, F.when(c.contains("'"), F.regexp_replace(c, CONTRACTION, "$1" + _MARK + "$2")).otherwise(c)
+    )
+    out = out.withColumn(
+        t, F.when(c.rlike("[\\x00-\\x1f]"), F.regexp_replace(c, _TRIMMED_AT_TOKEN_EDGE, "")).otherwise(c)
+    )
+    return out.withColumn(out_col, _split_tokens(F.col(t))).drop(t)
 
 
 # An HTML tag or comment, removed from each token before terms are cut.  The
@@ -122,8 +154,10 @@ def index_terms(tokens: Column) -> Column:
     empty pieces drop and each term appears once.  Never holds a null, so
     ``arrays_overlap`` on it is never null.
     """
-    joined = F.regexp_replace(F.array_join(tokens, _MARK), HTML_TAG, "")
-    pieces = F.split(F.lower(_decode_entities(joined)), WHITESPACE)
+    joined = F.array_join(tokens, _MARK)
+    stripped = F.when(joined.contains("<"), F.regexp_replace(joined, HTML_TAG, "")).otherwise(joined)
+    decoded = F.when(stripped.contains("&"), _decode_entities(stripped)).otherwise(stripped)
+    pieces = F.split(F.lower(decoded), WHITESPACE)
     return F.coalesce(
         F.array_distinct(F.array_remove(pieces, "")), F.array().cast("array<string>")
     )

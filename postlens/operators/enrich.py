@@ -61,7 +61,7 @@ def add_time_buckets(posts: DataFrame, time_col: str = "posted_time") -> DataFra
 
 def tokenize_posts(posts: DataFrame) -> DataFrame:
     """Adds ``tokens``: the social-media tokens of ``text``."""
-    return posts.withColumn("tokens", tx.tokenize(F.col("text")))
+    return tx.add_tokens(posts, "text", "tokens")
 
 
 def index_terms(posts: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from postlens.operators.enrich import (
     keep_posts,
     valid_post_rows,
 )
-from postlens.sources.feeds import archive_rejects, read_envelopes, split_rejects
+from postlens.sources.feeds import archive_rejects, complete_live_lines, read_envelopes, split_rejects
 from postlens.sources.lookups import Lookups, ResolvedLookups
 from postlens.sources.schemas import LIVE_POST_COLUMNS, POST_COLUMNS
 from postlens.sources.sinks import ARRIVAL, latest_by, read_posts, upsert_posts, with_arrival
@@ -50,9 +50,10 @@ def archive_post_rows(activities: DataFrame, lookups: Lookups | ResolvedLookups,
 
 
 def live_post_rows(lines: DataFrame, stop_words: list[str] = DEFAULT_LIVE_STOP_WORDS, keep_arrival: bool = False) -> DataFrame:
-    """Live posts of envelope lines, one row per post id: the last arrival
-    by (received_at, file_name, line_no, position in the array)."""
-    messages = read_envelopes(lines)
+    """Live posts of the complete (``.txt``) files' envelope lines, one row
+    per post id: the last arrival by (received_at, file_name, line_no,
+    position in the array)."""
+    messages = read_envelopes(complete_live_lines(lines))
     flat = valid_post_rows(add_time_buckets(flatten_posts(keep_posts(messages))))
     flat = with_arrival(flat, "received_at", "file_name", "line_no", "position")
     latest = latest_by(flat, "post_id", ARRIVAL)

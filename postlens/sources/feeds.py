@@ -112,6 +112,13 @@ def read_archive(activities: DataFrame) -> DataFrame:
     return activities.select(*cols)
 
 
+def complete_live_lines(lines: DataFrame) -> DataFrame:
+    """Lines of live files whose name ends in ``.txt`` (any case): the files
+    a stream reads.  Half-copied ``._COPYING_`` and ``.tmp`` files are
+    left out."""
+    return lines.where(F.lower(F.col("file_name")).endswith(".txt"))
+
+
 def read_live_files(spark: SparkSession, root: str) -> DataFrame:
     """(file_name, line_no, received_at, line) for every live-feed file
     under ``root`` whose name ends in ``.txt`` (any case)."""

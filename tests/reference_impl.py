@@ -21,7 +21,7 @@ def tokenize(text: str | None):
     s = re.sub(r"\s+", " ", text.lower(), flags=re.ASCII).strip("".join(chr(i) for i in range(33)))
     s = _java_re(tx.EDGE_LEFT).sub(lambda m: m.group(1) + m.group(2) + " " + m.group(3), s)
     s = _java_re(tx.EDGE_RIGHT).sub(lambda m: m.group(1) + " " + m.group(2) + m.group(3), s)
-    spans = [(m.start(), m.end()) for m in _java_re(tx.PROTECTED).finditer(s)]
+    spans = [(m.start(), m.end()) for m in _java_re(tx._ALTERNATIVES).finditer(s)]
     pieces = []
     pos = 0
     for a, b in spans:
