@@ -17,6 +17,41 @@ from pyspark.sql import functions as F
 
 SIGNOUT = "signout"
 
+# DuckDB statements of the access-list jobs, over the raw tables as views.
+FLAG_ALLOWED_SQL = """
+SELECT r."user", r.ip, r.ts, r.action, r.terms,
+       EXISTS (SELECT 1 FROM access_list a WHERE lower(a."user") = lower(r."user")) AS allowed
+FROM request_log r
+"""
+
+RECONCILE_ALLOW_LIST_SQL = """
+WITH state AS (SELECT lower("user") AS "user", max(ts) AS last_seen FROM request_log GROUP BY 1),
+     listed AS (SELECT DISTINCT lower("user") AS "user" FROM access_list)
+SELECT coalesce(s."user", l."user") AS "user",
+       s.last_seen,
+       CASE WHEN s."user" IS NOT NULL AND l."user" IS NOT NULL THEN 'kept'
+            WHEN l."user" IS NOT NULL THEN 'added' ELSE 'removed' END AS change
+FROM state s FULL OUTER JOIN listed l ON s."user" = l."user"
+"""
+
+USER_SESSIONS_SQL = """
+WITH r AS (
+  SELECT lower("user") AS "user", ts, action = 'signout' AS is_out FROM request_log
+), o AS (
+  SELECT *, lag(ts) OVER w AS prev_ts, lag(is_out) OVER w AS prev_out
+  FROM r WINDOW w AS (PARTITION BY "user" ORDER BY ts, is_out)
+), f AS (
+  SELECT *, CASE WHEN prev_ts IS NULL OR prev_out OR epoch_us(ts) - epoch_us(prev_ts) > 120000000
+                 THEN 1 ELSE 0 END AS starts
+  FROM o
+), s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY "user" ORDER BY ts, is_out ROWS UNBOUNDED PRECEDING) AS session
+  FROM f
+)
+SELECT "user", min(ts) AS start, max(ts) AS "end", CAST(count(*) AS BIGINT) AS requests
+FROM s GROUP BY "user", session
+"""
+
 
 def flag_allowed(requests: DataFrame, access_list: DataFrame) -> DataFrame:
     """Adds ``allowed``: the lower-cased user equals some lower-cased line

@@ -79,6 +79,23 @@ def related_word_clusters(model: DataFrame, include: str, exclude: str = "", n:
     )
 
 
+def word_model_coverage(model: DataFrame, include: str) -> DataFrame:
+    """(term, known, freq, cluster): for each distinct include term, whether
+    the word model holds it, with its frequency and cluster, so a report
+    can say why related words are missing."""
+    terms = list(dict.fromkeys(t for t in parse_terms(include) if t != ""))
+    spark = model.sparkSession
+    if not terms:
+        return spark.createDataFrame([], "term string, known boolean, freq bigint, cluster int")
+    wanted = spark.createDataFrame([(t,) for t in terms], "term string")
+    # The term list is the request's, so broadcasting it is bounded.
+    hits = model.select(F.col("word").alias("term"), "freq", "cluster").join(F.broadcast(wanted), "term")
+    return wanted.join(hits, "term", "left").select(
+        "term", F.col("cluster").isNotNull().alias("known"),
+        F.col("freq").cast("bigint").alias("freq"), F.col("cluster").cast("int").alias("cluster"),
+    )
+
+
 def word_frequencies(posts: DataFrame) -> DataFrame:
     """(word, freq): occurrences of each token over all posts, repeats
     within a post counted."""

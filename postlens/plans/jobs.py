@@ -338,6 +338,10 @@ def related_word_clusters(spark: SparkSession, d: str) -> DataFrame:
     return words.related_word_clusters(word_model(spark, d), SEARCH_INCLUDE, SEARCH_EXCLUDE)
 
 
+def word_model_coverage(spark: SparkSession, d: str, include: str = "election,coffee,#citydesk,zzunknown") -> DataFrame:
+    return words.word_model_coverage(word_model(spark, d), include)
+
+
 def word_frequencies(spark: SparkSession, d: str) -> DataFrame:
     return words.word_frequencies(archive_posts(spark, d))
 

@@ -88,6 +88,41 @@ def assemble_word_model(word_vectors: DataFrame, word_freqs: DataFrame) -> DataF
     )
 
 
+# DuckDB statements of the loaders above, over the raw tables as views.
+LEXICON_SQL = """
+SELECT DISTINCT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) AS word, CAST(polarity AS INTEGER) AS polarity
+FROM sentiment_words
+WHERE lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) <> ''
+"""
+
+PROFESSION_RULES_SQL = """
+SELECT rule_no, keyword, profession, coalesce(case_flag = '1', false) AS case_sensitive
+FROM profession_rules
+WHERE keyword IS NOT NULL AND keyword <> ''
+"""
+
+COUNTRY_ALIASES_SQL = """
+SELECT lower(alias) AS alias, arg_max(country, line_no) AS country
+FROM place_aliases
+GROUP BY lower(alias)
+"""
+
+CITY_GAZETTEER_SQL = """
+WITH named AS (
+  SELECT c.city, coalesce(k.country, c.country_code) AS country, c.population
+  FROM cities c LEFT JOIN country_codes k ON lower(c.country_code) = lower(k.code)
+  WHERE c.population > 100000
+)
+SELECT city, arg_min(country, (-population, country)) AS country, max(population) AS population
+FROM named GROUP BY city
+"""
+
+WORD_MODEL_SQL = """
+SELECT v.word, v.vector, CAST(f.freq AS BIGINT) AS freq, CAST(v.cluster AS INTEGER) AS cluster
+FROM word_vectors v LEFT JOIN word_freqs f ON v.word = f.word
+"""
+
+
 def _bounded_collect(df: DataFrame, what: str) -> list:
     rows = df.limit(MAX_LOOKUP_ROWS + 1).collect()
     if len(rows) > MAX_LOOKUP_ROWS:
