@@ -9,6 +9,7 @@ ending 2024-03-31 for the live view); callers pass their own.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from postlens.operators import enrich, facets, ranking, search, sessions, topics
 from postlens.operators.search import Search
 from postlens.plans import ingest, reports
 from postlens.sources import feeds, lookups, sinks
-from postlens.sources.tables import read_table
+from postlens.sources.tables import read_table, table_path
 from postlens.workspace import scratch_path
 
 SEARCH_INCLUDE = "election"
@@ -40,14 +41,54 @@ def _lookups(spark: SparkSession, d: str) -> lookups.ResolvedLookups:
     return lookups.Lookups.from_tables(spark, d).collect()
 
 
+ARCHIVE_INPUTS = ["activities", "sentiment_words", "profession_rules", "place_aliases", "cities", "country_codes"]
+
+
+def _fingerprint(spark: SparkSession, d: str, names: list[str], extra: str = "") -> str:
+    """Hash of the input tables' files (path, size, modification time)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1(extra.encode())
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(d, name))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}".encode())
+    return h.hexdigest()[:16]
+
+
+def _stored(spark: SparkSession, key: str, build) -> str:
+    """Path of a table built once per input fingerprint in the shared
+    folder; ``build(path)`` writes it, and a marker is written after."""
+    base = scratch_path(spark, "tables/" + key)
+    ready = base + "/_ready"
+    if not sinks.table_exists(spark, ready):
+        table = base + "/table-" + uuid.uuid4().hex
+        build(table)
+        spark.createDataFrame([(table,)], "path string").write.mode("overwrite").parquet(ready)
+    return spark.read.parquet(ready).first().path
+
+
 def archive_posts(spark: SparkSession, d: str) -> DataFrame:
-    """The posts table as ingest builds it, one row per post id."""
-    return ingest.archive_post_rows(_t(spark, d, "activities"), _lookups(spark, d))
+    """The stored posts table of the archive activities, one row per post
+    id, ingested once per input and then read like the service's table."""
+    def build(path: str) -> None:
+        ingest.ingest_archive(spark, _t(spark, d, "activities"), _lookups(spark, d), path + "/posts", path + "/rejects")
+
+    path = _stored(spark, "posts-" + _fingerprint(spark, d, ARCHIVE_INPUTS), build)
+    return sinks.read_posts(spark, path + "/posts")
 
 
 def live_posts(spark: SparkSession, d: str, stop_words: list[str] = ingest.DEFAULT_LIVE_STOP_WORDS) -> DataFrame:
-    """The live posts table, one row per post id."""
-    return ingest.live_post_rows(_t(spark, d, "live_lines"), stop_words)
+    """The stored live posts table, one row per post id, ingested once per
+    input and stop list."""
+    def build(path: str) -> None:
+        ingest.ingest_live(spark, _t(spark, d, "live_lines"), path + "/live", path + "/rejects", stop_words)
+
+    key = "live-" + _fingerprint(spark, d, ["live_lines"], "|".join(stop_words))
+    return sinks.read_posts(spark, _stored(spark, key, build) + "/live", live=True)
 
 
 def word_model(spark: SparkSession, d: str) -> DataFrame:
