@@ -63,7 +63,16 @@ _ALTERNATIVES = "(?:" + "|".join([
     EMOTICON, URL, ENTITY, CLOCK_TIME, DECIMAL, THOUSANDS, PUNCT_RUN,
     INITIALS, INNER_INITIALS, TITLES, SEPARATORS, MUSIC_NOTES, INNER_APOSTROPHE,
 ]) + ")"
-PROTECTED = _ALTERNATIVES
+# The same alternation, with the inner-apostrophe branch tried only where a
+# run of non-space, non-dot, non-comma characters starts or where the last
+# match ended (\G).  If it fails there it fails at every later position of
+# the run, so the matches are the same; the scan is linear instead of
+# quadratic in the word length.
+_RUN_START = "(?:(?<![^\\s.,])|\\G)"
+PROTECTED = "(?:" + "|".join([
+    EMOTICON, URL, ENTITY, CLOCK_TIME, DECIMAL, THOUSANDS, PUNCT_RUN,
+    INITIALS, INNER_INITIALS, TITLES, SEPARATORS, MUSIC_NOTES, _RUN_START + INNER_APOSTROPHE,
+]) + ")"
 
 # Word-character tokens ending in one of these suffixes split in two.
 CONTRACTION = (

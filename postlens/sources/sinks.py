@@ -105,7 +105,8 @@ def upsert_partitions(
     the partitions incoming rows fall in are read and rewritten, from a
     staged copy in the shared folder, with dynamic partition overwrite."""
     staged = scratch_path(spark, "upsert-" + uuid.uuid4().hex)
-    if not table_exists(spark, path):
+    fresh = not table_exists(spark, path)
+    if fresh:
         merged = incoming
     else:
         # Partition values (days) are few, so this list is bounded.
@@ -120,6 +121,16 @@ def upsert_partitions(
         best = F.max_by(F.struct(*[c for c in merged.columns if c not in key]), F.struct(*order))
         others = [c for c in merged.columns if c not in key]
         merged = merged.groupBy(*key).agg(best.alias("_b")).select(*key, *[F.col("_b." + c).alias(c) for c in others])
+    if fresh:
+        # Nothing is read from ``path``, so the rows go straight there.
+        (
+            merged.sortWithinPartitions(partition)
+            .write.mode("append")
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .partitionBy(partition)
+            .parquet(path)
+        )
+        return
     (
         merged.sortWithinPartitions(partition)
         .write.mode("overwrite")
