@@ -3,6 +3,7 @@ raw tables registered as views under their names.  Each statement sits
 beside the code it checks; tests compare each query with its SQL."""
 
 from postlens.operators.sessions import FLAG_ALLOWED_SQL, RECONCILE_ALLOW_LIST_SQL, USER_SESSIONS_SQL
+from postlens.sources.feeds import ARCHIVE_REJECTS_SQL, FLATTEN_POSTS_SQL
 from postlens.sources.lookups import (
     CITY_GAZETTEER_SQL,
     COUNTRY_ALIASES_SQL,
@@ -20,4 +21,6 @@ ORACLE_SQL: dict[str, str] = {
     "flag_allowed": FLAG_ALLOWED_SQL,
     "reconcile_allow_list": RECONCILE_ALLOW_LIST_SQL,
     "user_sessions": USER_SESSIONS_SQL,
+    "archive_rejects": ARCHIVE_REJECTS_SQL,
+    "flatten_posts": FLATTEN_POSTS_SQL,
 }

@@ -32,6 +32,28 @@ ARCHIVE_GLOB = "*.{[jJ][sS][oO][nN],[gG][sS][oO][nN]}.[gG][zZ]"
 LIVE_GLOB = "*.[tT][xX][tT]"
 
 KEPT_VERBS = ("post", "share")
+
+# DuckDB statements of the archive checks, over the raw tables as views.
+ARCHIVE_REJECTS_SQL = """
+SELECT source_file, line_no, any_value(id) AS id, any_value(reason) AS reason
+FROM (
+  SELECT source_file, line_no, id,
+         CASE WHEN body IS NULL THEN 'missing_text'
+              WHEN postedTime IS NULL
+                OR NOT regexp_full_match(postedTime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z')
+                OR try_strptime(postedTime, '%Y-%m-%dT%H:%M:%S.%gZ') IS NULL THEN 'bad_time'
+         END AS reason
+  FROM activities WHERE verb IN ('post', 'share')
+) WHERE reason IS NOT NULL
+GROUP BY source_file, line_no
+"""
+
+FLATTEN_POSTS_SQL = """
+SELECT id AS post_id, body AS text, postedTime AS posted_time, actor.languages AS languages,
+       actor.followersCount AS followers, actor.id AS user_id, actor.displayName AS user_name,
+       actor.preferredUsername AS user_handle, actor.image AS user_image_url, actor.summary AS bio
+FROM activities WHERE verb IN ('post', 'share')
+"""
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 

@@ -29,7 +29,7 @@ def _duck(d, sql):
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_sql(spark, small, odd, name):
-    for d in (small, odd):
+    for d in (small, odd, small.replace("sf0.001", "sf0.01")):
         got = sorted((tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, d).collect()), key=repr)
         want = sorted((tuple(_norm(x) for x in r) for r in _duck(d, ORACLE_SQL[name])), key=repr)
         assert got == want
