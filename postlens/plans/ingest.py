@@ -29,7 +29,7 @@ from postlens.operators.enrich import (
 from postlens.sources.feeds import archive_rejects, complete_live_lines, read_envelopes, split_rejects
 from postlens.sources.lookups import Lookups, ResolvedLookups
 from postlens.sources.schemas import LIVE_POST_COLUMNS, POST_COLUMNS
-from postlens.sources.sinks import ARRIVAL, latest_by, read_posts, upsert_posts, with_arrival
+from postlens.sources.sinks import ARRIVAL, latest_by, read_posts, upsert_partitions, upsert_posts, with_arrival
 
 # Stop words removed from live terms unless a list is given.
 DEFAULT_LIVE_STOP_WORDS = ["a", "and", "at", "from", "in", "it", "more", "this", "&"]
@@ -61,6 +61,17 @@ def live_post_rows(lines: DataFrame, stop_words: list[str] = DEFAULT_LIVE_STOP_W
     return enriched.select(*LIVE_POST_COLUMNS, *(ARRIVAL if keep_arrival else []))
 
 
+# Rejects are spread over this many hash buckets of their file name.
+QUARANTINE_BUCKETS = 16
+
+
+def quarantine(spark: SparkSession, rejects: DataFrame, path: str, key: list[str]) -> None:
+    """Upserts rejected items into the quarantine table by ``key``, so that
+    re-running a batch does not repeat them."""
+    bucketed = rejects.withColumn("bucket", F.pmod(F.xxhash64(key[0]), F.lit(QUARANTINE_BUCKETS)))
+    upsert_partitions(spark, path, bucketed, key, ["reason"], "bucket")
+
+
 def ingest_archive(
     spark: SparkSession,
     activities: DataFrame,
@@ -71,7 +82,7 @@ def ingest_archive(
     """Batch ingest: quarantine rejects, upsert the latest valid delivery of
     each post into the day-partitioned table, and return the table.
     Rerunning on the same input leaves the table unchanged."""
-    archive_rejects(activities).write.mode("append").parquet(quarantine_path)
+    quarantine(spark, archive_rejects(activities), quarantine_path, ["source_file", "line_no"])
     upsert_posts(spark, table_path, archive_post_rows(activities, lookups, keep_arrival=True))
     return read_posts(spark, table_path)
 
@@ -84,7 +95,8 @@ def ingest_live(
     stop_words: list[str] = DEFAULT_LIVE_STOP_WORDS,
 ) -> DataFrame:
     """Batch ingest of live envelope lines into the live posts table."""
-    split_rejects(lines).write.mode("append").parquet(quarantine_path)
+    rejects = split_rejects(lines).withColumn("position", F.coalesce("position", F.lit(-1)))
+    quarantine(spark, rejects, quarantine_path, ["file_name", "line_no", "position"])
     upsert_posts(spark, table_path, live_post_rows(lines, stop_words, keep_arrival=True), live=True)
     return read_posts(spark, table_path, live=True)
 
