@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 from postlens.operators import enrich
 from postlens.plans import jobs
 from postlens.sources.lookups import Lookups
-from reference_impl import country as country_slow
-from reference_impl import sentiment as sentiment_slow
+from plain_python import country as country_slow
+from plain_python import sentiment as sentiment_slow
 
 
 def _texts(spark, d):

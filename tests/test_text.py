@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from postlens.functions import text as tx
-from reference_impl import tokenize as tokenize_slow
+from plain_python import tokenize as tokenize_slow
 
 
 def _tokens(spark, texts):
