@@ -157,11 +157,23 @@ def enrich_flat(flat: DataFrame, lookups: ResolvedLookups, whole_words: bool = F
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's default parallelism when it has
+    fewer partitions than that (a few large or unsplittable input files).
+    Enrichment costs far more per row than moving the raw row, so a
+    round-robin exchange pays for itself; with enough input splits nothing
+    is added."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def enrich_posts(activities: DataFrame, lookups: Lookups | ResolvedLookups) -> DataFrame:
     """Sampled-feed activities to enriched post rows, one per kept valid
     activity, repeats and redeliveries kept."""
     resolved = lookups.collect() if isinstance(lookups, Lookups) else lookups
-    flat = valid_post_rows(add_time_buckets(flatten_posts(keep_posts(activities))))
+    flat = spread(valid_post_rows(add_time_buckets(flatten_posts(keep_posts(activities)))))
     return enrich_flat(flat, resolved).select(*POST_COLUMNS)
 
 
@@ -173,5 +185,5 @@ def enrich_live_flat(flat: DataFrame, stop_words: list[str]) -> DataFrame:
 def enrich_live_posts(messages: DataFrame, stop_words: list[str]) -> DataFrame:
     """Live-feed messages to live post rows: filter, flatten, tokenize,
     index and drop stop words; no sentiment, places or professions."""
-    flat = valid_post_rows(add_time_buckets(flatten_posts(keep_posts(messages))))
+    flat = spread(valid_post_rows(add_time_buckets(flatten_posts(keep_posts(messages)))))
     return enrich_live_flat(flat, stop_words).select(*LIVE_POST_COLUMNS)
