@@ -3,19 +3,19 @@
 Pandas UDFs defined here refer to package code, which executors must be
 able to import.  A deployment normally installs the package on executors or
 passes it with ``--py-files``; when neither was done, the package is zipped
-once per application into the shared folder and added with ``addPyFile``.
+once per application into Spark's own folder for distributed files and sent
+with ``addPyFile``, which serves it from the driver process to every executor.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zipfile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 import postlens
-from postlens.workspace import shared_dir
 
 _SHIPPED: set[str] = set()
 
@@ -23,7 +23,7 @@ _SHIPPED: set[str] = set()
 def _package_files(root: str):
     for folder, _, files in os.walk(root):
         for name in sorted(files):
-            if name.endswith(".py") or name.endswith(".sql"):
+            if name.endswith((".py", ".sql")):
                 yield os.path.join(folder, name)
 
 
@@ -33,24 +33,16 @@ def ensure_importable(spark: SparkSession | None = None) -> None:
     if spark is None:
         return
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
+    _SHIPPED.add(sc.applicationId)
     pkg_dir = os.path.dirname(os.path.abspath(postlens.__file__))
     if "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
-        _SHIPPED.add(app)
         return
-    files = list(_package_files(pkg_dir))
-    digest = hashlib.sha1()
-    for f in files:
-        with open(f, "rb") as fh:
-            digest.update(f.encode() + fh.read())
-    base = os.path.dirname(pkg_dir)
-    target = os.path.join(shared_dir(spark).replace("file:", ""), f"postlens-{digest.hexdigest()[:12]}.zip")
-    if not os.path.exists(target):
-        with zipfile.ZipFile(target + ".part", "w", zipfile.ZIP_DEFLATED) as z:
-            for f in files:
-                z.write(f, os.path.relpath(f, base))
-        os.replace(target + ".part", target)
+    folder = os.path.join(SparkFiles.getRootDirectory(), "package")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "postlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in _package_files(pkg_dir):
+            z.write(f, os.path.relpath(f, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
-    _SHIPPED.add(app)
