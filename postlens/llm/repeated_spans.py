@@ -294,30 +294,33 @@ def merge_ranges(ranges: list) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal
-    removed runs), ``kept`` (the remaining bytes) and their SHA-256.
+def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, the ``carry`` columns, n_bytes, n_removed,
+    n_spans (maximal removed runs), the remaining ``text`` and ``kept_sha256``
+    of its bytes.  A character that loses some of its bytes is left out of
+    ``text``.
 
     Matches may lie in the same document but never cross documents.  Null text
     is empty.  Of repeated rows, each repeats the other.  An empty table gives
     an empty result.
     """
     ensure_importable(docs.sparkSession)
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
+    keyed = docs.select("doc_id", *carry, F.xxhash64("doc_id", "text").alias("doc"), "text")
     found = repeated_strings(keyed.select("doc", "text"), length)
     ranges = found.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, ranges in zip(batch["doc_id"], _encoded(batch["text"]), batch["ranges"]):
+            for text, ranges in zip(_encoded(batch.pop("text")), batch.pop("ranges")):
                 gone = merge_ranges(ranges) if ranges is not None else []
                 edges = [0, *(x for r in gone for x in r), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc_id, len(text), len(text) - len(kept), len(gone), kept, hashlib.sha256(kept).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return keyed.join(ranges, "doc", "left").select("doc_id", "text", "ranges").mapInPandas(
-        run, f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
-    )
+                digest = hashlib.sha256(kept).hexdigest()
+                rows.append((len(text), len(text) - len(kept), len(gone), kept.decode("utf-8", "ignore"), digest))
+            batch[["n_bytes", "n_removed", "n_spans", "text", "kept_sha256"]] = pd.DataFrame(rows, index=batch.index)
+            yield batch
+
+    shape = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", *carry))
+    joined = keyed.join(ranges, "doc", "left").select("doc_id", *carry, "text", "ranges")
+    return joined.mapInPandas(run, f"{shape}, n_bytes long, n_removed long, n_spans long, text string, kept_sha256 string")
