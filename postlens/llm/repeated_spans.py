@@ -14,9 +14,10 @@ run need comparing.
    whole.  Those that share only the first go on with their bytes.
 2. These are dealt to buckets in the same way, and the windows inside them
    compared.
-3. A leading token may be so common that it spans buckets.  Windows of the
-   first and the last token of a bucket that are unique there are compared
-   across boundaries.
+3. A leading token may be so common that it spans buckets.  What the first and
+   the last token of a bucket leave open is compared across boundaries: by
+   blocks of neighbouring windows under longer leading tokens, which common
+   text alone does not fill, and at last window by window.
 
 No step needs all suffixes of one token in one task.
 """
@@ -28,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ from postlens.llm.tables import stored
 from postlens.workers import ensure_importable
 
 LENGTH = 400
+#: Neighbouring windows that are compared across buckets together.
+BLOCK = 16
 #: Bytes handled at a time; a longer text is read in overlapping parts.
 PART = 1 << 20
 
@@ -99,7 +103,8 @@ def parts_of(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, list
 
 def choose_suffixes(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Chosen runs and the windows they stand for, in the pieces of ``data``:
-    (piece, first window, last window, leading token, token of the windows)."""
+    (piece, first window, last window, place of the run, leading token, token
+    of the windows)."""
     run = max(1, length * 3 // 5)
     prints = Fingerprints(data)
     own = prints.all(run)
@@ -116,7 +121,8 @@ def choose_suffixes(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[n
     first, last = inside[at], inside[np.append(at[1:], len(inside)) - 1]
     shape = ((runs[at] - first) * length + last - first).astype(np.uint64)
     windows = mix(prints.of(first, last + length) + shape)
-    return piece[at], first - starts[piece[at]], last - starts[piece[at]], own[runs[at]], windows
+    begin = starts[piece[at]]
+    return piece[at], first - begin, last - begin, runs[at] - begin, own[runs[at]], windows
 
 
 def multikey_sort(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -155,14 +161,14 @@ def _dealt(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """(lead, windows, doc, first, last) of the chosen suffixes of (doc, text)."""
+    """(lead, windows, doc, first, last, run) of the chosen suffixes of (doc, text)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc"].to_numpy()
             for data, pieces in parts_of(_encoded(batch["text"]), length):
                 row, at, size = np.array(pieces).T
-                piece, first, last, lead, windows = choose_suffixes(data, size, length)
+                piece, first, last, place, lead, windows = choose_suffixes(data, size, length)
                 yield pd.DataFrame(
                     {
                         "lead": lead.view(np.int64),
@@ -170,10 +176,11 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
                         "doc": ids[row[piece]],
                         "first": first + at[piece],
                         "last": last + at[piece],
+                        "run": place + at[piece],
                     }
                 )
 
-    return docs.mapInPandas(run, "lead long, windows long, doc long, first int, last int")
+    return docs.mapInPandas(run, "lead long, windows long, doc long, first int, last int, run int")
 
 
 def compare_tokens(found: DataFrame) -> DataFrame:
@@ -193,19 +200,23 @@ def compare_tokens(found: DataFrame) -> DataFrame:
         yield rows[fresh & mixed].assign(whole=False)
 
     dealt = _dealt(found, "lead", "windows", "doc", "first")
-    return dealt.mapInPandas(run, "lead long, doc long, first int, last int, whole boolean")
+    return dealt.mapInPandas(run, "lead long, doc long, first int, last int, run int, whole boolean")
 
 
 def contexts(docs: DataFrame, open_: DataFrame, length: int) -> DataFrame:
-    """(lead, doc, first, bytes) of the suffixes still to be compared."""
-    wanted = open_.groupBy("doc").agg(F.collect_list(F.struct("lead", "first", "last")).alias("open"))
+    """(lead, doc, first, run, bytes) of the suffixes still to be compared; the
+    run's place is counted from the first byte."""
+    wanted = open_.groupBy("doc").agg(F.collect_list(F.struct("lead", "first", "last", "run")).alias("open"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc, text, places in zip(batch["doc"], _encoded(batch["text"]), batch["open"]):
                 yield pd.DataFrame(
-                    [(p["lead"], doc, p["first"], text[p["first"] : p["last"] + length]) for p in places],
-                    columns=["lead", "doc", "first", "bytes"],
+                    [
+                        (p["lead"], doc, p["first"], p["run"] - p["first"], text[p["first"] : p["last"] + length])
+                        for p in places
+                    ],
+                    columns=["lead", "doc", "first", "run", "bytes"],
                 )
 
     def together(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -219,7 +230,7 @@ def contexts(docs: DataFrame, open_: DataFrame, length: int) -> DataFrame:
         if waiting:
             yield pd.concat(waiting, ignore_index=True)
 
-    return docs.join(wanted, "doc").mapInPandas(together, "lead long, doc long, first int, bytes binary")
+    return docs.join(wanted, "doc").mapInPandas(together, "lead long, doc long, first int, run int, bytes binary")
 
 
 def window_prints(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -235,10 +246,25 @@ def window_prints(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def compare_windows(found: DataFrame, length: int) -> DataFrame:
-    """(doc, begin, end, lead, print): strings whose windows are repeated; with
-    a fingerprint, a window that another bucket may hold too."""
-    shape = "doc long, begin int, end int, lead long, print long"
+def blocks_of(rows: pd.DataFrame, row: np.ndarray, start: np.ndarray, length: int) -> pd.DataFrame:
+    """The windows at ``start`` of the ``row``-th texts in blocks, each led by
+    the bytes that all windows of a full block share."""
+    runs = rows["run"].to_numpy()
+    found = []
+    for at, block in sorted(set(zip(row.tolist(), ((runs[row] - start) // BLOCK).tolist()))):
+        doc, first, text = rows["doc"].iat[at], rows["first"].iat[at], rows["bytes"].iat[at]
+        last = runs[at] - block * BLOCK
+        begin, end = max(0, last - BLOCK + 1), min(last, len(text) - length) + length
+        shared = xxhash.xxh64_intdigest(text[last : last - BLOCK + 1 + length], block & 0xFFFFFFFF)
+        found.append((doc, first + begin, first + end, shared - (1 << 63), None, text[begin:end]))
+    return pd.DataFrame(found, columns=["doc", "begin", "end", "lead", "print", "bytes"])
+
+
+def compare_windows(found: DataFrame, length: int, blocks: bool) -> DataFrame:
+    """(doc, begin, end): strings whose windows are repeated.  Rows with a lead
+    are what another bucket may hold too: ``blocks`` with their bytes, or
+    single windows with a fingerprint."""
+    shape = "doc long, begin int, end int, lead long, print long, bytes binary"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if (rows := _joined(batches)) is None:
@@ -256,16 +282,17 @@ def compare_windows(found: DataFrame, length: int) -> DataFrame:
         new = np.append(True, (row[at][1:] != row[at][:-1]) | (at[1:] != at[:-1] + 1))[: len(at)]
         first = at[new]
         last = at[np.append(np.flatnonzero(new)[1:], len(at)) - 1] if len(at) else at
-        yield pd.DataFrame(
-            {"doc": doc[first], "begin": begin[first], "end": begin[last] + length, "lead": None, "print": None}
-        ).astype({"lead": "Int64", "print": "Int64"})
+        ranges = pd.DataFrame({"doc": doc[first], "begin": begin[first], "end": begin[last] + length})
+        yield ranges.assign(lead=None, print=None, bytes=None)
 
         edge = (lead == leads.min()) | (lead == leads.max())
         one = order[np.append(True, kind[1:] != kind[:-1])]
         one = one[edge[one]]
-        yield pd.DataFrame(
-            {"doc": doc[one], "begin": begin[one], "end": begin[one] + length, "lead": lead[one], "print": prints[one].view(np.int64)}
-        )
+        if blocks:
+            yield blocks_of(rows, row[one], start[one], length)
+        else:
+            single = pd.DataFrame({"doc": doc[one], "begin": begin[one], "end": begin[one] + length, "lead": lead[one]})
+            yield single.assign(print=prints[one].view(np.int64), bytes=None)
 
     return _dealt(found, "lead", "doc", "first").mapInPandas(run, shape)
 
@@ -275,12 +302,16 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``length`` bytes found elsewhere cover; ranges may overlap."""
     tokens = stored(compare_tokens(suffixes(docs, length)), "span-tokens")
     whole = tokens.where("whole").select("doc", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
-    compared = stored(compare_windows(contexts(docs, tokens.where(~F.col("whole")), length), length), "span-windows")
-    inside = compared.where(F.col("print").isNull()).select("doc", "begin", "end")
-    border = compared.where(F.col("print").isNotNull())
-    twice = border.groupBy("lead", "print").agg(F.count("*").alias("n")).where("n > 1")
-    across = border.join(twice, ["lead", "print"]).select("doc", "begin", "end")
-    return whole.union(inside).union(across)
+    open_ = contexts(docs, tokens.where(~F.col("whole")), length)
+    inside = stored(compare_windows(open_, length, blocks=True), "span-windows")
+    open_ = inside.where("lead is not null").select("lead", "doc", F.col("begin").alias("first"), F.lit(0).alias("run"), "bytes")
+    border = stored(compare_windows(open_, length, blocks=False), "span-borders")
+    single = border.where("lead is not null")
+    twice = single.groupBy("lead", "print").agg(F.count("*").alias("n")).where("n > 1").select("lead", "print")
+    ranges = [inside.where("lead is null"), border.where("lead is null"), single.join(twice, ["lead", "print"])]
+    for some in ranges:
+        whole = whole.union(some.select("doc", "begin", "end"))
+    return whole
 
 
 def merge_ranges(ranges: list) -> list[tuple[int, int]]:
