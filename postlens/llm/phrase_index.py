@@ -20,7 +20,7 @@ from postlens.llm.tables import stored
 
 WINDOW = 10
 #: Rarest places of each window that are looked up.
-RARE = 3
+RARE = 2
 MOST_BROADCAST = 1_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -41,12 +41,13 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def item_words(items: DataFrame) -> DataFrame:
-    """(item_id as text, item: its words, size: its window's length) of the
-    items that have a word."""
+    """(no, item_id as text, item: its words, size: its window's length) of the
+    items that have a word.  The numbers ``no`` hold once the table is stored."""
     return (
         items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), words_of(F.col("text")).alias("item"))
         .where(F.size("item") > 0).distinct()
         .withColumn("size", F.least(F.size("item"), F.lit(WINDOW)))
+        .withColumn("no", F.monotonically_increasing_id())
     )
 
 
@@ -59,20 +60,20 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rare_places(items: DataFrame, counts: DataFrame, rare: int = RARE) -> DataFrame:
-    """(item_id, place, term): the ``rare`` rarest places of every window.
+    """(no, size, place, term): the ``rare`` rarest places of every window.
     Windows with a term that no document has are left out."""
-    places = items.select("item_id", "item", "size", F.posexplode("item").alias("place", "term"))
+    places = items.select("no", "size", F.size("item").alias("words"), F.posexplode("item").alias("place", "term"))
     counted = places.join(counts, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     first = F.greatest(F.lit(0), F.col("place") - F.col("size") + 1)
-    last = F.least(F.col("place"), F.size("item") - F.col("size"))
+    last = F.least(F.col("place"), F.col("words") - F.col("size"))
     windows = counted.withColumn("window", F.explode(F.sequence(first, last)))
-    own = Window.partitionBy("item_id", "item", "window")
+    own = Window.partitionBy("no", "window")
     return (
         windows.withColumns(
             {"rank": F.row_number().over(own.orderBy("n", "place")), "least": F.min("n").over(own)}
         )
         .where((F.col("rank") <= rare) & (F.col("least") > 0))
-        .select("item_id", "item", "size", "place", "term").distinct()
+        .select("no", "size", "place", "term").distinct()
     )
 
 
@@ -86,13 +87,11 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def alignments(index: DataFrame, places: DataFrame, rare: int = RARE) -> DataFrame:
-    """(doc, item, item_id, size, begin): where an item would begin in a
-    document by the agreement of its rare terms' postings."""
+    """(doc, no, begin): where an item would begin in a document, by the
+    agreement of its rare terms' postings."""
     met = index.join(_small(places), "term").withColumn("begin", F.col("at") - F.col("place"))
-    return (
-        met.groupBy("doc", "item_id", "item", "size", "begin").agg(F.count_distinct("place").alias("agree"))
-        .where(F.col("agree") >= F.least(F.col("size"), F.lit(rare))).drop("agree")
-    )
+    agreed = met.groupBy("doc", "no", "size", "begin").agg(F.count("*").alias("agree"))
+    return agreed.where(F.col("agree") >= F.least(F.col("size"), F.lit(rare))).select("doc", "no", "begin")
 
 
 def _found(words: Column, found: Column) -> Column:
@@ -122,13 +121,13 @@ def search_index(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def near_matches(index: DataFrame, places: DataFrame, within: int = 2 * WINDOW) -> DataFrame:
-    """(doc, item_id, at): proximity matches, where all rare terms of an item
+    """(doc, no, at): proximity matches, where all rare terms of an item
     stand within ``within`` words, in any order."""
-    terms = places.select("item_id", "term").distinct()
-    needed = terms.groupBy("item_id").agg(F.count("*").alias("needed"))
-    ahead = Window.partitionBy("doc", "item_id").orderBy("at").rangeBetween(0, within - 1)
+    terms = places.select("no", "term").distinct()
+    needed = terms.groupBy("no").agg(F.count("*").alias("needed"))
+    ahead = Window.partitionBy("doc", "no").orderBy("at").rangeBetween(0, within - 1)
     met = index.join(_small(terms), "term").withColumn("near", F.size(F.collect_set("term").over(ahead)))
-    return met.join(needed, "item_id").where("near = needed").select("doc", "item_id", "at").distinct()
+    return met.join(needed, "no").where("near = needed").select("doc", "no", "at").distinct()
 
 
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -141,8 +140,8 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     without items no document is hit; an empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    index, places, _ = search_index(docs, items)
-    found = alignments(index, places).groupBy("doc").agg(
+    index, places, items = search_index(docs, items)
+    found = alignments(index, places).join(_small(items), "no").groupBy("doc").agg(
         F.collect_set(F.struct("item_id", "item", "size", "begin")).alias("found")
     )
     joined = docs.withColumn("doc", F.xxhash64("doc_id")).join(found, "doc", "left")
