@@ -54,6 +54,9 @@ EXAMPLES = [
     (8, 0.0, 2, 1.0, 64, 0.0, 1, 1), (3, 0.0, 35, 0.0, 0, 0.0, 1, 1), (12, 0.4, 50, 0.0, 33, 0.1, 1, 1),
     (2, 0.0, 0, 0.0, 0, 0.0, 1, 1), (6, 1.0, 48, 0.0, 51, 0.0, 1, 1), (150, 0.1, 5, 0.0, 6, 0.5, 1, 1),
     (20, 0.0, 14, 0.0, 9, 1.0, 1, 1), (5, 0.0, 5, 0.0, 5, 0.0, 1, 1), (30, 0.0, 1, 1.0, 2, 1.0, 1, 1),
+    (3, 0.0, 0, 0.0, 3, 0.3, 1, 1), (3, 0.4, 3, 0.0, 1, 0.0, 1, 1), (1, 0.0, 3, 0.0, 1, 0.0, 1, 1),
+    (2, 1.0, 2, 1.0, 2, 1.0, 1, 1), (4, 0.0, 2, 0.0, 2, 0.0, 1, 1), (2, 0.5, 1, 0.0, 3, 1.0, 1, 1),
+    (9, 0.6, 3, 0.0, 3, 0.0, 1, 1), (1, 0.0, 1, 0.0, 1, 0.0, 1, 1), (30, 1.0, 40, 1.0, 2, 0.0, 1, 1),
     # Marked as a menu, notice, advert, form, footer or comment.
     (2, 1.0, 1, 1.0, 2, 1.0, -1, 0), (9, 0.0, 3, 1.0, 12, 0.0, -1, 0), (70, 0.0, 55, 0.0, 62, 0.0, -1, 0),
     (14, 0.2, 80, 0.0, 0, 0.0, -1, 0), (1, 0.0, 0, 0.0, 30, 0.0, -1, 0), (130, 0.05, 90, 0.0, 20, 0.0, -1, 0),

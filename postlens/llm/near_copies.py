@@ -125,7 +125,8 @@ def links(prints: DataFrame, distance: int = DISTANCE, crowd: int = CROWD) -> Da
     shared = index.groupBy("side", "sig").agg(F.count("*").alias("n")).where("n > 1")
     groups = (
         index.join(shared, ["side", "sig"])
-        .select("side", "sig", "fp", F.explode(F.when(F.col("n") > crowd, _refined()).otherwise(F.array(F.lit(0).cast("long")))).alias("more"))
+        .withColumn("more", F.when(F.col("n") > crowd, _refined()).otherwise(F.array(F.lit(0).cast("long"))))
+        .select("side", "sig", "fp", F.explode("more").alias("more"))
         .groupBy("side", "sig", "more")
         .agg(F.collect_list("fp").alias("fps"))
         .where(F.size("fps") > 1)
