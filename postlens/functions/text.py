@@ -18,61 +18,39 @@ from pyspark.sql import functions as F
 _MARK = "\uffff"
 
 # --- Tokenizer patterns -----------------------------------------------------
-# These are the values the tokenizer's answers depend on; each is one Java
-# regular expression.
-
-# Quotes and brackets that detach from a word edge touching an ASCII letter
-# or digit.
-EDGE_PUNCT = "['\"\u201c\u201d\u2018\u2019<>\u00ab\u00bb{}()\\[\\]]"
-EDGE_LEFT = "(\\s|^)(" + EDGE_PUNCT + "+)([a-zA-Z0-9])"
-EDGE_RIGHT = "([a-zA-Z0-9])(" + EDGE_PUNCT + "+)(\\s|$)"
-
-# The four HTML entities kept whole.
-ENTITY = "&(?:amp|lt|gt|quot);"
-# Punctuation that may trail a URL without being part of it.
-PUNCT_CHARS = "['\u201c\".?!,:;]"
-
-# Emoticon: eyes, an optional nose (tried empty first), a mouth.
-EMOTICON = "(?:[:=]|;)(?:|o|O|-)(?:[pP]|[doO/\\\\]|[(\\[]|[D)\\]])"
-# URL: explicit scheme or www., or a host ending in a common top-level domain
-# that is followed by a non-word character; stops before trailing
-# punctuation, an ellipsis, an angle bracket or white space.
-URL_TLDS = "(?:com|co\\.uk|org|net|info|ca|ly)"
-URL = (
-    "\\b(?:(?:https?://|www\\.)|[A-Za-z0-9.\\-]+?\\." + URL_TLDS + "(?=[/ \\W]))"
-    "[^ \\t\\r\\n<>]*?"
-    "(?=(?:(?:" + PUNCT_CHARS + "|" + ENTITY + ")+?)?(?:\\.\\.+|[<>]|\\s|$))"
-)
-CLOCK_TIME = "\\d+:\\d+"
-DECIMAL = "\\d+\\.\\d+"
-THOUSANDS = "(?:\\d+,)+?\\d{3}(?=(?:[^,]|$))"
-# A punctuation mark followed by two or more spaces.  After white space is
-# squeezed this never fires; it is kept so the alternation stays complete.
-PUNCT_RUN = PUNCT_CHARS + " + "
-_NOT_DOT_BOUNDARY = "(?:$|\\s|[\u201c\"?!,:;]|" + ENTITY + ")"
-INITIALS = "(?:[A-Za-z]\\.){2,}(?=" + _NOT_DOT_BOUNDARY + ")"
-INNER_INITIALS = "[^A-Za-z](?:[A-Za-z]\\.){1,}[A-Za-z](?=" + _NOT_DOT_BOUNDARY + ")"
-# Titles kept with their dot.
-TITLES = "\\b(?:[Mm]r|[Mm]rs|[Mm]s|[Dd]r|[Ss]r|[Jj]r|[Rr]ep|[Ss]en|[Ss]t)\\."
-SEPARATORS = "(?:--+|\u2015)"
-MUSIC_NOTES = "\u266b+"
-INNER_APOSTROPHE = "[^\\s.,]+'[^\\s.,]+"
-
-# Order matters: at one position the first listed kind wins.
-_ALTERNATIVES = "(?:" + "|".join([
-    EMOTICON, URL, ENTITY, CLOCK_TIME, DECIMAL, THOUSANDS, PUNCT_RUN,
-    INITIALS, INNER_INITIALS, TITLES, SEPARATORS, MUSIC_NOTES, INNER_APOSTROPHE,
-]) + ")"
-# The same alternation, with the inner-apostrophe branch tried only where a
-# run of non-space, non-dot, non-comma characters starts or where the last
-# match ended (\G).  If it fails there it fails at every later position of
-# the run, so the matches are the same; the scan is linear instead of
-# quadratic in the word length.
-_RUN_START = "(?:(?<![^\\s.,])|\\G)"
-PROTECTED = "(?:" + "|".join([
-    EMOTICON, URL, ENTITY, CLOCK_TIME, DECIMAL, THOUSANDS, PUNCT_RUN,
-    INITIALS, INNER_INITIALS, TITLES, SEPARATORS, MUSIC_NOTES, _RUN_START + INNER_APOSTROPHE,
-]) + ")"
+# Written for lower-cased text whose white space is single spaces.
+
+# Quote and bracket runs between a word's edge and its first or last letter or
+# digit; they become tokens of their own.
+QUOTES_AND_BRACKETS = "['\"\u201c\u201d\u2018\u2019<>\u00ab\u00bb{}()\\[\\]]"
+OPENING = "(?<![^ ])" + QUOTES_AND_BRACKETS + "+(?=[a-z0-9])"
+CLOSING = "(?<=[a-z0-9])" + QUOTES_AND_BRACKETS + "+(?![^ ])"
+
+_ENTITY = "&(?:amp|lt|gt|quot);"
+# What may follow initials: the text's end, a space, a mark other than a dot.
+_AFTER_INITIALS = "(?=$|[ \u201c\"?!,:;]|" + _ENTITY + ")"
+
+# Spans that stay whole even inside a word.  Where two could start at the same
+# character, the one listed first wins.
+WHOLE_SPANS = {
+    # Eyes, perhaps a nose, a mouth; what can be a mouth is no nose.
+    "emoticon": r"[:=;][o-]??[pdo/\\()\[\]]",
+    # Ends before closing marks, an ellipsis, an angle bracket or a space.
+    "link": r"\b(?:https?://|www\.|[a-z0-9.-]+?\.(?:com|co\.uk|org|net|info|ca|ly)(?=\W))[^ <>]*?"
+    + "(?=(?:['\u201c\".?!,:;]|" + _ENTITY + r")*(?:\.\.|[<> ]|$))",
+    "entity": _ENTITY,
+    "clock time or decimal": r"\d+[:.]\d+",
+    "grouped number": r"\d+(?:,\d+)*?,\d{3}(?!,)",
+    "initials": r"(?:[a-z]\.){2,}" + _AFTER_INITIALS,
+    "initials without the last dot": r"[^a-z](?:[a-z]\.)+[a-z]" + _AFTER_INITIALS,
+    "title": r"\b(?:mr|mrs|ms|dr|sr|jr|rep|sen|st)\.",
+    "dashes": "-{2,}|\u2015",
+    "music notes": "\u266b+",
+    # Tried only where such a run starts or the last span ended, as it can't
+    # begin to match further on; this keeps long runs linear.
+    "inner apostrophe": r"(?:(?<![^ .,])|\G)[^ .,]+'[^ .,]+",
+}
+PROTECTED = "|".join(WHOLE_SPANS.values())
 
 # Word-character tokens ending in one of these suffixes split in two.
 CONTRACTION = (
@@ -92,6 +70,10 @@ def _squeeze(text: Column) -> Column:
     return _java_trim(F.regexp_replace(F.lower(text), "\\s+", " "))
 
 
+def _detach(s: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(s, OPENING, "$0 "), CLOSING, " $0")
+
+
 def _split_tokens(s: Column) -> Column:
     return F.array_remove(F.split(s, "[ " + _MARK + "]+"), "")
 
@@ -106,8 +88,7 @@ def tokenize(text: Column) -> Column:
     stays attached: ``love!`` is one token.  A null text gives null.
     """
     s = _squeeze(text)
-    s = F.regexp_replace(s, EDGE_LEFT, "$1$2 $3")
-    s = F.regexp_replace(s, EDGE_RIGHT, "$1 $2$3")
+    s = _detach(s)
     s = F.regexp_replace(s, PROTECTED, _MARK + "$0" + _MARK)
     s = F.regexp_replace(s, CONTRACTION, "$1" + _MARK + "$2")
     s = F.regexp_replace(s, _TRIMMED_AT_TOKEN_EDGE, "")
@@ -124,7 +105,7 @@ def add_tokens(df: DataFrame, text_col: str = "text", out_col: str = "tokens") -
     c = F.col(t)
     out = out.withColumn(
         t,
-        F.when(c.rlike(EDGE_PUNCT), F.regexp_replace(F.regexp_replace(c, EDGE_LEFT, "$1$2 $3"), EDGE_RIGHT, "$1 $2$3"))
+        F.when(c.rlike(QUOTES_AND_BRACKETS), _detach(c))
         .otherwise(c),
     )
     out = out.withColumn(t, F.regexp_replace(F.col(t), PROTECTED, _MARK + "$0" + _MARK))

@@ -57,7 +57,7 @@ def test_time_buckets_ignore_session_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for r in rows[:200]:
-        assert r.hour.minute == 0 or True
+        assert r.hour.minute == 0
     utc = {(r.post_id, r.created_at): (r.hour, r.day) for r in jobs.add_time_buckets(spark, small).collect()}
     assert len(utc) == len(rows)
 
