@@ -123,7 +123,7 @@ def professions_expr(bio: Column, rules: tuple[tuple[int, str, str, bool], ...])
         return empty
     hits = []
     for _, keyword, profession, case_sensitive in rules:
-        pattern = ("" if case_sensitive else "(?i)") + "\\b" + keyword + "\\b"
+        pattern = ("" if case_sensitive else "(?i)") + "\\b(?:" + keyword + ")\\b"
         hits.append(
             F.when(
                 bio.rlike(pattern),
@@ -157,23 +157,16 @@ def enrich_flat(flat: DataFrame, lookups: ResolvedLookups, whole_words: bool = F
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's default parallelism when it has
-    fewer partitions than that (a few large or unsplittable input files).
-    Enrichment costs far more per row than moving the raw row, so a
-    round-robin exchange pays for itself; with enough input splits nothing
-    is added."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def enrich_posts(activities: DataFrame, lookups: Lookups | ResolvedLookups) -> DataFrame:
+def enrich_posts(
+    activities: DataFrame, lookups: Lookups | ResolvedLookups, partitions: int | None = None
+) -> DataFrame:
     """Sampled-feed activities to enriched post rows, one per kept valid
-    activity, repeats and redeliveries kept."""
+    activity, repeats and redeliveries kept.  With ``partitions``, raw posts
+    are first dealt out to so many tasks: enrichment costs far more per row
+    than moving it, and feeds may come in a few files that can't be split."""
     resolved = lookups.collect() if isinstance(lookups, Lookups) else lookups
-    flat = spread(valid_post_rows(add_time_buckets(flatten_posts(keep_posts(activities)))))
+    flat = valid_post_rows(add_time_buckets(flatten_posts(keep_posts(activities))))
+    flat = flat.repartition(partitions) if partitions else flat
     return enrich_flat(flat, resolved).select(*POST_COLUMNS)
 
 
@@ -182,8 +175,10 @@ def enrich_live_flat(flat: DataFrame, stop_words: list[str]) -> DataFrame:
     return drop_stop_terms(df, stop_words)
 
 
-def enrich_live_posts(messages: DataFrame, stop_words: list[str]) -> DataFrame:
+def enrich_live_posts(messages: DataFrame, stop_words: list[str], partitions: int | None = None) -> DataFrame:
     """Live-feed messages to live post rows: filter, flatten, tokenize,
-    index and drop stop words; no sentiment, places or professions."""
-    flat = spread(valid_post_rows(add_time_buckets(flatten_posts(keep_posts(messages)))))
+    index and drop stop words; no sentiment, places or professions.
+    ``partitions`` as in ``enrich_posts``."""
+    flat = valid_post_rows(add_time_buckets(flatten_posts(keep_posts(messages))))
+    flat = flat.repartition(partitions) if partitions else flat
     return enrich_live_flat(flat, stop_words).select(*LIVE_POST_COLUMNS)

@@ -7,10 +7,9 @@ is combined map-side before the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.terms import has_any
 from postlens.operators.search import DEFAULT_END, DEFAULT_START, Search, in_time_range
 
 
@@ -92,5 +91,36 @@ def top_words(posts: DataFrame, q: Search, n: int = 20, mode: str = "any") -> Da
     return counts.orderBy(F.desc("posts"), F.asc("word")).limit(n)
 
 
-def matched_any_posts(posts: DataFrame, include: list[str]) -> DataFrame:
-    return posts.where(has_any(include))
+def profession_users(posts: DataFrame, q: Search) -> DataFrame:
+    """(profession, keyword, users): distinct authors of matching posts behind
+    each profession tag; an author counts once per pair."""
+    tagged = q.apply(posts).where(F.col("user_id").isNotNull()).select("user_id", F.inline("professions"))
+    return tagged.groupBy("profession", "keyword").agg(F.count_distinct("user_id").alias("users"))
+
+
+def trending_terms(posts: DataFrame, n: int = 10) -> DataFrame:
+    """(day, rank, term, posts, previous, score): per day, the ``n`` terms
+    whose number of posts rose most over the calendar day before.  The rise is
+    divided by the square root of the earlier count plus one, so that a burst
+    outranks the ordinary swing of common words.  The first day has no rank."""
+    daily = posts.select("day", F.explode("terms").alias("term")).groupBy("day", "term").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+    before = daily.select(F.date_add("day", 1).alias("day"), "term", F.col("posts").alias("previous"))
+    first = posts.agg(F.min("day").alias("first_day"))
+    score = F.round((F.col("posts") - F.col("previous")) / F.sqrt(F.col("previous") + 1), 6)
+    rising = (
+        daily.join(before, ["day", "term"], "left").fillna(0, ["previous"])
+        .withColumn("score", score).where("score > 0")
+        .join(F.broadcast(first), F.col("day") > F.col("first_day"))
+    )
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), "term"))
+    return rising.withColumn("rank", place).where(F.col("rank") <= n).select(
+        "day", "rank", "term", "posts", "previous", "score"
+    )
+
+
+def term_posts(posts: DataFrame, words: DataFrame) -> DataFrame:
+    """(word, posts): how many posts have each word among their terms."""
+    counts = posts.select(F.explode("terms").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("posts"))
+    return words.join(counts, "word", "left").fillna(0, ["posts"])

@@ -110,10 +110,13 @@ def train_word_vectors(
     min_count: int = 5,
     seed: int = 42,
     max_iter: int = 1,
-    partitions: int = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """(word, vector): Word2Vec vectors trained on the tokens of posts
-    created in [start, end]."""
+    created in [start, end].  Words seen less than ``min_count`` times get
+    none.  Training runs in ``partitions`` tasks (default: one per core), whose
+    vectors are averaged after each iteration."""
+    partitions = partitions or posts.sparkSession.sparkContext.defaultParallelism
     docs = in_time_range(posts, start, end).select("tokens").where(F.size("tokens") > 0)
     w2v = Word2Vec(
         vectorSize=size, minCount=min_count, seed=seed, maxIter=max_iter,

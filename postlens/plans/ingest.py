@@ -8,9 +8,9 @@ Plan of a batch ingest (sampled feed):
    duplicate deliveries are never tokenized or tagged;
 4. enrich (one narrow stage) and upsert into the table.
 
-Step 3 is the only shuffle: a hash aggregate on ``post_id``, whose groups
-are tiny (a post is delivered a handful of times at most), so a hot author
-or a hot day cannot skew it.
+Step 3 moves raw posts once, in groups that are tiny (a post is delivered a
+handful of times at most), so a hot author or a hot day cannot skew it.  The
+write moves enriched posts once, to a few tasks per day.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def ingest_archive(
     each post into the day-partitioned table, and return the table.
     Rerunning on the same input leaves the table unchanged."""
     quarantine(spark, archive_rejects(activities), quarantine_path, ["source_file", "line_no"])
-    upsert_posts(spark, table_path, archive_post_rows(activities, lookups, keep_arrival=True))
+    upsert_posts(spark, table_path, archive_post_rows(activities, lookups, keep_arrival=True), unique=True)
     return read_posts(spark, table_path)
 
 
@@ -97,10 +97,5 @@ def ingest_live(
     """Batch ingest of live envelope lines into the live posts table."""
     rejects = split_rejects(lines).withColumn("position", F.coalesce("position", F.lit(-1)))
     quarantine(spark, rejects, quarantine_path, ["file_name", "line_no", "position"])
-    upsert_posts(spark, table_path, live_post_rows(lines, stop_words, keep_arrival=True), live=True)
+    upsert_posts(spark, table_path, live_post_rows(lines, stop_words, keep_arrival=True), live=True, unique=True)
     return read_posts(spark, table_path, live=True)
-
-
-def posts_in_window_days(posts: DataFrame, start, end) -> DataFrame:
-    """Adds ``day`` bounds for partition pruning of a stored table."""
-    return posts.where(F.col("day").between(F.to_date(start), F.to_date(end)))

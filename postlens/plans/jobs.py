@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.timefmt import hour_bucket
 from postlens.operators import enrich, facets, ranking, search, sessions, topics, words
 from postlens.operators.search import Search
 from postlens.plans import ingest, reports
@@ -95,6 +96,10 @@ def word_model(spark: SparkSession, d: str) -> DataFrame:
     return lookups.assemble_word_model(_t(spark, d, "word_vectors"), _t(spark, d, "word_freqs"))
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _search(include: str = SEARCH_INCLUDE, exclude: str = SEARCH_EXCLUDE) -> Search:
     return Search(include=include, exclude=exclude)
 
@@ -244,12 +249,12 @@ def add_time_buckets(spark: SparkSession, d: str) -> DataFrame:
 
 
 def enrich_posts(spark: SparkSession, d: str) -> DataFrame:
-    return enrich.enrich_posts(_t(spark, d, "activities"), _lookups(spark, d))
+    return enrich.enrich_posts(_t(spark, d, "activities"), _lookups(spark, d), _partitions(spark))
 
 
 def enrich_live_posts(spark: SparkSession, d: str) -> DataFrame:
     messages = feeds.read_envelopes(_t(spark, d, "live_lines"))
-    return enrich.enrich_live_posts(messages, ingest.DEFAULT_LIVE_STOP_WORDS)
+    return enrich.enrich_live_posts(messages, ingest.DEFAULT_LIVE_STOP_WORDS, _partitions(spark))
 
 
 # --- filters ----------------------------------------------------------------
@@ -343,6 +348,32 @@ def live_distinct_users(spark: SparkSession, d: str) -> DataFrame:
     return facets.distinct_users(live_posts(spark, d), _live_window(), exact=True)
 
 
+def live_country_timeline(spark: SparkSession, d: str, include: str = "coffee", exclude: str = "rain") -> DataFrame:
+    """Countries that matching live posts mention, per hour.  Only matches are
+    searched for places."""
+    lk = _lookups(spark, d)
+    matches = _live_window(include, exclude).apply(live_posts(spark, d), "all")
+    placed = enrich.tag_country(matches, lk.aliases, lk.cities).where(F.col("country") != "")
+    return placed.groupBy(hour_bucket(F.col("created_at")).alias("bucket"), "country").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+
+
+def profession_users(spark: SparkSession, d: str, include: str = "coffee", exclude: str = "rain") -> DataFrame:
+    return facets.profession_users(archive_posts(spark, d), _search(include, exclude))
+
+
+def trending_terms(spark: SparkSession, d: str, n: int = 10) -> DataFrame:
+    return facets.trending_terms(archive_posts(spark, d), n)
+
+
+def load_stop_words(spark: SparkSession, d: str) -> DataFrame:
+    """A stop-word file (the lexicon's words) and how many live posts each word
+    would be removed from."""
+    listed = lookups.load_stop_words(_t(spark, d, "sentiment_words"))
+    return facets.term_posts(live_posts(spark, d, []), listed)
+
+
 # --- rankings ---------------------------------------------------------------
 
 def top_posts(spark: SparkSession, d: str, n: int = 100) -> DataFrame:
@@ -404,6 +435,11 @@ def build_word_model(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def related_words_trained(spark: SparkSession, d: str, include: str = "coffee", exclude: str = "rain") -> DataFrame:
+    """Words related to a search in a model trained on the posts themselves."""
+    return words.related_word_clusters(build_word_model(spark, d), include, exclude)
+
+
 # --- topics -----------------------------------------------------------------
 
 def topic_tokens(spark: SparkSession, d: str) -> DataFrame:
@@ -415,7 +451,7 @@ def term_vectors(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, d: str, max_iter: int = 100):
-    tokens = topic_tokens(spark, d).cache()
+    tokens = topics.topic_tokens(drilldown_corpus(spark, d, cap=None)).cache()
     vocab = [r.word for r in topics.vocabulary(tokens).orderBy("term_index").collect()]
     if not vocab:
         return None, vocab

@@ -10,19 +10,19 @@ instead of failing the batch.
 from __future__ import annotations
 
 import gzip
+import io
+import itertools
 import zlib
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlens.functions.timefmt import parse_post_time
 from postlens.workers import ensure_importable
 from postlens.sources.schemas import (
     ACTIVITY_SCHEMA,
-    CORRUPT_FIELD,
-    ENVELOPE_SCHEMA,
     MESSAGE_SCHEMA,
 )
 
@@ -57,38 +57,41 @@ FROM activities WHERE verb IN ('post', 'share')
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _file_lines(content: pd.Series) -> pd.Series:
-    """Lines of each file's bytes, gunzipped when they start with the gzip
-    magic number, decoded as UTF-8.  A trailing newline adds no line."""
+# Lines handed on at a time, so that no file is held as a whole.
+LINES_AT_ONCE = 10_000
 
-    def lines(blob):
-        if blob is None:
-            return None
-        data = bytes(blob)
-        if data[:2] == b"\x1f\x8b":
-            try:
-                data = gzip.decompress(data)
-            except (OSError, EOFError, zlib.error):
-                return []
-        out = data.decode("utf-8", errors="replace").split("\n")
-        if out and out[-1] == "":
-            out.pop()
-        return [s[:-1] if s.endswith("\r") else s for s in out]
 
-    return content.map(lines)
+def lines_of(content: bytes) -> Iterator[str | None]:
+    """The lines of a file, unzipped as they are read if it is gzip.  A file
+    that breaks off ends with None after its last readable line."""
+    raw = io.BytesIO(content)
+    stream = gzip.GzipFile(fileobj=raw) if content[:2] == b"\x1f\x8b" else raw
+    try:
+        for line in stream:
+            yield line.decode("utf-8", errors="replace").removesuffix("\n").removesuffix("\r")
+    except (OSError, EOFError, zlib.error):
+        yield None
+
+
+def _numbered_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, received_at, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
+            numbered = enumerate(lines_of(bytes(content or b"")), 1)
+            while some := list(itertools.islice(numbered, LINES_AT_ONCE)):
+                lines = pd.DataFrame(some, columns=["line_no", "line"])
+                lines.insert(0, "path", path)
+                lines.insert(1, "received_at", received_at)
+                yield lines
 
 
 def file_lines(files: DataFrame) -> DataFrame:
     """(path, received_at, line_no, line) from a ``binaryFile`` DataFrame:
     one row per line, numbered from 1, with the file's modification time as
-    its arrival time."""
-    ensure_importable()
-    return files.select(
-        F.col("path"),
-        F.col("modificationTime").alias("received_at"),
-        F.posexplode(_file_lines(F.col("content"))).alias("pos", "line"),
-    ).select("path", "received_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    its arrival time.  A null line stands for the lost rest of a broken file."""
+    ensure_importable(files.sparkSession)
+    return files.select("path", "modificationTime", "content").mapInPandas(
+        _numbered_lines, "path string, received_at timestamp, line_no bigint, line string"
+    )
 
 
 def relative_name(path: Column, root: str) -> Column:
@@ -116,13 +119,22 @@ def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_archive_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Activities of the lines, with a ``problem`` where a line is none."""
     parsed = F.from_json("line", MESSAGE_SCHEMA)
     return lines.select(
         parsed.alias("m"),
+        _line_problem(F.col("line")).alias("problem"),
         relative_name(F.col("path"), root).alias("source_file"),
         "line_no",
         "received_at",
-    ).select("m.*", "source_file", "line_no", "received_at")
+    ).select("m.*", "source_file", "line_no", "received_at", "problem")
+
+
+def _line_problem(line: Column) -> Column:
+    """``truncated`` for the lost rest of a file, ``malformed`` for a line that
+    is no complete JSON object, whatever types its fields have; else null."""
+    whole = F.from_json(line, "map<string,string>")
+    return F.when(line.isNull(), "truncated").when(whole.isNull(), "malformed")
 
 
 def read_archive(activities: DataFrame) -> DataFrame:
@@ -156,12 +168,18 @@ def read_live_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _parse_envelope(lines: DataFrame) -> DataFrame:
-    env = F.from_json(
-        "line", ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    )
-    return lines.withColumn("_env", env).withColumn(
-        "_malformed", F.col("_env").isNull() | F.col("_env." + CORRUPT_FIELD).isNotNull()
+    """Adds ``_problem`` and the JSON text of each message.  Messages are parsed
+    one by one later, so a mistyped field costs no other message."""
+    messages = F.from_json("line", "tweets array<struct<message:string>>")["tweets"]["message"]
+    return lines.withColumn("_problem", _line_problem(F.col("line"))).withColumn("_messages", messages)
+
+
+def _messages(lines: DataFrame, *columns: str) -> DataFrame:
+    """(file_name, line_no, ``columns``, position, message) of usable lines."""
+    texts = _parse_envelope(lines).where(F.col("_problem").isNull()).select(
+        "file_name", "line_no", *columns, F.posexplode("_messages").alias("position", "_text")
     )
+    return texts.withColumn("message", F.from_json("_text", MESSAGE_SCHEMA)).drop("_text")
 
 
 def read_envelopes(lines: DataFrame) -> DataFrame:
@@ -170,39 +188,33 @@ def read_envelopes(lines: DataFrame) -> DataFrame:
     row; a field absent from a message is null.  Arrival columns of the
     input (``received_at``) are carried along."""
     extra = [c for c in ("received_at",) if c in lines.columns]
-    env = _parse_envelope(lines).where(~F.col("_malformed"))
-    exploded = env.select(
-        "file_name", "line_no", *extra, F.posexplode("_env.tweets").alias("position", "t")
-    )
+    exploded = _messages(lines, *extra)
     return exploded.select(
         "file_name",
         "line_no",
         F.col("position").cast("int").alias("position"),
-        *[F.col("t.message." + c).alias(c) for c in MESSAGE_COLUMNS],
+        *[F.col("message." + c).alias(c) for c in MESSAGE_COLUMNS],
         *extra,
     )
 
 
 def split_rejects(lines: DataFrame) -> DataFrame:
-    """Rejected live items with a reason: ``malformed`` lines (null
-    position), and post or share messages with ``missing_text`` (null body)
+    """Rejected live items with a reason: ``malformed`` lines and the lost rest
+    of ``truncated`` files (null position), and post or share messages with ``missing_text`` (null body)
     or ``bad_time`` (time null or not ``yyyy-MM-ddTHH:mm:ss.SSSZ``)."""
-    env = _parse_envelope(lines)
-    malformed = env.where(F.col("_malformed")).select(
+    unusable = _parse_envelope(lines).where(F.col("_problem").isNotNull()).select(
         "file_name",
         "line_no",
         F.lit(None).cast("int").alias("position"),
-        F.lit("malformed").alias("reason"),
+        F.col("_problem").alias("reason"),
         "line",
     )
-    messages = env.where(~F.col("_malformed")).select(
-        "file_name", "line_no", "line", F.posexplode("_env.tweets").alias("position", "t")
-    )
-    bad = message_reject_reason(F.col("t.message.verb"), F.col("t.message.body"), F.col("t.message.postedTime"))
+    messages = _messages(lines, "line")
+    bad = message_reject_reason(F.col("message.verb"), F.col("message.body"), F.col("message.postedTime"))
     rejected = messages.select(
         "file_name", "line_no", F.col("position").cast("int").alias("position"), bad.alias("reason"), "line"
     ).where(F.col("reason").isNotNull())
-    return malformed.unionByName(rejected)
+    return unusable.unionByName(rejected)
 
 
 def message_reject_reason(verb: Column, body: Column, posted_time: Column) -> Column:
@@ -218,9 +230,12 @@ def message_reject_reason(verb: Column, body: Column, posted_time: Column) -> Co
 
 def archive_rejects(activities: DataFrame) -> DataFrame:
     """(source_file, line_no, id, reason) for every kept archive activity
-    without text or with an unparseable time.  A file delivered twice
-    reports each line once."""
+    without text or with an unparseable time, and for lines read from files
+    that are malformed or cut off.  A file delivered twice reports each line
+    once."""
     reason = message_reject_reason(F.col("verb"), F.col("body"), F.col("postedTime"))
+    if "problem" in activities.columns:
+        reason = F.coalesce("problem", reason)
     return (
         activities.select("source_file", "line_no", "id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())

@@ -34,6 +34,13 @@ def load_lexicon(sentiment_words: DataFrame) -> DataFrame:
     )
 
 
+def load_stop_words(lines: DataFrame, column: str = "word") -> DataFrame:
+    """(word): the distinct lower-cased lines of a stop-word file without
+    surrounding white space; blank lines give nothing."""
+    word = F.lower(F.regexp_replace(column, "^\\s+|\\s+$", ""))
+    return lines.select(word.alias("word")).where(F.col("word") != "").distinct()
+
+
 def load_profession_rules(profession_rules: DataFrame) -> DataFrame:
     """(rule_no, keyword, profession, case_sensitive) for every line with a
     keyword, in file order.  The keyword is a regular expression matched

@@ -32,16 +32,6 @@ ACTIVITY_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [
     T.StructField("line_no", T.LongType()),
 ])
 
-# Envelope layout: {"tweets": [{"message": {...}}, ...]}.  The extra field
-# receives lines that are not a complete JSON object.
-CORRUPT_FIELD = "_corrupt_line"
-ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("tweets", T.ArrayType(T.StructType([
-        T.StructField("message", MESSAGE_SCHEMA),
-    ]))),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
-
 PROFESSIONS_TYPE = T.ArrayType(T.StructType([
     T.StructField("profession", T.StringType()),
     T.StructField("keyword", T.StringType()),
@@ -76,6 +66,11 @@ LIVE_POSTS_SCHEMA = T.StructType([
 POST_COLUMNS = [f.name for f in POSTS_SCHEMA.fields]
 LIVE_POST_COLUMNS = [f.name for f in LIVE_POSTS_SCHEMA.fields]
 
-# Arrival order columns kept beside stored rows so that a later delivery of a
-# post id can replace an earlier one.
-ARRIVAL_COLUMNS = ["received_at", "source_file", "line_no", "position"]
+# Columns kept beside stored rows: a later arrival of a post id replaces an
+# earlier one.
+ARRIVAL_SCHEMA = T.StructType([
+    T.StructField("_received_at", T.TimestampType()),
+    T.StructField("_source", T.StringType()),
+    T.StructField("_line_no", T.LongType()),
+    T.StructField("_position", T.IntegerType()),
+])

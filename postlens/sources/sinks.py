@@ -5,12 +5,11 @@ keeps its arrival order (``_received_at``, ``_source``, ``_line_no``,
 ``_position``) beside the public columns, so an upsert can always let the
 latest delivery of a post id win, whatever order batches are applied in.
 
-An upsert rewrites only the day partitions its incoming rows fall in, with
-dynamic partition overwrite from a staged copy: a replay of the same batch
-produces the same partitions, and a failed write leaves the old partitions in
-place.  Posts are assumed to keep their creation time when redelivered (the
-feed resends the same post with new text or counts), so a post id lives in
-exactly one day partition.
+An upsert rewrites the day partitions that incoming rows fall in and those
+that hold an older copy of one of their posts, with dynamic partition overwrite
+from a staged copy: a replay of the same batch produces the same partitions,
+and a failed write leaves the old partitions in place.  So a post that is
+delivered again for another day moves there.
 """
 
 from __future__ import annotations
@@ -19,19 +18,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from postlens.sources.schemas import LIVE_POSTS_SCHEMA, POSTS_SCHEMA
+from postlens.sources.schemas import ARRIVAL_SCHEMA, LIVE_POSTS_SCHEMA, POSTS_SCHEMA
 from postlens.workspace import scratch_path
 
-ARRIVAL = ["_received_at", "_source", "_line_no", "_position"]
+ARRIVAL = ARRIVAL_SCHEMA.names
+# Tasks that share a partition of a table, which bounds its number of files.
+FILES_PER_PARTITION = 8
 # Rows per Parquet file written, so a large day splits into many files.
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
 def latest_by(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per ``key``: the row greatest in ``order``.  Identical repeats
-    collapse.  Runs as a partial-then-final hash aggregate on ``key``."""
+    collapse.  Runs as a partial, then a final aggregate on ``key``."""
     others = [c for c in df.columns if c != key]
     best = F.max_by(F.struct(*others), F.struct(*order))
     return df.groupBy(key).agg(best.alias("_b")).select(key, *[F.col("_b." + c).alias(c) for c in others])
@@ -54,8 +56,8 @@ def _schema_for(live: bool):
 
 def conform(df: DataFrame, live: bool = False) -> DataFrame:
     """Columns and types of the declared table schema, in order, plus the
-    arrival columns.  Missing or mistyped columns fail here, before any
-    write."""
+    arrival columns.  Other types are cast; a missing column fails here,
+    before any write."""
     schema = _schema_for(live)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     return df.select(*cols, *[F.col(c) for c in ARRIVAL])
@@ -72,20 +74,42 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def write_posts(df: DataFrame, path: str, live: bool = False) -> None:
     """Appends rows to the day-partitioned table at ``path``; never
     replaces existing rows."""
+    _write(conform(df, live), path, "day", "post_id", "append")
+
+
+def _write(df: DataFrame, path: str, partition: str, key: str, mode: str) -> None:
+    """Writes rows by partition, each from a few tasks."""
+    salt = F.pmod(F.xxhash64(key), F.lit(FILES_PER_PARTITION))
     (
-        conform(df, live)
-        .sortWithinPartitions("day")
-        .write.mode("append")
+        df.repartition(partition, salt)
+        .sortWithinPartitions(partition)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("day")
+        .partitionBy(partition)
         .parquet(path)
     )
 
 
+def _latest_by_all(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """``latest_by`` for a key of several columns."""
+    if len(key) == 1:
+        return latest_by(df, key[0], order)
+    others = [c for c in df.columns if c not in key]
+    best = F.max_by(F.struct(*others), F.struct(*order))
+    return df.groupBy(*key).agg(best.alias("_b")).select(*key, *[F.col("_b." + c).alias(c) for c in others])
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Deletes a staging folder that this module wrote in the same call."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def read_posts(spark: SparkSession, path: str, live: bool = False, with_arrival_cols: bool = False) -> DataFrame:
     """The table at ``path`` with its declared columns."""
     schema = _schema_for(live)
-    df = spark.read.parquet(path)
+    df = spark.read.schema(T.StructType(schema.fields + ARRIVAL_SCHEMA.fields)).parquet(path)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     if with_arrival_cols:
         cols += [F.col(c) for c in ARRIVAL]
@@ -99,58 +123,49 @@ def upsert_partitions(
     key: list[str],
     order: list[str],
     partition: str,
-) -> None:
+    unique: bool = False,
+) -> list:
     """Merges ``incoming`` into the Parquet table at ``path`` (partitioned
-    by ``partition``): per ``key`` the row greatest in ``order`` wins.  Only
-    the partitions incoming rows fall in are read and rewritten, from a
-    staged copy in the shared folder, with dynamic partition overwrite."""
-    staged = scratch_path(spark, "upsert-" + uuid.uuid4().hex)
-    fresh = not table_exists(spark, path)
-    if fresh:
-        merged = incoming
-    else:
-        # Partition values (days) are few, so this list is bounded.
-        parts = [r[0] for r in incoming.select(partition).distinct().collect()]
-        if not parts:
-            return
-        current = spark.read.parquet(path).where(F.col(partition).isin(parts))
-        merged = current.select(*incoming.columns).unionByName(incoming)
-    if len(key) == 1:
-        merged = latest_by(merged, key[0], order)
-    else:
-        best = F.max_by(F.struct(*[c for c in merged.columns if c not in key]), F.struct(*order))
-        others = [c for c in merged.columns if c not in key]
-        merged = merged.groupBy(*key).agg(best.alias("_b")).select(*key, *[F.col("_b." + c).alias(c) for c in others])
-    if fresh:
-        # Nothing is read from ``path``, so the rows go straight there.
-        (
-            merged.sortWithinPartitions(partition)
-            .write.mode("append")
-            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .partitionBy(partition)
-            .parquet(path)
-        )
-        return
-    (
-        merged.sortWithinPartitions(partition)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(partition)
-        .parquet(staged)
-    )
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
-def upsert_posts(spark: SparkSession, path: str, incoming: DataFrame, live: bool = False) -> None:
+    by ``partition``): per ``key`` the row greatest in ``order`` wins.
+
+    Read and rewritten are the partitions that incoming rows fall in and those
+    where their keys are stored now.  ``unique`` says that no key occurs twice
+    in ``incoming``, so that a new table needs no merge.  Returns the
+    partitions that were written."""
+    if not table_exists(spark, path):
+        _write(incoming if unique else _latest_by_all(incoming, key, order), path, partition, key[0], "append")
+        return [r[0] for r in incoming.select(partition).distinct().collect()]
+    name = uuid.uuid4().hex
+    fresh_path, merged_path = scratch_path(spark, f"upsert-{name}-new"), scratch_path(spark, f"upsert-{name}-merged")
+    try:
+        incoming.write.parquet(fresh_path)
+        fresh = spark.read.schema(incoming.schema).parquet(fresh_path)
+        current = spark.read.parquet(path).select(*incoming.columns)
+        stored = current.select(partition, *key).join(fresh.select(*key), key, "left_semi").select(partition)
+        # Partitions are days or hash buckets, so this list is short.
+        touched = [r[0] for r in fresh.select(partition).union(stored).distinct().collect()]
+        if not touched:
+            return []
+        merged = current.where(F.col(partition).isin(touched)).unionByName(fresh)
+        _latest_by_all(merged, key, order).write.parquet(merged_path)
+        merged = spark.read.schema(incoming.schema).parquet(merged_path)
+        _write(merged, path, partition, key[0], "overwrite")
+        left = {r[0] for r in merged.select(partition).distinct().collect()}
+        for value in set(touched) - left:
+            # Its only posts have moved; an overwrite by partition skips it.
+            merged.limit(0).drop(partition).write.mode("overwrite").parquet(f"{path}/{partition}={value}")
+        return touched
+    finally:
+        _remove(spark, fresh_path)
+        _remove(spark, merged_path)
+
+
+def upsert_posts(
+    spark: SparkSession, path: str, incoming: DataFrame, live: bool = False, unique: bool = False
+) -> list:
     """Merges ``incoming`` rows (with arrival columns) into the table at
-    ``path`` so that each post id keeps only its latest arrival.  Only the
-    day partitions of incoming rows are rewritten; replaying the same rows
-    leaves the table unchanged."""
-    upsert_partitions(spark, path, conform(incoming, live), ["post_id"], ARRIVAL, "day")
+    ``path`` so that each post id keeps only its latest arrival, also if it
+    moves to another day.  ``unique`` says that ``incoming`` holds each post
+    id once.  Replaying the same rows leaves the table unchanged.  Returns the
+    days that were written."""
+    return upsert_partitions(spark, path, conform(incoming, live), ["post_id"], ARRIVAL, "day", unique)

@@ -11,8 +11,8 @@ leaves the table as one run would.
 Running views (per-day sentiment of a search, live top words) are kept as
 tables refreshed from the posts table after each batch, for the days the
 batch touched; a redelivered post is counted once, under its last version,
-and late posts land in their own day.  Request-log sessions use Spark's
-``session_window`` with a watermark, upserted by (user, start).
+and late posts land in their own day.  Request-log sessions keep one open
+session of state per user and are upserted by (user, start).
 """
 
 from __future__ import annotations
@@ -115,9 +115,9 @@ def ingest_stream(
         batch = batch.persist()
         _write_batch_side_table(archive_rejects(batch), quarantine_path, batch_id)
         incoming = archive_post_rows(batch, resolved, keep_arrival=True)
-        upsert_posts(spark, table_path, incoming)
+        days = upsert_posts(spark, table_path, incoming, unique=True)
         if on_batch is not None:
-            on_batch(incoming, batch_id)
+            on_batch(days)
         batch.unpersist()
 
     writer = (
@@ -154,9 +154,9 @@ def ingest_live_stream(
         batch = batch.persist()
         _write_batch_side_table(split_rejects(batch), quarantine_path, batch_id)
         incoming = live_post_rows(batch, stop_words, keep_arrival=True)
-        upsert_posts(spark, table_path, incoming, live=True)
+        days = upsert_posts(spark, table_path, incoming, live=True, unique=True)
         if on_batch is not None:
-            on_batch(incoming, batch_id)
+            on_batch(days)
         batch.unpersist()
 
     reader = (
@@ -195,7 +195,7 @@ def backfill_then_stream(
     resolved = lookups.collect() if isinstance(lookups, Lookups) else lookups
     if history is not None:
         archive_rejects(history).write.mode("overwrite").parquet(os.path.join(quarantine_path, "history"))
-        upsert_posts(spark, table_path, archive_post_rows(history, resolved, keep_arrival=True))
+        upsert_posts(spark, table_path, archive_post_rows(history, resolved, keep_arrival=True), unique=True)
     return ingest_stream(spark, src, table_path, quarantine_path, checkpoint, resolved, trigger)
 
 
@@ -249,8 +249,7 @@ def stream_sentiment_timeline(
     posts_path = os.path.join(work, "posts")
     view_path = os.path.join(work, "view")
 
-    def refresh(incoming: DataFrame, batch_id: int) -> None:
-        days = [r.day for r in incoming.select("day").distinct().collect()]
+    def refresh(days: list) -> None:
         refresh_sentiment_view(spark, posts_path, view_path, q, days)
 
     return ingest_stream(
@@ -275,7 +274,7 @@ def stream_live_top_words(
     live_path = os.path.join(work, "live")
     view_path = os.path.join(work, "view")
 
-    def refresh(incoming: DataFrame, batch_id: int) -> None:
+    def refresh(days: list) -> None:
         live = read_posts(spark, live_path, live=True)
         facets.top_words(live, q, n).write.mode("overwrite").parquet(view_path)
 

@@ -1,9 +1,10 @@
+import gzip
 import uuid
 
 from pyspark.sql import functions as F
 
 from postlens.plans import ingest, jobs
-from postlens.sources import sinks
+from postlens.sources import feeds, sinks
 from postlens.sources.lookups import Lookups
 from postlens.workspace import scratch_path
 
@@ -59,8 +60,56 @@ def test_envelopes(spark):
         ("f.txt", 2, '{"tweets":[]}'), ("f.txt", 3, '{"tweets":null}'), ("f.txt", 4, '{"tweets":[{"mess'), ("f.txt", 5, ""),
         ("f.txt", 6, "{}"),
     ], "file_name string, line_no long, line string")
-    from postlens.sources import feeds
     msgs = feeds.read_envelopes(lines).collect()
     assert [(m.line_no, m.position, m.id, m.body) for m in msgs] == [(1, 0, "1", "café"), (1, 1, "2", None)]
     rej = sorted((r.line_no, r.reason) for r in feeds.split_rejects(lines).collect())
     assert rej == [(4, "malformed"), (5, "malformed")]
+
+
+def _post(post_id, text, day, arrival):
+    # A made-up activity posted on a day of March 2024.
+    actor = ("id:1", "A", "a", "nurse", None, 3, ["en"])
+    return (post_id, "post", text, f"2024-03-{day:02}T10:00:00.000Z", actor, "f.json.gz", arrival, f"2024-04-01 00:00:0{arrival}")
+
+
+def _activities(spark, *posts):
+    actor = "struct<id:string,displayName:string,preferredUsername:string,summary:string,image:string,followersCount:bigint,languages:array<string>>"
+    shape = f"id string, verb string, body string, postedTime string, actor {actor}, source_file string, line_no long, at string"
+    rows = spark.createDataFrame([_post(*p) for p in posts], shape)
+    return rows.withColumn("received_at", F.to_timestamp("at")).drop("at")
+
+
+def test_a_post_delivered_again_for_another_day_moves_there(spark, small):
+    lk = Lookups.from_tables(spark, small).collect()
+    run = scratch_path(spark, "m-" + uuid.uuid4().hex)
+    batches = [[("1", "old", 1, 1), ("2", "other", 3, 2)], [("1", "new", 2, 3)], [("1", "stale", 1, 0)]]
+    for batch in batches:
+        got = ingest.ingest_archive(spark, _activities(spark, *batch), lk, run + "/p", run + "/r")
+    assert sorted((r.post_id, r.text, r.day.day) for r in got.collect()) == [("1", "new", 2), ("2", "other", 3)]
+
+
+def test_an_empty_ingest_leaves_a_readable_table(spark):
+    lines = spark.createDataFrame([("f.txt", 1, "2024-03-01", "{}")], "file_name string, line_no long, at string, line string")
+    run = scratch_path(spark, "e-" + uuid.uuid4().hex)
+    live = ingest.ingest_live(spark, lines.select("file_name", "line_no", F.to_timestamp("at").alias("received_at"), "line"), run + "/p", run + "/r")
+    assert live.count() == 0
+
+
+def test_a_mistyped_field_costs_no_other_message(spark):
+    line = '{"tweets":[{"message":{"id":"1","verb":"post","actor":{"followersCount":"many"}}},{"message":{"id":"2","verb":"post"}}]}'
+    lines = spark.createDataFrame([("f.txt", 1, line)], "file_name string, line_no long, line string")
+    assert [m.id for m in feeds.read_envelopes(lines).orderBy("position").collect()][1] == "2"
+    assert {r.reason for r in feeds.split_rejects(lines).collect()} == {"missing_text"}
+
+
+def test_broken_files_and_lines_are_rejected_with_a_reason(spark, tmp_path):
+    good = '{"id":"%d","verb":"post","body":"b","postedTime":"2024-03-01T00:00:00.000Z"}\n'
+    text = "".join(good % i for i in range(2000)) + "<html>\n" + good % 9
+    packed = gzip.compress(text.encode(), mtime=0)
+    (tmp_path / "whole.JSON.GZ").write_bytes(packed)
+    (tmp_path / "cut.json.gz").write_bytes(packed[:-9])
+    rows = feeds.read_archive_files(spark, str(tmp_path))
+    counts = {r.source_file: r["count"] for r in rows.where("id is not null").groupBy("source_file").count().collect()}
+    assert counts["whole.JSON.GZ"] == 2001 and counts["cut.json.gz"] > 0
+    reasons = {(r.source_file, r.reason) for r in feeds.archive_rejects(rows).collect()}
+    assert {("whole.JSON.GZ", "malformed"), ("cut.json.gz", "truncated")} <= reasons
