@@ -25,8 +25,6 @@ from postlens.sources.schemas import ARRIVAL_SCHEMA, LIVE_POSTS_SCHEMA, POSTS_SC
 from postlens.workspace import scratch_path
 
 ARRIVAL = ARRIVAL_SCHEMA.names
-# Tasks that share a partition of a table, which bounds its number of files.
-FILES_PER_PARTITION = 8
 # Rows per Parquet file written, so a large day splits into many files.
 MAX_RECORDS_PER_FILE = 2_000_000
 
@@ -74,14 +72,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def write_posts(df: DataFrame, path: str, live: bool = False) -> None:
     """Appends rows to the day-partitioned table at ``path``; never
     replaces existing rows."""
-    _write(conform(df, live), path, "day", "post_id", "append")
+    _write(conform(df, live), path, "day", "append")
 
 
-def _write(df: DataFrame, path: str, partition: str, key: str, mode: str) -> None:
-    """Writes rows by partition, each from a few tasks."""
-    salt = F.pmod(F.xxhash64(key), F.lit(FILES_PER_PARTITION))
+def _write(df: DataFrame, path: str, partition: str, mode: str) -> None:
+    """Writes rows by partition.  Spark brings a partition's rows together and
+    splits large ones, so that neither many small files nor one long task
+    results."""
     (
-        df.repartition(partition, salt)
+        df.hint("rebalance", F.col(partition))
         .sortWithinPartitions(partition)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -133,7 +132,7 @@ def upsert_partitions(
     in ``incoming``, so that a new table needs no merge.  Returns the
     partitions that were written."""
     if not table_exists(spark, path):
-        _write(incoming if unique else _latest_by_all(incoming, key, order), path, partition, key[0], "append")
+        _write(incoming if unique else _latest_by_all(incoming, key, order), path, partition, "append")
         return [r[0] for r in incoming.select(partition).distinct().collect()]
     name = uuid.uuid4().hex
     fresh_path, merged_path = scratch_path(spark, f"upsert-{name}-new"), scratch_path(spark, f"upsert-{name}-merged")
@@ -149,7 +148,7 @@ def upsert_partitions(
         merged = current.where(F.col(partition).isin(touched)).unionByName(fresh)
         _latest_by_all(merged, key, order).write.parquet(merged_path)
         merged = spark.read.schema(incoming.schema).parquet(merged_path)
-        _write(merged, path, partition, key[0], "overwrite")
+        _write(merged, path, partition, "overwrite")
         left = {r[0] for r in merged.select(partition).distinct().collect()}
         for value in set(touched) - left:
             # Its only posts have moved; an overwrite by partition skips it.
