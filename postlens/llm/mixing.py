@@ -15,8 +15,6 @@ documents is spread like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,17 +35,8 @@ RANGES = 256
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(doc_id, source, size) with the words of the whole text, null: 0."""
-    ensure_importable(docs.sparkSession)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["size"] = [len((t or "").encode("utf-8", "surrogatepass").split()) for t in batch.pop("text")]
-            yield batch
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("source").cast("string"), "text").mapInPandas(
-        run, f"doc_id {key}, source string, size long"
-    )
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    return docs.select("doc_id", F.col("source").cast("string"), size.cast("long").alias("size"))
 
 
 def share_out(sizes: list[int], weights: list[float], most: float = MOST_COPIES) -> list[float]:
@@ -124,6 +113,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
     result.
     """
     spark = docs.sparkSession
+    ensure_importable(spark)
     sizes = stored(count_words(docs), "mix-sizes")
     targets = source_targets(sizes, weights)
     shares = spark.createDataFrame(
