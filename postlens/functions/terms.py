@@ -20,6 +20,13 @@ def parse_terms(terms: str | None) -> list[str]:
     return [piece.strip() for piece in terms.lower().split(",")]
 
 
+def term_set(terms: Column) -> Column:
+    """The distinct pieces of a column of comma-separated lists, parsed as
+    ``parse_terms`` does, in ascending order.  Null is the empty list's text."""
+    pieces = F.split(F.lower(F.coalesce(terms, F.lit(""))), ",")
+    return F.array_sort(F.array_distinct(F.transform(pieces, lambda p: F.regexp_replace(p, "(?U)^\\s+|\\s+$", ""))))
+
+
 def has_all(include: list[str], col: str = "terms") -> Column:
     """Every include term is in ``col``.  An empty list matches nothing."""
     if not include or any(t == "" for t in include):

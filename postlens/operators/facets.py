@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.terms import has_any
 from postlens.operators.search import DEFAULT_END, DEFAULT_START, Search, in_time_range
 
 
@@ -120,6 +121,31 @@ def trending_terms(posts: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def term_comparison(posts: DataFrame, q: Search, aliases: list[tuple[str, str]] = ()) -> DataFrame:
+    """(term, posts, users, retweets) per distinct include term of ``q``: the
+    posts in its time range that hold the term or one of its ``aliases``
+    (term, alias), their distinct authors, and those that hold ``rt``.
+    Terms without posts have zeros; aliases are not widened further."""
+    wider = {term: [term] for term in q.include_terms if term}
+    for term, alias in aliases:
+        wider.get(term.lower().strip(), []).append(alias.lower().strip())
+    tracked = posts.sparkSession.createDataFrame([(term,) for term in wider], "term string")
+    if not wider:
+        return tracked.selectExpr("term", "0L AS posts", "0L AS users", "0L AS retweets")
+    held = F.array_compact(F.array(*[F.when(has_any(words), F.lit(term)) for term, words in wider.items()]))
+    counts = (
+        posts.where(q.time_predicate())
+        .select("user_id", F.array_contains("terms", "rt").alias("retweet"), F.explode(held).alias("term"))
+        .groupBy("term")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_if("retweet").alias("retweets"),
+        )
+    )
+    return tracked.join(counts, "term", "left").fillna(0)
+
+
 def term_posts(posts: DataFrame, words: DataFrame) -> DataFrame:
     """(word, posts): how many posts have each word among their terms."""
     counts = posts.select(F.explode("terms").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("posts"))

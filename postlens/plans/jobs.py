@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.timefmt import hour_bucket
-from postlens.operators import enrich, facets, ranking, search, sessions, topics, words
+from postlens.operators import enrich, facets, logged_searches, ranking, search, sessions, topics, words
 from postlens.operators.search import Search
 from postlens.plans import ingest, reports
 from postlens.sources import feeds, lookups, sinks
@@ -159,6 +159,22 @@ def upsert_posts(spark: SparkSession, d: str, boundary: str = "2024-03-15T00:00:
     return sinks.read_posts(spark, path + "/posts")
 
 
+def audit_archive_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """What became of every line of every archive file."""
+    return ingest.audit_archive(_t(spark, d, "activities"))
+
+
+def purge_removed_posts(spark: SparkSession, d: str) -> DataFrame:
+    """Ingests the activities into a fresh posts table, then takes out the posts
+    that their author deleted or the compliance list blocks."""
+    path = scratch_path(spark, "purge-table-" + uuid.uuid4().hex)
+    acts = _t(spark, d, "activities")
+    ingest.ingest_archive(spark, acts, _lookups(spark, d), path + "/posts", path + "/rejects")
+    deleted = acts.where(F.col("verb") == "delete").select(F.col("id").alias("post_id"))
+    sinks.purge_posts(spark, path + "/posts", deleted.union(_t(spark, d, "blocked_posts").select("post_id")))
+    return sinks.read_posts(spark, path + "/posts")
+
+
 def read_archive(spark: SparkSession, d: str) -> DataFrame:
     return feeds.read_archive(_t(spark, d, "activities")).drop("received_at")
 
@@ -359,6 +375,12 @@ def live_country_timeline(spark: SparkSession, d: str, include: str = "coffee",
     )
 
 
+def live_term_comparison(spark: SparkSession, d: str, include: str = "coffee, #LaunchDay,traffic,zzunknown",
+                         minutes: int = 10080) -> DataFrame:
+    """Tracked terms of the live view side by side, each with its aliases."""
+    return facets.term_comparison(live_posts(spark, d), _live_window(include, "", minutes), LIVE_ALIASES)
+
+
 def profession_users(spark: SparkSession, d: str, include: str = "coffee", exclude: str = "rain") -> DataFrame:
     return facets.profession_users(archive_posts(spark, d), _search(include, exclude))
 
@@ -504,5 +526,11 @@ def reconcile_allow_list(spark: SparkSession, d: str) -> DataFrame:
     return sessions.reconcile_allow_list(_t(spark, d, "request_log"), _t(spark, d, "access_list"))
 
 
+def answer_logged_searches(spark: SparkSession, d: str) -> DataFrame:
+    """Every distinct search of the request log with its number of requests,
+    matching posts and authors."""
+    return logged_searches.answer_searches(archive_posts(spark, d), _t(spark, d, "request_log"))
+
+
 def user_sessions(spark: SparkSession, d: str) -> DataFrame:
     return sessions.user_sessions(_t(spark, d, "request_log"))

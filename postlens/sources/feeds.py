@@ -31,6 +31,13 @@ from postlens.sources.schemas import (
 ARCHIVE_GLOB = "*.{[jJ][sS][oO][nN],[gG][sS][oO][nN]}.[gG][zZ]"
 LIVE_GLOB = "*.[tT][xX][tT]"
 
+
+def suffix_glob(suffixes: tuple[str, ...]) -> str:
+    """A file-name glob for names that end in one of ``suffixes``, any case."""
+    folded = ["".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in s) for s in suffixes]
+    return "*{" + ",".join(folded) + "}"
+
+
 KEPT_VERBS = ("post", "share")
 
 # DuckDB statements of the archive checks, over the raw tables as views.

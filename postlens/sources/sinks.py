@@ -115,6 +115,16 @@ def read_posts(spark: SparkSession, path: str, live: bool = False, with_arrival_
     return df.select(*cols)
 
 
+def _replace(rows: DataFrame, path: str, partition: str, values: list) -> None:
+    """Replaces the partitions ``values`` of the table at ``path`` by the staged
+    ``rows``."""
+    _write(rows, path, partition, "overwrite")
+    left = {r[0] for r in rows.select(partition).distinct().collect()}
+    for value in set(values) - left:
+        # None of its rows is left; an overwrite by partition skips it.
+        rows.limit(0).drop(partition).write.mode("overwrite").parquet(f"{path}/{partition}={value}")
+
+
 def upsert_partitions(
     spark: SparkSession,
     path: str,
@@ -147,12 +157,7 @@ def upsert_partitions(
             return []
         merged = current.where(F.col(partition).isin(touched)).unionByName(fresh)
         _latest_by_all(merged, key, order).write.parquet(merged_path)
-        merged = spark.read.schema(incoming.schema).parquet(merged_path)
-        _write(merged, path, partition, "overwrite")
-        left = {r[0] for r in merged.select(partition).distinct().collect()}
-        for value in set(touched) - left:
-            # Its only posts have moved; an overwrite by partition skips it.
-            merged.limit(0).drop(partition).write.mode("overwrite").parquet(f"{path}/{partition}={value}")
+        _replace(spark.read.schema(incoming.schema).parquet(merged_path), path, partition, touched)
         return touched
     finally:
         _remove(spark, fresh_path)
@@ -168,3 +173,21 @@ def upsert_posts(
     id once.  Replaying the same rows leaves the table unchanged.  Returns the
     days that were written."""
     return upsert_partitions(spark, path, conform(incoming, live), ["post_id"], ARRIVAL, "day", unique)
+
+
+def purge_posts(spark: SparkSession, path: str, removed: DataFrame) -> list:
+    """Takes the posts whose id is in ``removed`` (post_id) out of the posts
+    table at ``path``.  Only the days that hold such posts are rewritten; a post
+    without an id stays.  Returns those days: none on a second run."""
+    staged = scratch_path(spark, f"purge-{uuid.uuid4().hex}")
+    current = read_posts(spark, path, with_arrival_cols=True)
+    ids = removed.select("post_id").where(F.col("post_id").isNotNull()).distinct()
+    days = [r.day for r in current.join(ids, "post_id", "left_semi").select("day").distinct().collect()]
+    if not days:
+        return days
+    try:
+        current.where(F.col("day").isin(days)).join(ids, "post_id", "left_anti").write.parquet(staged)
+        _replace(spark.read.schema(current.schema).parquet(staged), path, "day", days)
+        return days
+    finally:
+        _remove(spark, staged)

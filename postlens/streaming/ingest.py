@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.facets import _sentiment_counts
 from postlens.operators.search import Search
-from postlens.plans.ingest import DEFAULT_LIVE_STOP_WORDS, archive_post_rows, live_post_rows
+from postlens.plans.ingest import DEFAULT_LIVE_STOP_WORDS, archive_post_rows, envelope_post_rows, live_post_rows
 from postlens.sources.feeds import (
     ARCHIVE_GLOB,
     LIVE_GLOB,
@@ -36,6 +36,7 @@ from postlens.sources.feeds import (
     parse_archive_lines,
     relative_name,
     split_rejects,
+    suffix_glob,
 )
 from postlens.sources.lookups import Lookups, ResolvedLookups
 from postlens.functions.timefmt import day_bucket
@@ -68,10 +69,13 @@ def stream_activities(spark: SparkSession, root: str, max_files_per_trigger: int
     return parse_archive_lines(lines, root)
 
 
-def stream_live_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_live_lines(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, glob: str = LIVE_GLOB
+) -> DataFrame:
     """(file_name, line_no, received_at, line) of arriving live ``.txt``
-    files; half-copied ``._COPYING_`` and ``.tmp`` files are never read."""
-    files = stream_files(spark, root, LIVE_GLOB, max_files_per_trigger)
+    files, or those of another ``glob``; half-copied ``._COPYING_`` and
+    ``.tmp`` files are never read."""
+    files = stream_files(spark, root, glob, max_files_per_trigger)
     return file_lines(files).select(
         relative_name(F.col("path"), root).alias("file_name"), "line_no", "received_at", "line"
     )
@@ -82,6 +86,22 @@ def _write_batch_side_table(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
 
+def _store(
+    batch: DataFrame, batch_id: int, rejects: DataFrame, quarantine_path: str,
+    posts: DataFrame, table_path: str, live: bool = False,
+) -> list | None:
+    """Quarantines the rejects of a micro-batch and upserts its posts.  Returns
+    the days written, or None for a batch without lines."""
+    batch.persist()
+    try:
+        if batch.isEmpty():
+            return None
+        _write_batch_side_table(rejects, quarantine_path, batch_id)
+        return upsert_posts(batch.sparkSession, table_path, posts, live=live, unique=True)
+    finally:
+        batch.unpersist()
+
+
 def _run(query_writer, trigger: dict) -> StreamingQuery:
     q = query_writer.trigger(**trigger).start()
     return q
@@ -110,15 +130,10 @@ def ingest_stream(
     resolved = lookups.collect() if isinstance(lookups, Lookups) else lookups
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = batch.persist()
-        _write_batch_side_table(archive_rejects(batch), quarantine_path, batch_id)
-        incoming = archive_post_rows(batch, resolved, keep_arrival=True)
-        days = upsert_posts(spark, table_path, incoming, unique=True)
-        if on_batch is not None:
+        posts = archive_post_rows(batch, resolved, keep_arrival=True)
+        days = _store(batch, batch_id, archive_rejects(batch), quarantine_path, posts, table_path)
+        if on_batch is not None and days is not None:
             on_batch(days)
-        batch.unpersist()
 
     writer = (
         stream_activities(spark, src, max_files_per_trigger)
@@ -128,6 +143,31 @@ def ingest_stream(
     return _run(writer, trigger or {"processingTime": "60 seconds"})
 
 
+def ingest_envelope_stream(
+    spark: SparkSession,
+    src: str,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    lookups: Lookups | ResolvedLookups,
+    suffixes: tuple[str, ...] = (".txt",),
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Streams the sampled feed in its envelope layout into the posts table,
+    fully enriched like archive files.  Files whose name ends in one of
+    ``suffixes`` (any case) are read."""
+    resolved = lookups.collect() if isinstance(lookups, Lookups) else lookups
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        posts = envelope_post_rows(batch, resolved, keep_arrival=True)
+        _store(batch, batch_id, split_rejects(batch), quarantine_path, posts, table_path)
+
+    lines = stream_live_lines(spark, src, max_files_per_trigger, suffix_glob(suffixes))
+    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger or {"processingTime": "60 seconds"})
+
+
 def ingest_live_stream(
     spark: SparkSession,
     src: str,
@@ -149,15 +189,10 @@ def ingest_live_stream(
     again on restart, and files the stream never reads are left alone."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = batch.persist()
-        _write_batch_side_table(split_rejects(batch), quarantine_path, batch_id)
-        incoming = live_post_rows(batch, stop_words, keep_arrival=True)
-        days = upsert_posts(spark, table_path, incoming, live=True, unique=True)
-        if on_batch is not None:
+        posts = live_post_rows(batch, stop_words, keep_arrival=True)
+        days = _store(batch, batch_id, split_rejects(batch), quarantine_path, posts, table_path, live=True)
+        if on_batch is not None and days is not None:
             on_batch(days)
-        batch.unpersist()
 
     reader = (
         spark.readStream.format("binaryFile")

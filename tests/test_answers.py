@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators import facets, ranking, search, topics, words
+from postlens.operators import facets, logged_searches, ranking, search, topics, words
 from postlens.operators.search import Search
 from postlens.plans import reports
 from postlens.sources import lookups
@@ -86,6 +86,31 @@ def test_stop_words(spark, posts):
     assert rows(facets.term_posts(posts.where("post_id in ('5', '6')"), listed), "word", "posts") == [("absent", 0), ("tea", 2)]
 
 
+def test_logged_searches(spark, posts):
+    # Made-up requests: repeats in another order or case, an empty search, an unknown term.
+    asked = ["Coffee", " coffee ,coffee", "tea,coffee", "coffee,tea", None, "", "coffee,absent", "tea"]
+    log = spark.createDataFrame([("search", t) for t in asked] + [("login", "milk")], "action string, terms string")
+    got = rows(logged_searches.answer_searches(posts, log), "terms", "requests", "matched", "authors")
+    assert got == [("", 2, 0, 0), ("absent,coffee", 1, 0, 0), ("coffee", 2, 4, 2), ("coffee,tea", 2, 1, 1), ("tea", 1, 3, 2)]
+
+
+def test_term_comparison(posts):
+    q = Search(include="Coffee, tea,absent,,coffee", start="2024-03-01T09:00:00.000Z", end="2024-03-02T23:00:00.000Z")
+    got = rows(facets.term_comparison(posts, q, [("TEA", "rain"), ("milk", "coffee")]), "*")
+    assert got == [("absent", 0, 0, 0), ("coffee", 3, 2, 1), ("tea", 3, 1, 0)]
+    assert rows(facets.term_comparison(posts, Search(include=" ,")), "*") == []
+
+
+def test_live_report_with_aliases(spark, posts):
+    blocked = spark.createDataFrame([("4",)], "post_id string")
+    aliases = spark.createDataFrame([("milk", "coffee")], "term string, alias string")
+    window = (Search(include="milk", exclude="rain"), blocked, 4320, "2024-03-03T23:00:00.000Z")
+    narrow = reports.live_report(posts, *window).first()
+    wide = reports.live_report(posts, *window, aliases=aliases).first()
+    assert (len(narrow.toptweets), narrow.totalfilteredtweets, narrow.totalretweets) == (1, 1, 0)
+    assert (len(wide.toptweets), wide.totalfilteredtweets, wide.totalretweets) == (3, 1, 1)
+
+
 def test_top_posts_and_blocked_ones(spark, posts):
     top = ranking.top_posts(posts, Search(include="coffee"), 2)
     assert [r.post_id for r in top.orderBy("rank").collect()][0] == "3"

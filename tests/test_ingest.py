@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlens.plans import ingest, jobs
 from postlens.sources import feeds, sinks
 from postlens.sources.lookups import Lookups
+from postlens.streaming import ingest as streaming
 from postlens.workspace import scratch_path
 
 
@@ -113,3 +114,35 @@ def test_broken_files_and_lines_are_rejected_with_a_reason(spark, tmp_path):
     assert counts["whole.JSON.GZ"] == 2001 and counts["cut.json.gz"] > 0
     reasons = {(r.source_file, r.reason) for r in feeds.archive_rejects(rows).collect()}
     assert {("whole.JSON.GZ", "malformed"), ("cut.json.gz", "truncated")} <= reasons
+
+
+def test_purged_posts_leave_the_stored_table(spark, small):
+    lk = Lookups.from_tables(spark, small).collect()
+    run = scratch_path(spark, "p-" + uuid.uuid4().hex)
+    stored = [("1", "a", 1, 1), ("2", "b", 1, 2), ("3", "c", 2, 3), (None, "d", 2, 4), ("5", "e", 3, 5)]
+    ingest.ingest_archive(spark, _activities(spark, *stored), lk, run + "/p", run + "/r")
+    removed = spark.createDataFrame([("1",), ("1",), ("5",), (None,), ("absent",)], "post_id string")
+    assert len(sinks.purge_posts(spark, run + "/p", removed)) == 2
+    left = sinks.read_posts(spark, run + "/p").collect()
+    assert sorted((r.text, r.post_id, r.day.day) for r in left) == [("b", "2", 1), ("c", "3", 2), ("d", None, 2)]
+    assert sinks.purge_posts(spark, run + "/p", removed) == []
+
+
+def test_the_feed_layout_does_not_change_posts(spark, small, tmp_path):
+    """Activities written as envelope files and streamed in give the posts of
+    the archive; a restart changes nothing."""
+    lk = Lookups.from_tables(spark, small).collect()
+    acts = spark.read.parquet(small + "/activities.parquet").dropDuplicates(["id"])
+    message = F.struct(F.struct("id", "verb", "body", "postedTime", "actor").alias("message"))
+    lines = acts.select(F.to_json(F.struct(F.array(message).alias("tweets"))).alias("line")).collect()
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "feed.TXT").write_text("\n".join(r.line for r in lines) + '\n{"tweets":[', encoding="utf-8")
+    (src / "feed.txt._COPYING_").write_text(lines[0].line, encoding="utf-8")
+    want = {str(r) for r in ingest.archive_post_rows(acts, lk).collect()}
+    for _ in range(2):
+        folders = [str(tmp_path / name) for name in ("posts", "rejects", "checkpoint")]
+        streaming.run_available(streaming.ingest_envelope_stream(spark, str(src), *folders, lk, trigger={"availableNow": True}))
+        assert {str(r) for r in sinks.read_posts(spark, folders[0]).collect()} == want
+    reasons = {r.reason for r in spark.read.parquet(folders[1]).collect()}
+    assert "malformed" in reasons
