@@ -143,7 +143,8 @@ def upsert_partitions(
     partitions that were written."""
     if not table_exists(spark, path):
         _write(incoming if unique else _latest_by_all(incoming, key, order), path, partition, "append")
-        return [r[0] for r in incoming.select(partition).distinct().collect()]
+        written = spark.read.schema(incoming.schema).parquet(path)
+        return [r[0] for r in written.select(partition).distinct().collect()]
     name = uuid.uuid4().hex
     fresh_path, merged_path = scratch_path(spark, f"upsert-{name}-new"), scratch_path(spark, f"upsert-{name}-merged")
     try:
