@@ -7,7 +7,7 @@ the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm import mixing, near_copies, phrase_index, quality, repeated_spans
@@ -20,6 +20,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _once(docs: DataFrame, *spread: Column) -> DataFrame:
+    """One row per id (and ``spread``): of rows that share one, the first text."""
+    copy = F.row_number().over(Window.partitionBy("doc_id", *spread).orderBy("text"))
+    return docs.withColumn("_copy", copy).where("_copy = 1 or doc_id is null").drop("_copy")
+
+
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier rejects go."""
     scored = quality.score_documents(docs, read(spark, sf_dir, "labels"))
@@ -31,16 +37,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     once; documents without an id stay."""
     grouped = near_copies.group_near_copies(docs)
     left = _without(docs, grouped.where("doc_id <> component_id"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return left.withColumn("_copy", copy).where("_copy = 1 or doc_id is null").drop("_copy")
+    # Documents without an id must not meet in one task.
+    return _once(left, F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Long strings that occur more than once are cut out of the texts;
     documents that consist of nothing else go."""
-    cut = repeated_spans.remove_repeats(docs, carry=("lang", "source"))
+    others = {c: f"_in_{c}" for c in docs.columns if c not in ("doc_id", "text", "n_chars")}
+    cut = repeated_spans.remove_repeats(docs.withColumnsRenamed(others), carry=tuple(others.values()))
     left = cut.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return left.select("doc_id", "text", n_chars, *(F.col(new).alias(c) for c, new in others.items())).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +58,18 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix: documents that are in it, with the words taken from each."""
-    mixed = mixing.mix_sources(docs).where("taken > 0")
-    return docs.join(mixed, "doc_id")
+    """The mix: documents that are in it, with the words taken from each.
+
+    Rows that share an id come out once, with the words taken from all of them.
+    Documents without an id are left out, as a mix could not name them.  The
+    mix's columns replace others of the same name."""
+    named = docs.where("doc_id is not null")
+    mixed = mixing.mix_sources(named).groupBy("doc_id").agg(
+        F.sum("size").alias("size"), F.max("source_size").alias("source_size"),
+        F.max("target").alias("target"), F.sum("taken").alias("taken"),
+    )
+    own = [c for c in mixed.columns if c != "doc_id"]
+    return _once(named.drop(*own)).join(mixed.where("taken > 0"), "doc_id")
 
 
 STAGES = [
