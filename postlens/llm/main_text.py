@@ -40,6 +40,8 @@ INLINE = set(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: What a page's head may hold; anything else begins the body.
+HEAD_PARTS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements whose end tag may be left out, and what ends them instead.
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
@@ -118,7 +120,14 @@ class Flattener(HTMLParser):
             return OTHER, False, False
         return place, False, False
 
+    def _end_head(self) -> None:
+        """Close a head whose end tag was left out, with all that is open in it."""
+        at = next((i for i, (tag, *_) in enumerate(self.open) if tag == "head"), len(self.open))
+        del self.open[at:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS):
+            self._end_head()
         if tag in VOID:
             if tag == "br":
                 self.parts.append(" ")
@@ -127,28 +136,38 @@ class Flattener(HTMLParser):
             return
         if tag not in INLINE:
             self.cut()
-            if self.open and self.open[-1][0] in ENDED_BY:
-                ends = ENDED_BY[self.open[-1][0]]
+            # Inline elements left open end with the element around them.
+            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] not in INLINE), -1)
+            if at >= 0 and self.open[at][0] in ENDED_BY:
+                ends = ENDED_BY[self.open[at][0]]
                 if ends is None or tag in ends:
-                    self.open.pop()
+                    self._close(at)
         self.links += tag == "a"
         self.open.append((tag, *self._mark(tag, attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # the only ones that a slash closes
+            self.handle_endtag(tag)
+
+    def _close(self, at: int) -> None:
+        """Close the open elements from ``at`` on."""
+        self.links = max(0, self.links - sum(t == "a" for t, *_ in self.open[at:]))
+        del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.cut()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                self.links = max(0, self.links - sum(t == "a" for t, *_ in self.open[at:]))
-                del self.open[at:]
+                self._close(at)
                 break
             if tag in INLINE and self.open[at][0] not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         _, place, unseen, _ = self.open[-1] if self.open else ("", NEUTRAL, False, False)
         if unseen:
             return

@@ -293,6 +293,20 @@ def test_main_text_of_unmarked_pages():
     assert main_text.main_text(f"<body>{menu}<div>{long}</div><div>{long}</div>{menu}") == f"{long} {long}"
 
 
+def test_main_text_after_elements_left_open():
+    text = "This paragraph of running text has many more words than any menu and so it is kept by the tree."
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>"
+    for page in (
+        f"{head}<body><p>{text}</body>",
+        f"{head}<noscript><style>p{{}}</style><body><p>{text}",
+        f"{head}<p>{text}",
+        f"{head}{text}",
+        f"<body><div><svg class=icon /><p>{text}</p></div>",
+        f"<body><p hidden><b>Unseen<p>{text}",
+    ):
+        assert main_text.main_text(page) == text, page
+
+
 def test_url_rules(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
     cases = {
