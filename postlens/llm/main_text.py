@@ -1,19 +1,21 @@
 """Article text of web pages, block by block.
 
 A page is flattened into text blocks.  Each block has its word count and link
-density, those of the blocks before and after it, and whether the markup
-around it names it as an article or as something else.  A decision tree,
-trained on the small labelled table ``EXAMPLES``, picks the blocks of the main
-text.
+density, those of the blocks before and after it, whether the elements around
+it are those of an article or of something else, and whether class names set it
+apart from the page's other text.  A decision tree, trained on the small
+labelled table ``EXAMPLES``, picks the blocks of the main text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -23,17 +25,21 @@ from postlens.workers import ensure_importable
 
 #: Elements whose text is never shown as text.
 UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "head", "title", "object", "math", "canvas"}
-#: Elements around menus, page headers, side matter and forms.
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "label", "fieldset", "dialog", "menu"}
-ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "alertdialog"}
-#: Words in class and id names of such parts.
+#: Elements around menus, page headers, side matter and form fields.
+ASIDE = {"nav", "footer", "aside", "button", "select", "textarea", "label", "fieldset", "dialog", "menu"}
+ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "alertdialog"}
+#: Words in class and id names of such parts.  Wrappers of whole pages have them
+#: too, as forms do, so they only count against text that they set apart.
 NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
     "banner", "cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal", "newsletter", "subscribe",
     "signup", "login", "menu", "navbar", "nav", "navigation", "breadcrumb", "breadcrumbs", "pagination", "sidebar",
     "aside", "widget", "related", "recommended", "share", "sharing", "social", "footer", "masthead", "toolbar", "hidden",
+    "form",
 }
 REPLIES = {"comment", "comments", "reply", "replies", "disqus", "respond", "discussion"}
+#: Words that make such a name a setting of the page, as in "comments-open".
+SETTINGS = {"open", "closed", "has", "no", "with", "without", "enabled", "disabled", "on", "off"}
 #: Elements that don't end a block of text.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
@@ -47,31 +53,39 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
 
 ARTICLE, NEUTRAL, OTHER = 1, 0, -1
-
-#: Labelled blocks: words, link density, the same of the block before and the
-#: block after, place (1 article, 0 not marked, -1 other part), main text or not.
+NAMELESS: frozenset[tuple[str, int]] = frozenset()
+#: What holds outside all elements, in the order of ``Flattener.open``.
+OUTSIDE = ("", NEUTRAL, False, False, NAMELESS)
+
+SHORT, MIDDLE, LONG = (1, 10), (14, 60), (75, 200)
+PLAIN, MIXED, LINKED = (0.0, 0.3), (0.4, 0.7), (0.9, 1.0)
+#: Neighbours, as (words, link density).
+STRAY, LIST, TEXT = ((0, 0.0), (10, 0.0)), ((2, 1.0), (20, 0.9)), ((20, 0.0), (90, 0.0))
+ANY = STRAY + LIST + TEXT
+#: How far names set a block apart from the text of the page.
+ALIKE, APART = (0.0, 0.4), (0.6, 1.0)
+
+#: Labelled blocks: words, link density, the block before, the block after, place,
+#: how far names set it apart, main text or not.  Each row stands for all
+#: combinations of its values.
 EXAMPLES = [
-    # Marked as part of an article: also short paragraphs and linked ones.
-    (85, 0.02, 60, 0.0, 40, 0.0, 1, 1), (42, 0.0, 8, 0.0, 85, 0.0, 1, 1), (1, 0.0, 90, 0.0, 70, 0.0, 1, 1),
-    (8, 0.0, 2, 1.0, 64, 0.0, 1, 1), (3, 0.0, 35, 0.0, 0, 0.0, 1, 1), (12, 0.4, 50, 0.0, 33, 0.1, 1, 1),
-    (2, 0.0, 0, 0.0, 0, 0.0, 1, 1), (6, 1.0, 48, 0.0, 51, 0.0, 1, 1), (150, 0.1, 5, 0.0, 6, 0.5, 1, 1),
-    (20, 0.0, 14, 0.0, 9, 1.0, 1, 1), (5, 0.0, 5, 0.0, 5, 0.0, 1, 1), (30, 0.0, 1, 1.0, 2, 1.0, 1, 1),
-    (3, 0.0, 0, 0.0, 3, 0.3, 1, 1), (3, 0.4, 3, 0.0, 1, 0.0, 1, 1), (1, 0.0, 3, 0.0, 1, 0.0, 1, 1),
-    (2, 1.0, 2, 1.0, 2, 1.0, 1, 1), (4, 0.0, 2, 0.0, 2, 0.0, 1, 1), (2, 0.5, 1, 0.0, 3, 1.0, 1, 1),
-    (9, 0.6, 3, 0.0, 3, 0.0, 1, 1), (1, 0.0, 1, 0.0, 1, 0.0, 1, 1), (30, 1.0, 40, 1.0, 2, 0.0, 1, 1),
-    # Marked as a menu, notice, advert, form, footer or comment.
-    (2, 1.0, 1, 1.0, 2, 1.0, -1, 0), (9, 0.0, 3, 1.0, 12, 0.0, -1, 0), (70, 0.0, 55, 0.0, 62, 0.0, -1, 0),
-    (14, 0.2, 80, 0.0, 0, 0.0, -1, 0), (1, 0.0, 0, 0.0, 30, 0.0, -1, 0), (130, 0.05, 90, 0.0, 20, 0.0, -1, 0),
-    (25, 0.0, 60, 0.0, 4, 1.0, -1, 0), (5, 0.0, 44, 0.0, 45, 0.0, -1, 0), (33, 0.0, 8, 0.0, 8, 0.0, -1, 0),
-    # Not marked: running text and its short neighbours against link lists
-    # and stray lines.
-    (60, 0.0, 4, 1.0, 48, 0.0, 0, 1), (35, 0.1, 40, 0.0, 52, 0.0, 0, 1), (90, 0.03, 7, 0.0, 3, 1.0, 0, 1),
-    (24, 0.0, 30, 0.0, 28, 0.1, 0, 1), (4, 0.0, 45, 0.0, 66, 0.0, 0, 1), (7, 0.0, 3, 1.0, 75, 0.0, 0, 1),
-    (18, 0.15, 38, 0.0, 2, 1.0, 0, 1), (3, 0.0, 32, 0.0, 41, 0.0, 0, 1), (28, 0.2, 0, 0.0, 0, 0.0, 0, 1),
-    (3, 0.0, 2, 1.0, 58, 0.0, 0, 1), (5, 0.0, 6, 1.0, 70, 0.0, 0, 1), (2, 0.0, 4, 1.0, 49, 0.0, 0, 1),
-    (2, 1.0, 2, 1.0, 3, 1.0, 0, 0), (5, 1.0, 60, 0.0, 4, 1.0, 0, 0), (22, 0.9, 25, 0.8, 18, 1.0, 0, 0),
-    (4, 0.0, 2, 1.0, 3, 1.0, 0, 0), (6, 0.0, 5, 0.5, 4, 0.0, 0, 0), (3, 0.6, 4, 0.5, 0, 0.0, 0, 0),
-    (12, 0.75, 9, 1.0, 50, 0.0, 0, 0), (2, 0.0, 3, 0.0, 2, 1.0, 0, 0), (7, 0.5, 3, 1.0, 6, 0.0, 0, 0),
+    # Parts of an article: all but lists of links.
+    (SHORT + MIDDLE + LONG, PLAIN + MIXED, ANY, ANY, (ARTICLE,), ALIKE, 1),
+    (SHORT + MIDDLE + LONG, LINKED, STRAY + TEXT, STRAY + TEXT, (ARTICLE,), ALIKE, 1),
+    (SHORT + MIDDLE + LONG, LINKED, LIST, ANY, (ARTICLE,), ALIKE, 0),
+    (SHORT + MIDDLE + LONG, LINKED, STRAY + TEXT, LIST, (ARTICLE,), ALIKE, 0),
+    # Not marked: running text and the short lines above it.
+    (MIDDLE + LONG, PLAIN, ANY, ANY, (NEUTRAL,), ALIKE, 1),
+    (SHORT, PLAIN, ANY, TEXT, (NEUTRAL,), ALIKE, 1),
+    (SHORT, PLAIN, ANY, STRAY + LIST, (NEUTRAL,), ALIKE, 0),
+    (SHORT + MIDDLE + LONG, MIXED + LINKED, ANY, ANY, (NEUTRAL,), ALIKE, 0),
+    # Named unlike the page's text: notices and adverts are short or linked, but
+    # long text without links is main text under any name.
+    (LONG, PLAIN, ANY, ANY, (ARTICLE, NEUTRAL), APART, 1),
+    (SHORT + MIDDLE, PLAIN, ANY, ANY, (ARTICLE, NEUTRAL), APART, 0),
+    (SHORT + MIDDLE + LONG, MIXED + LINKED, ANY, ANY, (ARTICLE, NEUTRAL), APART, 0),
+    # Elements of menus, page footers, side matter and form fields, and comments.
+    (SHORT + MIDDLE + LONG, PLAIN + MIXED + LINKED, ANY, ANY, (OTHER,), ALIKE + APART, 0),
 ]
 
 
@@ -81,6 +95,7 @@ class Block:
     words: int
     links: float
     place: int
+    names: frozenset[tuple[str, int]]
 
 
 class Flattener(HTMLParser):
@@ -89,36 +104,44 @@ class Flattener(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, place, unseen, reader comments
+        # Tag, place, unseen, reader comments, and the NAMES around it with how
+        # many outer elements have the same.
+        self.open: list[tuple[str, int, bool, bool, frozenset[tuple[str, int]]]] = []
         self.parts: list[str] = []
         self.linked, self.links = 0, 0
-        self.place = NEUTRAL
+        self.place, self.names = NEUTRAL, NAMELESS
 
     def cut(self) -> None:
         """End the current block."""
         words = "".join(self.parts).split()
         if words:
-            self.blocks.append(Block(" ".join(words), len(words), min(1.0, self.linked / len(words)), self.place))
+            self.blocks.append(Block(" ".join(words), len(words), min(1.0, self.linked / len(words)), self.place, self.names))
         self.parts, self.linked = [], 0
 
-    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool, bool]:
-        _, place, unseen, replies = self.open[-1] if self.open else ("", NEUTRAL, False, False)
+    def _mark(
+        self, tag: str, attrs: list[tuple[str, str | None]]
+    ) -> tuple[int, bool, bool, frozenset[tuple[str, int]]]:
+        _, place, unseen, replies, names = self.open[-1] if self.open else OUTSIDE
         own = dict(attrs)
-        names = set(re.split(r"[^a-z0-9]+", f"{own.get('class') or ''} {own.get('id') or ''}".lower()))
         if tag in UNSEEN or "hidden" in own or "display:none" in (own.get("style") or "").replace(" ", "").lower():
-            return OTHER, True, replies
+            return OTHER, True, replies, names
         if tag in ("html", "body") or unseen or replies:
-            return place, unseen, replies
-        if names & REPLIES:
-            return OTHER, False, True
+            return place, unseen, replies, names
+        called = f"{own.get('class') or ''} {own.get('id') or ''}".lower().split()
+        parts = [set(re.split(r"[^a-z0-9]+", name)) for name in called]
+        if any(p & REPLIES and not p & SETTINGS for p in parts):
+            return OTHER, False, True, names
         if tag in ("article", "main"):
-            return ARTICLE, False, False
+            return ARTICLE, False, False, NAMELESS
+        if tag not in INLINE:  # a sentence is not split by names within it
+            found = {tag, *(own.get("role") or "").lower().split()}.union(*parts) & NAMES
+            names |= {(name, sum(name == outer for outer, _ in names)) for name in found}
         if tag in HEADINGS and any(t == "article" for t, *_ in self.open):
             inside = next(t for t, *_ in reversed(self.open) if t in ASIDE or t in ("header", "article"))
-            return (place if inside in ASIDE else ARTICLE), False, False
-        if tag in ASIDE or tag == "header" or (own.get("role") or "").lower() in ROLES or names & NAMES:
-            return OTHER, False, False
-        return place, False, False
+            return (place if inside in ASIDE else ARTICLE), False, False, names
+        if tag in ASIDE or tag == "header" or (own.get("role") or "").lower() in ROLES:
+            return OTHER, False, False, names
+        return place, False, False, names
 
     def _end_head(self) -> None:
         """Close a head whose end tag was left out, with all that is open in it."""
@@ -168,12 +191,12 @@ class Flattener(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
             self._end_head()
-        _, place, unseen, _ = self.open[-1] if self.open else ("", NEUTRAL, False, False)
+        _, place, unseen, _, names = self.open[-1] if self.open else OUTSIDE
         if unseen:
             return
-        if place != self.place:
+        if place != self.place or names != self.names:
             self.cut()
-            self.place = place
+            self.place, self.names = place, names
         self.parts.append(data)
         if self.links:
             self.linked += len(data.split())
@@ -189,12 +212,27 @@ def blocks_of(html: str | None) -> list[Block]:
     return page.blocks
 
 
+def set_apart(blocks: list[Block]) -> list[float]:
+    """How much of the page's unlinked text lacks a name that the block has;
+    0 without names.  In pages with an article, only its text counts."""
+    text = [b for b in blocks if b.place == ARTICLE] or [b for b in blocks if b.place == NEUTRAL]
+    whole, under = 0.0, Counter()
+    for b in text:
+        plain = b.words * (1 - b.links)
+        whole += plain
+        for name in b.names:
+            under[name] += plain
+    return [1 - min(under[n] for n in b.names) / whole if b.names and whole else 0.0 for b in blocks]
+
+
 def features(blocks: list[Block]) -> np.ndarray:
-    """One row per block: words and link density of it and its neighbours."""
+    """One row per block: words and link density of it and its neighbours, its
+    place, and how far its names set it apart."""
     own = np.array([(b.words, b.links) for b in blocks], dtype=float).reshape(-1, 2)
     none = np.zeros((1, 2))
     place = np.array([[b.place] for b in blocks], dtype=float).reshape(-1, 1)
-    return np.hstack([own, np.vstack([none, own[:-1]]), np.vstack([own[1:], none]), place])
+    apart = np.array(set_apart(blocks), dtype=float).reshape(-1, 1)
+    return np.hstack([own, np.vstack([none, own[:-1]]), np.vstack([own[1:], none]), place, apart])
 
 
 def grow(rows: np.ndarray, labels: np.ndarray, least: int = 2) -> tuple | float:
@@ -219,7 +257,10 @@ def grow(rows: np.ndarray, labels: np.ndarray, least: int = 2) -> tuple | float:
 
 @lru_cache(1)
 def block_tree() -> tuple | float:
-    table = np.array(EXAMPLES, dtype=float)
+    table = np.array(
+        [(w, d, *before, *after, *rest, kept) for *values, kept in EXAMPLES for w, d, before, after, *rest in product(*values)],
+        dtype=float,
+    )
     return grow(table[:, :-1], table[:, -1])
 
 

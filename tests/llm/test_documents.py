@@ -307,6 +307,21 @@ def test_main_text_after_elements_left_open():
         assert main_text.main_text(page) == text, page
 
 
+def test_names_outweigh_neither_long_text_nor_links():
+    line = "Words of running text that say nothing. "
+    long, short, menu = (line * 12).strip(), line.strip(), "<ul><li><a>Home</a><li><a>News</a><li><a>About</a></ul>"
+    pages = {
+        f'<article><div class="elementor-widget-text-editor"><p>{long}<p>{short}</div></article>': f"{long} {short}",
+        f'{menu}<div class="content has-sidebar"><p>{long}<p>{long}<div class="sidebar"><p>Side text</div></div>': f"{long} {long}",
+        f'<article><p>{long}<div class="promo">{long}</div><div class="promo">{short}</div><p>{long}</article>': f"{long} {long} {long}",
+        f'<div class="post comments-open"><p>{long}</div><div class="comments"><p>{long}</div>': long,
+        f"<article><p>{long}</p>{menu}<p><a>{short}</a></p><p>{short}</article>": f"{long} {short}",
+        f"<form><div><p>{long}</div></form>": long,
+    }
+    for page, text in pages.items():
+        assert main_text.main_text(page) == text, page
+
+
 def test_url_rules(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
     cases = {
