@@ -4,11 +4,13 @@ Each document becomes a short vector of transformed text statistics.  For
 every (language, source) the minimum-covariance-determinant estimate of
 centre and spread is found by concentration steps: keep the share of documents
 closest to the current centre, re-estimate from them, repeat.  Documents
-further away than ``cutoff`` (in Mahalanobis distance) are rejected.
+further away than ``cutoff`` (in Mahalanobis distance) are rejected.  Groups too
+small for an estimate are judged by that of all documents of their language, or
+of all documents if the language has too few as well.
 
 Every step is a grouped aggregate over the statistics of all documents with
 map-side partial sums, so one source with a third of all rows is no heavier
-for any task than a small one; only one row per (language, source) moves on.
+for any task than a small one; only one row per group moves on.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ CORE_SHARE = 0.75
 FLOOR = np.array([0.6, 0.12, 0.2, 0.5, 0.2])
 CUTOFF = 6.5
 STEPS = 3
-#: Groups smaller than this are judged by the fixed limits only.
+#: Groups with fewer sound documents are judged by those of their language.
 MIN_GROUP = 30
 
 
@@ -101,9 +103,9 @@ def _estimate(moments: pd.DataFrame) -> pd.DataFrame:
 
 
 def _grouped(df: DataFrame) -> DataFrame:
-    """Count and moments of the vectors of each group."""
+    """Count and moments of the vectors of each pool."""
     p = len(FLOOR)
-    return df.groupBy("lang", "source").agg(
+    return df.groupBy("pool").agg(
         F.count("*").alias("n"),
         F.array(*(F.sum(f"v{i}") for i in range(p))).alias("first"),
         F.array(
@@ -112,58 +114,81 @@ def _grouped(df: DataFrame) -> DataFrame:
     )
 
 
-def _with_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
-    g = groups.withColumnsRenamed({"lang": "g_lang", "source": "g_source"})
-    same = df["lang"].eqNullSafe(g["g_lang"]) & df["source"].eqNullSafe(g["g_source"])
-    return df.join(g, same, "left").drop("g_lang", "g_source")
+def pools(stats: DataFrame) -> DataFrame:
+    """(g_lang, g_source, pool, feeds) of every language and source: the pool of
+    documents that judges theirs, and the pools that theirs are part of."""
+    groups = stored(
+        stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n")), "outlier-members"
+    )
+    small = F.col("n") < MIN_GROUP
+    languages = groups.groupBy(F.col("lang").alias("l")).agg(F.sum("n").alias("of_lang"), F.max(small).alias("lends"))
+    rare = F.col("of_lang") < MIN_GROUP
+    whole = languages.agg(F.max(rare).alias("lends_all"))
+    own = F.concat(F.lit("source "), F.to_json(F.struct("lang", "source")))
+    language = F.concat(F.lit("language "), F.to_json(F.struct("lang")))
+    feeds = F.array(
+        F.when(~small, own), F.when(F.col("lends") & ~rare, language), F.when(F.col("lends_all"), F.lit("all"))
+    )
+    return stored(
+        groups.join(languages, F.col("lang").eqNullSafe(F.col("l"))).crossJoin(F.broadcast(whole)).select(
+            F.col("lang").alias("g_lang"),
+            F.col("source").alias("g_source"),
+            F.when(~small, own).when(~rare, language).otherwise("all").alias("pool"),
+            F.array_compact(feeds).alias("feeds"),
+        ),
+        "outlier-pools",
+    )
+
+
+def _with_pools(df: DataFrame, groups: DataFrame) -> DataFrame:
+    same = df["lang"].eqNullSafe(groups["g_lang"]) & df["source"].eqNullSafe(groups["g_source"])
+    return df.join(groups, same).drop("g_lang", "g_source")
 
 
-def robust_groups(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant centre and precision per (lang, source)."""
+def robust_pools(vectors: DataFrame) -> DataFrame:
+    """Minimum-covariance-determinant centre and precision per pool."""
     p = len(FLOOR)
     shape = "center array<double>, precision array<double>"
     estimate = F.pandas_udf(
         lambda n, first, second: _estimate(pd.DataFrame({"n": n, "first": first, "second": second})), shape
     )
-    start = vectors.groupBy("lang", "source").agg(
+    start = vectors.groupBy("pool").agg(
         F.array(*(F.percentile_approx(f"v{i}", 0.5, 1000).cast("double") for i in range(p))).alias("center")
     )
     flat = F.array(*(F.lit(float(x)) for x in np.diag(1 / FLOOR**2).ravel()))
-    groups = stored(start.withColumn("precision", flat), "outlier-groups")
+    found = stored(start.withColumn("precision", flat), "outlier-estimates")
     for _ in range(STEPS):
-        near = _with_groups(vectors, groups).withColumn("d2", _distance("center", "precision"))
+        near = vectors.join(found, "pool").withColumn("d2", _distance("center", "precision"))
         reach = stored(
-            near.groupBy("lang", "source").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("reach")),
-            "outlier-reach",
+            near.groupBy("pool").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("reach")), "outlier-reach"
         )
-        core = _with_groups(near, reach).where("d2 <= reach")
-        groups = stored(
-            _grouped(core).select("lang", "source", estimate("n", "first", "second").alias("e"))
-            .select("lang", "source", "e.*"),
-            "outlier-groups",
+        core = near.join(reach, "pool").where("d2 <= reach")
+        found = stored(
+            _grouped(core).select("pool", estimate("n", "first", "second").alias("e")).select("pool", "e.*"),
+            "outlier-estimates",
         )
-    return groups
+    return found
 
 
 def judge_documents(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """One row per document: doc_id, the five counts, ``base_failed`` (a fixed
-    limit), ``kept`` and ``distance`` from the centre of its group.
+    limit), ``kept`` and ``distance`` from the centre of its group, or of the
+    larger one that judges it.
 
     Null language and null source form groups of their own.  Repeated rows are
-    judged alike.  Groups under ``MIN_GROUP`` documents have no distance.
+    judged alike.  There is no distance if all documents fail the fixed limits.
     An empty table gives an empty result.
     """
     stats = count_statistics(docs).withColumn("base_failed", failed_limits())
     stats = stored(
         stats.withColumns({f"v{i}": v for i, v in enumerate(_vector())}), "outlier-statistics"
     )
-    sound = stats.where(~F.col("base_failed"))
-    groups = robust_groups(sound).join(
-        sound.groupBy(F.col("lang").alias("l"), F.col("source").alias("s")).agg(F.count("*").alias("members")),
-        F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")),
-    ).drop("l", "s")
-    judged = _with_groups(stats, groups.where(F.col("members") >= MIN_GROUP)).withColumn(
+    groups = pools(stats)
+    values = [f"v{i}" for i in range(len(FLOOR))]
+    sound = _with_pools(stats.where(~F.col("base_failed")), groups)
+    vectors = stored(sound.select(F.explode("feeds").alias("pool"), *values), "outlier-vectors")
+    judged = _with_pools(stats, groups).join(robust_pools(vectors), "pool", "left").withColumn(
         "distance", F.sqrt(F.greatest(_distance("center", "precision"), F.lit(0.0)))
     )
-    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
-    return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance")
+    kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
+    return judged.select("doc_id", *COUNTS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), "distance")

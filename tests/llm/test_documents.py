@@ -174,6 +174,17 @@ def test_outliers_are_rejected_and_plain_texts_kept(spark):
     assert got[126].base_failed and got[127].base_failed
 
 
+def test_small_groups_are_judged_by_larger_ones(spark):
+    rng = random.Random(9)
+    text = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(rng.randint(60, 140)))
+    rows = [(i, text(), "en" if i % 20 else "fr", f"s{i % 12}") for i in range(240)]
+    rows += [(300, text() + " #$%" * 40, "en", "s1"), (301, text() + " #$%" * 40, None, None), (302, "few", "de", None)]
+    got = by_id(outliers.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert all(r.distance is not None for r in got.values()) and len(got) == len(rows)
+    assert sum(got[i].kept for i in range(240)) >= 238
+    assert not (got[300].kept or got[301].kept or got[302].kept)
+
+
 def test_mix_meets_targets(docs):
     got = mixing.mix_sources(docs).collect()
     source = {r.doc_id: r.source for r in docs.select("doc_id", "source").collect()}
