@@ -15,6 +15,7 @@ for any task than a small one; only one row per group moves on.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +31,37 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
+def chi_square_share(x: float, degrees: int) -> float:
+    """Share of a chi-square distribution below ``x``, for odd degrees of freedom."""
+    share = math.erf(math.sqrt(x / 2))
+    for k in range(1, degrees, 2):
+        share -= (x / 2) ** (k / 2) * math.exp(-x / 2) / math.gamma(k / 2 + 1)
+    return share
+
+
+def chi_square_quantile(share: float, degrees: int) -> float:
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square_share(middle, degrees) < share else (low, middle)
+    return low
+
+
 #: Share of a group's documents that the estimates rest on.
 CORE_SHARE = 0.75
-#: Spread below which a statistic's differences don't count as unusual.
-FLOOR = np.array([0.6, 0.12, 0.2, 0.5, 0.2])
-CUTOFF = 6.5
+#: What the spread of that core is multiplied by to be the spread of all, for
+#: normally distributed statistics.
+CONSISTENCY = CORE_SHARE / chi_square_share(chi_square_quantile(CORE_SHARE, len(COUNTS)), len(COUNTS) + 2)
+#: Usual spread of each statistic: where the estimates start, and what they lean
+#: on with the weight of ``USUAL_WEIGHT`` documents.
+USUAL = np.array([0.6, 0.12, 0.2, 0.5, 0.2])
+USUAL_WEIGHT = 5
+#: Added to the spread, as a statistic may be the same in a whole group: then a
+#: single symbol, line or phrase is no outlier yet.
+FLOOR = np.array([0.1, 0.03, 0.1, 0.2, 0.08])
+#: Share of normally distributed documents that are kept.
+KEPT_SHARE = 0.999
+CUTOFF = math.sqrt(chi_square_quantile(KEPT_SHARE, len(COUNTS)))
 STEPS = 3
 #: Groups with fewer sound documents are judged by those of their language.
 MIN_GROUP = 30
@@ -96,7 +123,8 @@ def _estimate(moments: pd.DataFrame) -> pd.DataFrame:
     second = np.array(moments["second"].tolist(), float).reshape(-1, p, p)
     mean = first / n[:, None]
     cov = second / n[:, None, None] - mean[:, :, None] * mean[:, None, :]
-    cov = cov + np.diag(FLOOR**2)
+    weight = (n / (n + USUAL_WEIGHT))[:, None, None]
+    cov = weight * CONSISTENCY * cov + (1 - weight) * np.diag(USUAL**2) + np.diag(FLOOR**2)
     return pd.DataFrame(
         {"center": list(mean), "precision": [np.linalg.inv(c).ravel() for c in cov]}
     )
@@ -155,7 +183,7 @@ def robust_pools(vectors: DataFrame) -> DataFrame:
     start = vectors.groupBy("pool").agg(
         F.array(*(F.percentile_approx(f"v{i}", 0.5, 1000).cast("double") for i in range(p))).alias("center")
     )
-    flat = F.array(*(F.lit(float(x)) for x in np.diag(1 / FLOOR**2).ravel()))
+    flat = F.array(*(F.lit(float(x)) for x in np.diag(1 / USUAL**2).ravel()))
     found = stored(start.withColumn("precision", flat), "outlier-estimates")
     for _ in range(STEPS):
         near = vectors.join(found, "pool").withColumn("d2", _distance("center", "precision"))

@@ -185,6 +185,28 @@ def test_small_groups_are_judged_by_larger_ones(spark):
     assert not (got[300].kept or got[301].kept or got[302].kept)
 
 
+def test_one_unusual_statistic_is_enough(spark):
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8)))
+    plain = [[word() for _ in range(rng.randint(80, 120))] for _ in range(400)]
+    symbols = [w + "#" * (i % 5 == 0) for i, w in enumerate(plain[0])]
+    phrase = plain[1][:90] + plain[1][:9]
+    texts = [" ".join(t) for t in [*plain, symbols, phrase]] + [" ".join(plain[2]) + "\nab" * 21]
+    rows = [(i, t, "en", "a") for i, t in enumerate(texts)]
+    got = by_id(outliers.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert sum(got[i].kept for i in range(400)) >= 398
+    assert not any(got[i].kept or got[i].base_failed for i in (400, 401))
+    assert not got[402].kept
+
+
+def test_chi_square_and_consistency():
+    assert abs(outliers.chi_square_quantile(0.975, 5) - 12.8325) < 1e-3
+    normal = np.random.default_rng(1).normal(size=(200_000, 5))
+    d2 = (normal**2).sum(axis=1)
+    core = normal[d2 <= np.quantile(d2, outliers.CORE_SHARE)]
+    assert np.allclose(core.var(axis=0) * outliers.CONSISTENCY, 1, atol=0.02)
+
+
 def test_mix_meets_targets(docs):
     got = mixing.mix_sources(docs).collect()
     source = {r.doc_id: r.source for r in docs.select("doc_id", "source").collect()}
