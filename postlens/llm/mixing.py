@@ -56,7 +56,11 @@ def share_out(sizes: list[int], weights: list[float], most: float = MOST_COPIES)
 
 def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that their sizes sum to
-    ``budget`` or as little below it as can be found."""
+    ``budget`` or as little below it as can be found.  None are taken of size 0."""
+    if not sizes.all():
+        taken = np.zeros_like(counts)
+        taken[sizes > 0] = fit_counts(sizes[sizes > 0], counts[sizes > 0], budget)
+        return taken
     whole = int((sizes * counts).sum())
     if budget <= 0 or not whole:
         return np.zeros_like(counts)

@@ -226,6 +226,11 @@ def test_shares_over_the_limit_go_to_the_others():
     assert mixing.share_out([], []) == []
 
 
+def test_empty_texts_beside_texts_larger_than_the_budget():
+    assert mixing.fit_counts(np.array([0, 100_000]), np.array([1, 1]), 50_000).tolist() == [0, 0]
+    assert mixing.fit_counts(np.array([0, 10_000, 100_000]), np.array([3, 2, 1]), 50_000).tolist() == [0, 2, 0]
+
+
 def test_knapsack_finds_the_best_sum():
     rng = random.Random(4)
     for _ in range(100):
