@@ -44,6 +44,14 @@ def words_of(text: str | None) -> list[str]:
     return _LETTERS.findall(text.lower()) if text else []
 
 
+def stretches_of(text: str | None) -> list[str]:
+    """The words of a text, long ones cut into parts of up to ``STRETCH`` letters."""
+    words = words_of(text)
+    if words and len(max(words, key=len)) > STRETCH:
+        return [w[i : i + STRETCH] for w in words for i in range(0, len(w), STRETCH)]
+    return words
+
+
 def vocabulary(path: str) -> list[str]:
     """Lower-case letter pieces of a sentencepiece file; a leading mark stands
     for the start of a word."""
@@ -191,12 +199,7 @@ class Scorer:
 
     def totals(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Log probability by language, and whether the text has a letter."""
-        lists = []
-        for text in texts:
-            words = words_of(text)
-            if words and len(max(words, key=len)) > STRETCH:
-                words = [w[i : i + STRETCH] for w in words for i in range(0, len(w), STRETCH)]
-            lists.append(words)
+        lists = [stretches_of(text) for text in texts]
         self.learn(set().union(*lists))
         total = np.zeros((len(texts), self.chances.shape[1]))
         for i, words in enumerate(lists):
@@ -225,7 +228,7 @@ def word_counts(sample: DataFrame) -> pd.DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for language, texts in batch.groupby("lang")["text"]:
-                n = Counter(w[:STRETCH] for t in texts for w in words_of(t))
+                n = Counter(w for t in texts for w in stretches_of(t))
                 yield pd.DataFrame({"lang": language, "word": list(n), "n": list(n.values())})
 
     counted = sample.mapInPandas(run, "lang string, word string, n long")

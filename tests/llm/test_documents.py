@@ -311,6 +311,13 @@ def test_languages_are_told_apart(spark, tokenizers):
     assert got[102].lang_pred == "de"
 
 
+def test_all_of_a_long_stretch_is_learnt_from(spark):
+    size = language_id.STRETCH
+    text = "我" * size + "你" * size + "他"
+    got = language_id.word_counts(spark.createDataFrame([("zh", text + " 我")], "lang string, text string"))
+    assert dict(zip(got["word"], got["n"])) == {"我" * size: 1, "你" * size: 1, "他": 1, "我": 1}
+
+
 PAGE = """<html><head><title>T</title></head><body class="has-sidebar"><div id="cookie-notice">We use cookies</div>
 <header><h1>Site</h1><a href=x>Home</a></header><div class="sidebar"><p>Side text that runs on for quite a few words here</p></div>
 <article><h1>Title &amp; more</h1><p>First <a href=y>link</a> here<p class="ad">Buy!<p>Second&nbsp;one<br>line
