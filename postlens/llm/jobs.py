@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import (
+    centroids,
+    collocations,
     language_id,
     main_text,
     mixing,
@@ -23,6 +25,7 @@ from postlens.llm import (
     repeated_spans,
     token_counts,
     url_rules,
+    vector_copies,
 )
 
 URL_RULES = [
@@ -97,3 +100,18 @@ def count_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None =
     """Bytes and tokens of every document, and which exceed the limit."""
     docs = read(spark, tables_dir, "documents")
     return token_counts.count_tokens(docs, tokenizer_file(token_counts.TOKENIZER, tokenizers))
+
+
+def group_vector_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding vector's links and group of near copies."""
+    return vector_copies.group_copies(read(spark, tables_dir, "embeddings"))
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding vector's cluster and its distance to the centroid."""
+    return centroids.cluster(read(spark, tables_dir, "embeddings"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.mine(read(spark, tables_dir, "documents"))
