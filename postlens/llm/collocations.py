@@ -34,8 +34,9 @@ LEAST = 30
 TOP = 2000
 # A phrase goes if a longer one makes up this percentage of its occurrences.
 ABSORBED = 80
-# Words counted at a time in a task.
-CHUNK = 2_000_000
+# Words counted, and phrases handed on, at a time in a task.
+CHUNK = 250_000
+HANDED_ON = 50_000
 # The largest bitmap, in bits (16 MB), and its bits for each frequent phrase.
 MOST_BITS = 1 << 27
 BITS_EACH = 16
@@ -113,12 +114,14 @@ def count_phrases(
         first, count, numbers = _numbered(numbers[at] * len(names) + ids[at + length - 1], at)
         if not len(at):
             return
-        phrases = [b" ".join(words[i:i + length]) for i in first.tolist()]
+        spelled = lambda some: [b" ".join(words[i:i + length]) for i in some.tolist()]
+        parts = range(0, len(first), HANDED_ON)
         if length >= lengths[0]:
-            yield length, phrases, count
+            for i in parts:
+                yield length, spelled(first[i:i + HANDED_ON]), count[i:i + HANDED_ON]
         elif length == lengths[0] - 1:
-            known = np.append(frequent.holds(lang, phrases), False)
-            numbers[~known[numbers]] = -1
+            known = [frequent.holds(lang, spelled(first[i:i + HANDED_ON])) for i in parts]
+            numbers[~np.concatenate([*known, [False]])[numbers]] = -1
 
 
 def _counted(docs: DataFrame, lengths: tuple[int, ...], frequent: Bitmap | None, least: int) -> DataFrame:
@@ -140,14 +143,14 @@ def _counted(docs: DataFrame, lengths: tuple[int, ...], frequent: Bitmap | None,
         held: dict[str, int] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                waiting.setdefault(lang, []).append(text.encode())
+                waiting.setdefault(lang, []).append(text)
                 held[lang] = held.get(lang, 0) + len(text)
                 if held[lang] > 6 * CHUNK:
                     yield from counts(lang, waiting.pop(lang))
                     held[lang] = 0
         yield from chain.from_iterable(counts(lang, texts) for lang, texts in waiting.items())
 
-    texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary"))
     found = texts.mapInPandas(run, COUNTS).groupBy("lang", "length", "phrase").agg(F.sum("a").alias("a"))
     return stored(found.where((F.col("a") >= least) | (F.col("phrase") == "")), "phrase-counts")
 
