@@ -364,11 +364,12 @@ def live_distinct_users(spark: SparkSession, d: str) -> DataFrame:
     return facets.distinct_users(live_posts(spark, d), _live_window(), exact=True)
 
 
-def live_country_timeline(spark: SparkSession, d: str, include: str = "coffee", exclude: str = "rain") -> DataFrame:
+def live_country_timeline(spark: SparkSession, d: str, include: str = "coffee", exclude: str = "rain",
+                          minutes: int = 10080) -> DataFrame:
     """Countries that matching live posts mention, per hour.  Only matches are
     searched for places."""
     lk = _lookups(spark, d)
-    matches = _live_window(include, exclude).apply(live_posts(spark, d), "all")
+    matches = _live_window(include, exclude, minutes).apply(live_posts(spark, d), "all")
     placed = enrich.tag_country(matches, lk.aliases, lk.cities).where(F.col("country") != "")
     return placed.groupBy(hour_bucket(F.col("created_at")).alias("bucket"), "country").agg(
         F.count(F.lit(1)).alias("posts")

@@ -139,9 +139,12 @@ def parse_archive_lines(lines: DataFrame, root: str) -> DataFrame:
 
 def _line_problem(line: Column) -> Column:
     """``truncated`` for the lost rest of a file, ``malformed`` for a line that
-    is no complete JSON object, whatever types its fields have; else null."""
-    whole = F.from_json(line, "map<string,string>")
-    return F.when(line.isNull(), "truncated").when(whole.isNull(), "malformed")
+    is not exactly one JSON object, whatever types its fields have; else null."""
+    # Read as the only item of an array, so that nothing may follow the object.
+    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>")
+    ends = line.rlike("}\\s*$")
+    one = F.coalesce(ends & (F.size(items) == 1) & items[0].isNotNull(), F.lit(False))
+    return F.when(line.isNull(), "truncated").when(~one, "malformed")
 
 
 def read_archive(activities: DataFrame) -> DataFrame:

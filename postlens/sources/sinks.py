@@ -6,8 +6,8 @@ keeps its arrival order (``_received_at``, ``_source``, ``_line_no``,
 latest delivery of a post id win, whatever order batches are applied in.
 
 An upsert rewrites the day partitions that incoming rows fall in and those
-that hold an older copy of one of their posts, with dynamic partition overwrite
-from a staged copy: a replay of the same batch produces the same partitions,
+that hold an older copy of one of their posts, which a small table of post ids
+tells (see ``post_ids``), with dynamic partition overwrite from a staged copy: a replay of the same batch produces the same partitions,
 and a failed write leaves the old partitions in place.  So a post that is
 delivered again for another day moves there.
 """
@@ -15,12 +15,14 @@ delivered again for another day moves there.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from postlens.sources import post_ids
 from postlens.sources.schemas import ARRIVAL_SCHEMA, LIVE_POSTS_SCHEMA, POSTS_SCHEMA
 from postlens.workspace import scratch_path
 
@@ -69,10 +71,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``; none of its files are read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_posts(df: DataFrame, path: str, live: bool = False) -> None:
     """Appends rows to the day-partitioned table at ``path``; never
     replaces existing rows."""
-    _write(conform(df, live), path, "day", "append")
+    rows = conform(df, live)
+    # A table without ids gets them with its first upsert.
+    if folder_exists(df.sparkSession, post_ids.ids_path(path)):
+        post_ids.add(rows, path)
+    _write(rows, path, "day", "append")
 
 
 def _write(df: DataFrame, path: str, partition: str, mode: str) -> None:
@@ -133,15 +145,17 @@ def upsert_partitions(
     order: list[str],
     partition: str,
     unique: bool = False,
+    locate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list:
     """Merges ``incoming`` into the Parquet table at ``path`` (partitioned
     by ``partition``): per ``key`` the row greatest in ``order`` wins.
 
-    Read and rewritten are the partitions that incoming rows fall in and those
-    where their keys are stored now.  ``unique`` says that no key occurs twice
-    in ``incoming``, so that a new table needs no merge.  Returns the
+    Read and rewritten are the partitions that incoming rows fall in.  If a key
+    may be stored in another partition, ``locate`` names those (in a column
+    ``partition``) for the incoming rows.  ``unique`` says that no key occurs
+    twice in ``incoming``, so that a new table needs no merge.  Returns the
     partitions that were written."""
-    if not table_exists(spark, path):
+    if not folder_exists(spark, path):
         _write(incoming if unique else _latest_by_all(incoming, key, order), path, partition, "append")
         written = spark.read.schema(incoming.schema).parquet(path)
         return [r[0] for r in written.select(partition).distinct().collect()]
@@ -150,14 +164,15 @@ def upsert_partitions(
     try:
         incoming.write.parquet(fresh_path)
         fresh = spark.read.schema(incoming.schema).parquet(fresh_path)
-        current = spark.read.parquet(path).select(*incoming.columns)
-        stored = current.select(partition, *key).join(fresh.select(*key), key, "left_semi").select(partition)
+        places = fresh.select(partition)
+        if locate:
+            places = places.union(locate(fresh).select(partition))
         # Partitions are days or hash buckets, so this list is short.
-        touched = [r[0] for r in fresh.select(partition).union(stored).distinct().collect()]
+        touched = [r[0] for r in places.distinct().collect()]
         if not touched:
             return []
-        merged = current.where(F.col(partition).isin(touched)).unionByName(fresh)
-        _latest_by_all(merged, key, order).write.parquet(merged_path)
+        current = spark.read.schema(incoming.schema).parquet(path).where(F.col(partition).isin(touched))
+        _latest_by_all(current.unionByName(fresh), key, order).write.parquet(merged_path)
         _replace(spark.read.schema(incoming.schema).parquet(merged_path), path, partition, touched)
         return touched
     finally:
@@ -170,10 +185,21 @@ def upsert_posts(
 ) -> list:
     """Merges ``incoming`` rows (with arrival columns) into the table at
     ``path`` so that each post id keeps only its latest arrival, also if it
-    moves to another day.  ``unique`` says that ``incoming`` holds each post
-    id once.  Replaying the same rows leaves the table unchanged.  Returns the
-    days that were written."""
-    return upsert_partitions(spark, path, conform(incoming, live), ["post_id"], ARRIVAL, "day", unique)
+    moves to another day; posts without an id count as one.  ``unique`` says
+    that ``incoming`` holds each post id once.  Replaying the same rows leaves
+    the table unchanged.  Returns the days that were written."""
+
+    def locate(fresh: DataFrame) -> DataFrame:
+        stored = post_ids.stored_ids(spark, path, fresh)
+        # Read before the table grows.
+        days = [tuple(r) for r in stored.select("day").distinct().collect()]
+        post_ids.add(fresh, path)
+        return spark.createDataFrame(days, "day date")
+
+    rows = conform(incoming, live)
+    if folder_exists(spark, path) and not folder_exists(spark, post_ids.ids_path(path)):
+        post_ids.rebuild(read_posts(spark, path, live), path)
+    return upsert_partitions(spark, path, rows, ["post_id"], ARRIVAL, "day", unique, locate)
 
 
 def purge_posts(spark: SparkSession, path: str, removed: DataFrame) -> list:

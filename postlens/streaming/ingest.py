@@ -18,6 +18,7 @@ session of state per user and are upserted by (user, start).
 from __future__ import annotations
 
 import os
+import uuid
 
 import pandas as pd
 
@@ -214,6 +215,39 @@ def ingest_live_stream(
     return _run(writer, trigger or {"processingTime": "60 seconds"})
 
 
+def ingest_and_clean(
+    spark: SparkSession,
+    src: str,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    clean_source: str,
+    archive_dir: str | None = None,
+    **options,
+) -> None:
+    """Reads all waiting live files from ``src`` into the live posts table, then
+    deletes them or moves them to ``archive_dir``, the last ones included.
+
+    Spark cleans up a batch's files when a later batch begins.  So once all is
+    written, an empty file starts one more batch; it is the only file that is
+    deleted here.  Files of a failed batch stay and are read again."""
+
+    def run() -> None:
+        run_available(ingest_live_stream(
+            spark, src, table_path, quarantine_path, checkpoint, trigger={"availableNow": True},
+            clean_source=clean_source, archive_dir=archive_dir, **options,
+        ))
+
+    run()
+    last = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(src, f"last-{uuid.uuid4().hex}.txt")
+    files = last.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.create(last).close()
+    try:
+        run()
+    finally:
+        files.delete(last, False)
+
+
 def backfill_then_stream(
     spark: SparkSession,
     history: DataFrame | None,

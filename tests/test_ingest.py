@@ -1,4 +1,7 @@
+import glob
 import gzip
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import functions as F
@@ -59,12 +62,13 @@ def test_envelopes(spark):
     lines = spark.createDataFrame([
         ("f.txt", 1, '{"tweets":[{"message":{"id":"1","verb":"post","body":"caf\\u00e9","postedTime":"2024-03-01T00:00:00.000Z"}},{"message":{"id":"2"}}]}'),
         ("f.txt", 2, '{"tweets":[]}'), ("f.txt", 3, '{"tweets":null}'), ("f.txt", 4, '{"tweets":[{"mess'), ("f.txt", 5, ""),
-        ("f.txt", 6, "{}"),
+        ("f.txt", 6, "{}"), ("f.txt", 7, '{"tweets":[{"message":{"id":"7"}}]}<html>'), ("f.txt", 8, "{}{}"),
+        ("f.txt", 9, "{},{}"), ("f.txt", 10, "null"), ("f.txt", 11, "{}]"), ("f.txt", 12, " {} "),
     ], "file_name string, line_no long, line string")
     msgs = feeds.read_envelopes(lines).collect()
     assert [(m.line_no, m.position, m.id, m.body) for m in msgs] == [(1, 0, "1", "café"), (1, 1, "2", None)]
     rej = sorted((r.line_no, r.reason) for r in feeds.split_rejects(lines).collect())
-    assert rej == [(4, "malformed"), (5, "malformed")]
+    assert rej == [(n, "malformed") for n in (4, 5, 7, 8, 9, 10, 11)]
 
 
 def _post(post_id, text, day, arrival):
@@ -89,6 +93,41 @@ def test_a_post_delivered_again_for_another_day_moves_there(spark, small):
     assert sorted((r.post_id, r.text, r.day.day) for r in got.collect()) == [("1", "new", 2), ("2", "other", 3)]
 
 
+def test_posts_without_an_id_count_as_one_across_batches(spark, small):
+    lk = Lookups.from_tables(spark, small).collect()
+    run = scratch_path(spark, "n-" + uuid.uuid4().hex)
+    for batch in ([(None, "first", 1, 1)], [(None, "second", 2, 2), ("1", "other", 3, 3)]):
+        got = ingest.ingest_archive(spark, _activities(spark, *batch), lk, run + "/p", run + "/r")
+    assert sorted(r.text for r in got.collect()) == ["other", "second"]
+
+
+def test_an_upsert_reads_only_the_days_and_buckets_it_touches(spark, small):
+    """Broken files in all other days and id buckets do no harm."""
+    lk = Lookups.from_tables(spark, small).collect()
+    run = tempfile.mkdtemp(prefix="run-")
+    stored = [(str(n), "old", 1 + n % 5, 1) for n in range(40)]
+    ingest.ingest_archive(spark, _activities(spark, *stored), lk, run + "/p", run + "/r")
+    # Id 7 is stored on the 3rd and moves to the 9th.
+    ingest.ingest_archive(spark, _activities(spark, ("40", "x", 8, 2)), lk, run + "/p", run + "/r")
+    bucket = spark.read.parquet(run + "/p-ids").where("post_id = '7'").first().bucket
+    untouched = [f for f in glob.glob(run + "/p/day=*/*.parquet") if "day=2024-03-03" not in f]
+    untouched += [f for f in glob.glob(run + "/p-ids/bucket=*/*.parquet") if f"bucket={bucket}/" not in f]
+    kept = {f: open(f, "rb").read() for f in untouched}
+    for f in untouched:
+        with open(f, "wb") as file:
+            file.write(b"made-up damage")
+        if os.path.exists(crc := os.path.join(os.path.dirname(f), f".{os.path.basename(f)}.crc")):
+            os.remove(crc)
+    activities = _activities(spark, ("7", "new", 9, 5))
+    days = sinks.upsert_posts(spark, run + "/p", ingest.archive_post_rows(activities, lk, keep_arrival=True))
+    assert sorted(d.day for d in days) == [3, 9]
+    for f, content in kept.items():
+        with open(f, "wb") as file:
+            file.write(content)
+    got = {r.post_id: (r.text, r.day.day) for r in sinks.read_posts(spark, run + "/p").collect()}
+    assert len(got) == 41 and got["7"] == ("new", 9)
+
+
 def test_an_empty_ingest_leaves_a_readable_table(spark):
     lines = spark.createDataFrame([("f.txt", 1, "2024-03-01", "{}")], "file_name string, line_no long, at string, line string")
     run = scratch_path(spark, "e-" + uuid.uuid4().hex)
@@ -146,3 +185,19 @@ def test_the_feed_layout_does_not_change_posts(spark, small, tmp_path):
         assert {str(r) for r in sinks.read_posts(spark, folders[0]).collect()} == want
     reasons = {r.reason for r in spark.read.parquet(folders[1]).collect()}
     assert "malformed" in reasons
+
+
+def test_all_files_that_were_read_are_cleaned_up(spark, tmp_path):
+    """Also those of the last batch; unread files stay."""
+    message = '{"tweets":[{"message":{"id":"%d","verb":"post","body":"b","postedTime":"2024-03-01T00:00:00.000Z"}}]}'
+    src = tmp_path / "in"
+    src.mkdir()
+    names = ["a.txt", "b.TXT", "c.txt", "d.txt.tmp"]
+    folders = [str(tmp_path / name) for name in ("live", "rejects", "checkpoint")]
+    for first in (0, 10):
+        for n, name in enumerate(names):
+            (src / name.replace(".", f"{first}.", 1)).write_text(message % (first + n))
+        streaming.ingest_and_clean(spark, str(src), *folders, "delete", max_files_per_trigger=2)
+    assert sorted(f.name for f in src.iterdir() if not f.name.startswith(".")) == ["d0.txt.tmp", "d10.txt.tmp"]
+    ids = sorted(int(r.post_id) for r in sinks.read_posts(spark, folders[0], live=True).collect())
+    assert ids == [0, 1, 2, 10, 11, 12]
