@@ -27,22 +27,24 @@ OPENING = "(?<![^ ])" + QUOTES_AND_BRACKETS + "+(?=[a-z0-9])"
 CLOSING = "(?<=[a-z0-9])" + QUOTES_AND_BRACKETS + "+(?![^ ])"
 
 _ENTITY = "&(?:amp|lt|gt|quot);"
-# What may follow initials: the text's end, a space, a mark other than a dot.
-_AFTER_INITIALS = "(?=$|[ \u201c\"?!,:;]|" + _ENTITY + ")"
+
+# A mark belongs to a link only if more of the link follows; dots in a row and
+# angle brackets never do.
+_LINK_MARKS = "(?:" + _ENTITY + "|(?!\\.\\.)['\"\u201c.?!,:;])"
+_LINK_TEXT = "(?:(?!" + _ENTITY + ")[^ <>'\"\u201c.?!,:;])"
+_LINK_START = r"(?:https?://|www\.|[a-z0-9.-]+?\.(?:com|co\.uk|org|net|info|ca|ly)(?=\W))"
 
 # Spans that stay whole even inside a word.  Where two could start at the same
 # character, the one listed first wins.
 WHOLE_SPANS = {
     # Eyes, perhaps a nose, a mouth; what can be a mouth is no nose.
     "emoticon": r"[:=;][o-]??[pdo/\\()\[\]]",
-    # Ends before closing marks, an ellipsis, an angle bracket or a space.
-    "link": r"\b(?:https?://|www\.|[a-z0-9.-]+?\.(?:com|co\.uk|org|net|info|ca|ly)(?=\W))[^ <>]*?"
-    + "(?=(?:['\u201c\".?!,:;]|" + _ENTITY + r")*(?:\.\.|[<> ]|$))",
+    "link": r"\b" + _LINK_START + "(?:" + _LINK_MARKS + "*+" + _LINK_TEXT + "++)*+",
     "entity": _ENTITY,
     "clock time or decimal": r"\d+[:.]\d+",
     "grouped number": r"\d+(?:,\d+)*?,\d{3}(?!,)",
-    "initials": r"(?:[a-z]\.){2,}" + _AFTER_INITIALS,
-    "initials without the last dot": r"[^a-z](?:[a-z]\.)+[a-z]" + _AFTER_INITIALS,
+    # Single letters with dots between them, up to the word's end or a closing mark.
+    "initials": r"(?:\b[a-z](?:\.[a-z])+|[a-z]\.(?:[a-z]\.)+)(?![^ ?!,:;&\"\u201c])",
     "title": r"\b(?:mr|mrs|ms|dr|sr|jr|rep|sen|st)\.",
     "dashes": "-{2,}|\u2015",
     "music notes": "\u266b+",
