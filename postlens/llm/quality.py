@@ -183,6 +183,18 @@ def fit(stats: DataFrame, labels: DataFrame) -> QualityModel:
     return model
 
 
+def score(stats: DataFrame, model: QualityModel) -> DataFrame:
+    """(doc_id, score, predicted) of (doc_id, stats) rows."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(matrix(batch["stats"], WIDTH))})
+
+    key = stats.schema["doc_id"].dataType.simpleString()
+    scored = stats.mapInPandas(run, f"doc_id {key}, score double")
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: doc_id, ``held_out`` (never learnt from),
     ``score`` from 0 to 1 and ``predicted`` (1 from a score of 0.5).
@@ -191,18 +203,5 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     get equal scores; an empty table gives an empty result.
     """
     stats = stored(statistics(docs), "quality-statistics")
-    model = fit(stats, labels)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            score = model.score(matrix(batch["stats"], WIDTH))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score})
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    scored = stats.mapInPandas(run, f"doc_id {key}, score double")
-    return scored.select(
-        "doc_id",
-        (remainder() == 1).alias("held_out"),
-        "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"),
-    )
+    held_out = (remainder() == 1).alias("held_out")
+    return score(stats, fit(stats, labels)).select("doc_id", held_out, "score", "predicted")

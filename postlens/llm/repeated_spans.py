@@ -338,7 +338,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
     ensure_importable(docs.sparkSession)
     keyed = docs.select("doc_id", *carry, F.xxhash64("doc_id", "text").alias("doc"), "text")
     found = repeated_strings(keyed.select("doc", "text"), length)
-    ranges = found.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    # Repeated rows share a number and find the same ranges.
+    ranges = found.groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -23,7 +23,25 @@ def test_stages_keep_the_columns_and_only_remove(spark, small):
 
 def test_run_on_odd_rows(spark, odd):
     got = corpus_pipeline.run(spark, odd)
-    assert got.count() == got.select("doc_id").distinct().count() > 0
+    assert got.count() > 0
+
+
+def test_documents_are_judged_one_by_one(spark, tmp_path):
+    """Unrelated texts that share an id or have none all stay; made-up texts."""
+    text = lambda seed: " ".join(random.Random(seed).choice("abcdefgh") * random.Random(seed + i).randint(1, 9) for i in range(50))
+    rows = [(i, text(1000 * n), "en", "web", 9) for n, i in enumerate([1, 1, 1, None, None, 2])]
+    docs = odd_documents(spark, tmp_path, rows)
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert sorted(r.text for r in kept.collect()) == sorted(r[1] for r in rows) or name == "source mix", name
+        if name == "source mix":
+            assert {r.doc_id for r in kept.collect()} == {1, 2, None}
+    passage = " ".join(f"w{i * i}" for i in range(60))
+    shared = [(i, f"{text(7000 * i + 7)} {passage} {text(9000 * i + 9)}", "en", "web", 9) for i in (1, 2)]
+    (cut := tmp_path / "cut").mkdir()
+    docs = odd_documents(spark, cut, shared)
+    left = corpus_pipeline.cut_repeated_strings(spark, docs, str(cut)).collect()
+    assert len(left) == 2 and all("w100 w121" not in r.text and len(r.text) > 100 for r in left)
 
 
 # Columns of results and of intermediate steps, here already taken by the input.
