@@ -3,73 +3,88 @@
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of the other tables.  All but the last return documents again, with
 the same columns.
+
+Documents are judged one by one, also if they share an id or have none: a stage
+numbers its rows first and decides by those numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import mixing, near_copies, phrase_index, quality, repeated_spans
 from postlens.llm.jobs import read
 from postlens.llm.tables import stored
 
+# Bytes of a repeated string that is cut out.  Passages of over 50 words are
+# longer; common phrases and notices are shorter.
+REPEATED_BYTES = 250
+
+OWN_ID = "_own_doc_id"
+
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for doc_id, and the id itself in ``OWN_ID``.  They
+    are written, so that a row keeps its number when a task is run again."""
+    number = F.monotonically_increasing_id()
+    return stored(docs.withColumnRenamed("doc_id", OWN_ID).withColumn("doc_id", number), "numbered-documents")
 
 
-def _once(docs: DataFrame, *spread: Column) -> DataFrame:
-    """One row per id (and ``spread``): of rows that share one, the first text."""
-    copy = F.row_number().over(Window.partitionBy("doc_id", *spread).orderBy("text"))
-    return docs.withColumn("_copy", copy).where("_copy = 1 or doc_id is null").drop("_copy")
+def _with_ids(numbered: DataFrame, columns: list[str]) -> DataFrame:
+    return numbered.drop("doc_id").withColumnRenamed(OWN_ID, "doc_id").select(*columns)
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose number is not among the rejected ones."""
+    return numbered.join(rejected.select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier rejects go."""
-    scored = quality.score_documents(docs, read(spark, sf_dir, "labels"))
-    return _without(docs, scored.where("predicted = 0"))
+    """Documents that the quality classifier rejects go.  It learns from the
+    documents whose own ids have labels."""
+    numbered = _numbered(docs)
+    stats = stored(quality.statistics(numbered), "quality-statistics")
+    own = stats.join(numbered.select("doc_id", OWN_ID), "doc_id").select(F.col(OWN_ID).alias("doc_id"), "stats")
+    model = quality.fit(own, read(spark, sf_dir, "labels"))
+    rejected = quality.score(stats, model).where("predicted = 0")
+    return _with_ids(_without(numbered, rejected), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id stays,
-    once; documents without an id stay."""
-    grouped = near_copies.group_near_copies(docs)
-    left = _without(docs, grouped.where("doc_id <> component_id"))
-    # Documents without an id must not meet in one task.
-    return _once(left, F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+    """Of each group of near copies, the first document stays."""
+    numbered = _numbered(docs)
+    grouped = near_copies.group_near_copies(numbered)
+    return _with_ids(_without(numbered, grouped.where("doc_id <> component_id")), docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Long strings that occur more than once are cut out of the texts;
     documents that consist of nothing else go."""
-    others = {c: f"_in_{c}" for c in docs.columns if c not in ("doc_id", "text", "n_chars")}
-    cut = repeated_spans.remove_repeats(docs.withColumnsRenamed(others), carry=tuple(others.values()))
+    numbered = _numbered(docs)
+    others = {c: f"_in_{c}" for c in numbered.columns if c not in ("doc_id", "text", "n_chars")}
+    cut = repeated_spans.remove_repeats(numbered.withColumnsRenamed(others), REPEATED_BYTES, tuple(others.values()))
     left = cut.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    return left.select("doc_id", "text", n_chars, *(F.col(new).alias(c) for c, new in others.items())).select(*docs.columns)
+    named = left.select("doc_id", "text", n_chars, *(F.col(new).alias(c) for c, new in others.items()))
+    return _with_ids(named, docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item go."""
-    found = phrase_index.find_passages(docs, read(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    numbered = _numbered(docs)
+    found = phrase_index.find_passages(numbered, read(spark, sf_dir, "benchmark"))
+    return _with_ids(_without(numbered, found.where("contaminated")), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix: documents that are in it, with the words taken from each.
-
-    Rows that share an id come out once, with the words taken from all of them.
-    Documents without an id are left out, as a mix could not name them.  The
+    """The mix: documents that are in it, with the words taken from each.  The
     mix's columns replace others of the same name."""
-    named = docs.where("doc_id is not null")
-    mixed = mixing.mix_sources(named).groupBy("doc_id").agg(
-        F.sum("size").alias("size"), F.max("source_size").alias("source_size"),
-        F.max("target").alias("target"), F.sum("taken").alias("taken"),
-    )
+    numbered = _numbered(docs)
+    mixed = mixing.mix_sources(numbered).where("taken > 0")
     own = [c for c in mixed.columns if c != "doc_id"]
-    return _once(named.drop(*own)).join(mixed.where("taken > 0"), "doc_id")
+    left = [c for c in docs.columns if c not in own]
+    return _with_ids(numbered.drop(*own).join(mixed, "doc_id"), left + own)
 
 
 STAGES = [
