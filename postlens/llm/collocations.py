@@ -234,7 +234,7 @@ def mine(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
         .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     )
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     # One row for each language.
     totals = counts.where("phrase = ''").select("lang", F.col("a").alias("n"))
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
