@@ -72,8 +72,10 @@ def index_terms(posts: DataFrame) -> DataFrame:
 def drop_stop_terms(posts: DataFrame, stop_words: list[str]) -> DataFrame:
     """Removes listed words from ``terms`` so they can be neither counted
     nor searched."""
-    stop = F.array(*[F.lit(w) for w in stop_words]).cast("array<string>")
-    return posts.withColumn("terms", F.array_except("terms", stop))
+    if not stop_words:
+        return posts
+    # As in _count_in, a long list costs no more per term than a short one.
+    return posts.withColumn("terms", F.filter("terms", lambda term: ~term.isin(*stop_words)))
 
 
 def _count_in(words: Column, vocabulary: tuple[str, ...]) -> Column:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.terms import term_set
+
 SIGNOUT = "signout"
 
 # DuckDB statements of the access-list jobs, over the raw tables as views.
@@ -81,24 +83,28 @@ def reconcile_allow_list(requests: DataFrame, access_list: DataFrame) -> DataFra
     )
 
 
-def user_sessions(
+def with_sessions(
     requests: DataFrame, gap_seconds: int = 120, signout_ends: bool = True, chunk_seconds: int = 3600
 ) -> DataFrame:
-    """(user, start, end, requests): sessions per lower-cased user.  With
-    ``signout_ends`` a sign-out closes its session (at equal times it sorts
-    last); a gap of exactly ``gap_seconds`` continues a session."""
+    """(user, ts, action, terms, _session): requests with their lower-cased user
+    and the number of their session, counted per user.  With ``signout_ends`` a
+    sign-out closes its session (at equal times it sorts last); a gap of exactly
+    ``gap_seconds`` continues a session."""
     is_out = (F.col("action") == SIGNOUT) if signout_ends else F.lit(False)
     rows = requests.select(
         F.lower("user").alias("user"),
         F.col("ts"),
+        *[c for c in ("action", "terms") if c in requests.columns],
         F.coalesce(is_out, F.lit(False)).alias("is_out"),
         F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)).alias("chunk"),
     )
     order = [F.col("ts"), F.col("is_out")]
     in_chunk = Window.partitionBy("user", "chunk").orderBy(*order)
-    rows = rows.withColumn("_prev_ts", F.lag("ts").over(in_chunk)).withColumn(
-        "_prev_out", F.lag("is_out").over(in_chunk)
-    )
+    # Requests at the same time keep the place that they get here.
+    rows = rows.withColumns({
+        "_prev_ts": F.lag("ts").over(in_chunk), "_prev_out": F.lag("is_out").over(in_chunk),
+        "_place": F.row_number().over(in_chunk),
+    })
 
     # Per chunk: its last request; then each chunk learns the last request
     # of the user's previous non-empty chunk.
@@ -119,15 +125,40 @@ def user_sessions(
 
     # Session number = running count of starts: within the chunk, plus all
     # starts of the user's earlier chunks.
-    rows = rows.withColumn(
-        "_local", F.sum("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    so_far = Window.partitionBy("user", "chunk").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_local", F.sum("_start").over(so_far))
     per_chunk = rows.groupBy("user", "chunk").agg(F.sum("_start").alias("_n"))
     per_chunk = per_chunk.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("user", "chunk", "_offset")
-    rows = rows.join(per_chunk, ["user", "chunk"]).withColumn("_session", F.col("_offset") + F.col("_local"))
+    return rows.join(per_chunk, ["user", "chunk"]).withColumn("_session", F.col("_offset") + F.col("_local"))
+
+
+def user_sessions(
+    requests: DataFrame, gap_seconds: int = 120, signout_ends: bool = True, chunk_seconds: int = 3600
+) -> DataFrame:
+    """(user, start, end, requests): the sessions that ``with_sessions`` finds."""
+    rows = with_sessions(requests, gap_seconds, signout_ends, chunk_seconds)
     return rows.groupBy("user", "_session").agg(
         F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("requests")
     ).select("user", "start", "end", "requests")
+
+
+def suggest_searches(requests: DataFrame) -> DataFrame:
+    """(terms, next_terms, sessions, users): for each search, the other searches
+    made later in the same session, with the number of such sessions and of their
+    users.  Searches are named by their distinct terms in order."""
+    named = with_sessions(requests.where(F.col("user").isNotNull())).where(F.col("action") == "search").select(
+        "user", "_session", "ts", F.array_join(term_set(F.col("terms")), ",").alias("terms")
+    )
+    # One row for each search of a session: the second follows if it was made
+    # last after the first was made first.
+    made = named.where(F.col("terms") != "").groupBy("user", "_session", "terms").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
+    later = made.select("user", "_session", F.col("terms").alias("next_terms"), F.col("last").alias("next_last"))
+    pairs = made.join(later, ["user", "_session"]).where("terms <> next_terms AND first < next_last")
+    return pairs.groupBy("terms", "next_terms").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("user").alias("users")
+    )

@@ -11,14 +11,19 @@ is a per-partition top-n merge.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.terms import parse_terms
 from postlens.operators.search import DEFAULT_END, DEFAULT_START, in_time_range
+from postlens.workers import ensure_importable
 
 # A query vector whose squared norm is at most this is treated as empty.
 MIN_SQUARED_NORM = 1e-7
@@ -79,6 +84,50 @@ def related_word_clusters(model: DataFrame, include: str, exclude: str = "", n:
     )
 
 
+# Words that a task compares with as many others.
+NEIGHBOUR_BLOCK = 4096
+
+
+def _nearest_in_block(n: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def nearest(group: pd.DataFrame) -> pd.DataFrame:
+        asks, answers = group[group["asks"]], group[~group["asks"]].sort_values("word")
+        if asks.empty or answers.empty:
+            return pd.DataFrame({"word": [], "neighbour": [], "similarity": []})
+        unit = lambda rows: (v := np.array(rows["vector"].tolist())) / np.linalg.norm(v, axis=1, keepdims=True)
+        near = unit(asks) @ unit(answers).T
+        words, others = asks["word"].to_numpy(), answers["word"].to_numpy()
+        near[words[:, None] == others] = -np.inf
+        kept = min(n, len(others))
+        row, column = np.nonzero(near >= np.partition(near, -kept, axis=1)[:, -kept:-kept + 1 or None])
+        found = pd.DataFrame({"word": words[row], "neighbour": others[column], "similarity": near[row, column]})
+        found = found[np.isfinite(found["similarity"])]
+        return found.sort_values("similarity", ascending=False, kind="stable").groupby("word").head(n)
+
+    return nearest
+
+
+def word_neighbours(model: DataFrame, n: int = 20) -> DataFrame:
+    """(word, neighbour, similarity, freq): the ``n`` nearest words of every word
+    by cosine, ties to the first in order.  Blocks of words are compared with all
+    others, and the best of each block are merged, so the answer is exact.  Words
+    with a zero vector are left out."""
+    ensure_importable(model.sparkSession)
+    usable = model.where(F.exists("vector", lambda x: x != 0)).select("word", "vector")
+    blocks = -(-usable.count() // NEIGHBOUR_BLOCK)
+    every = F.explode(F.sequence(F.lit(0), F.lit(max(blocks - 1, 0))))
+    own = F.pmod(F.xxhash64("word"), F.lit(max(blocks, 1))).cast("int")
+    asks = usable.select("word", "vector", own.alias("block"), every.alias("other"), F.lit(True).alias("asks"))
+    answers = usable.select("word", "vector", every.alias("block"), own.alias("other"), F.lit(False).alias("asks"))
+    found = asks.unionByName(answers).groupBy("block", "other").applyInPandas(
+        _nearest_in_block(n), "word string, neighbour string, similarity double"
+    )
+    best = Window.partitionBy("word").orderBy(F.desc("similarity"), "neighbour")
+    nearest = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= n).drop("place")
+    return nearest.join(model.select(F.col("word").alias("neighbour"), "freq"), "neighbour").select(
+        "word", "neighbour", "similarity", "freq"
+    )
+
+
 def word_model_coverage(model: DataFrame, include: str) -> DataFrame:
     """(term, known, freq, cluster): for each distinct include term, whether
     the word model holds it, with its frequency and cluster, so a report

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from postlens.operators.enrich import (
     add_time_buckets,
+    drop_stop_terms,
     enrich_flat,
     enrich_live_flat,
     flatten_posts,
+    index_terms,
     keep_posts,
     valid_post_rows,
 )
@@ -34,9 +36,17 @@ from postlens.sources.feeds import (
     read_envelopes,
     split_rejects,
 )
-from postlens.sources.lookups import Lookups, ResolvedLookups
+from postlens.sources.lookups import Lookups, ResolvedLookups, stop_word_list
 from postlens.sources.schemas import LIVE_POST_COLUMNS, POST_COLUMNS
-from postlens.sources.sinks import ARRIVAL, latest_by, read_posts, upsert_partitions, upsert_posts, with_arrival
+from postlens.sources.sinks import (
+    ARRIVAL,
+    latest_by,
+    read_posts,
+    replace_posts,
+    upsert_partitions,
+    upsert_posts,
+    with_arrival,
+)
 
 # Stop words removed from live terms unless a list is given.
 DEFAULT_LIVE_STOP_WORDS = ["a", "and", "at", "from", "in", "it", "more", "this", "&"]
@@ -175,3 +185,12 @@ def ingest_live(
     quarantine(spark, rejects, quarantine_path, ["file_name", "line_no", "position"])
     upsert_posts(spark, table_path, live_post_rows(lines, stop_words, keep_arrival=True), live=True, unique=True)
     return read_posts(spark, table_path, live=True)
+
+
+def apply_stop_words(spark: SparkSession, table_path: str, stop_words: DataFrame | list[str]) -> DataFrame:
+    """Puts a new stop-word table into force for the live posts stored at
+    ``table_path`` and returns them.  Terms are derived anew from the stored
+    tokens, so words that only an earlier list held can be searched again."""
+    posts = read_posts(spark, table_path, live=True, with_arrival_cols=True)
+    replace_posts(spark, table_path, drop_stop_terms(index_terms(posts), stop_word_list(stop_words)))
+    return read_posts(spark, table_path, live=True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.timefmt import hour_bucket
-from postlens.operators import enrich, facets, logged_searches, ranking, search, sessions, topics, words
+from postlens.operators import authors, enrich, facets, logged_searches, ranking, search, sessions, topics, words
 from postlens.operators.search import Search
 from postlens.plans import ingest, reports
 from postlens.sources import feeds, lookups, sinks
@@ -159,6 +159,14 @@ def upsert_posts(spark: SparkSession, d: str, boundary: str = "2024-03-15T00:00:
     return sinks.read_posts(spark, path + "/posts")
 
 
+def apply_stop_word_file(spark: SparkSession, d: str) -> DataFrame:
+    """Stores the live posts with the usual stop words, then puts a stop-word
+    file (the lexicon's words) into force in their place."""
+    path = scratch_path(spark, "stop-words-" + uuid.uuid4().hex)
+    ingest.ingest_live(spark, _t(spark, d, "live_lines"), path + "/live", path + "/rejects")
+    return ingest.apply_stop_words(spark, path + "/live", lookups.load_stop_words(_t(spark, d, "sentiment_words")))
+
+
 def audit_archive_ingest(spark: SparkSession, d: str) -> DataFrame:
     """What became of every line of every archive file."""
     return ingest.audit_archive(_t(spark, d, "activities"))
@@ -397,6 +405,28 @@ def load_stop_words(spark: SparkSession, d: str) -> DataFrame:
     return facets.term_posts(live_posts(spark, d, []), listed)
 
 
+# --- authors ---------------------------------------------------------------
+
+def author_activity(spark: SparkSession, d: str) -> DataFrame:
+    return authors.author_activity(_t(spark, d, "activities"))
+
+
+def author_influence(spark: SparkSession, d: str) -> DataFrame:
+    return authors.author_influence(archive_posts(spark, d))
+
+
+def term_reach(spark: SparkSession, d: str) -> DataFrame:
+    """Stores the daily summaries of authors by term, then reads the reach of
+    every day's week from them."""
+    path = scratch_path(spark, "daily-authors-" + uuid.uuid4().hex)
+    authors.daily_authors(archive_posts(spark, d)).write.partitionBy("day").parquet(path)
+    return authors.term_reach(spark.read.schema("term string, authors binary, day date").parquet(path))
+
+
+def profession_interests(spark: SparkSession, d: str) -> DataFrame:
+    return authors.profession_interests(archive_posts(spark, d))
+
+
 # --- rankings ---------------------------------------------------------------
 
 def top_posts(spark: SparkSession, d: str, n: int = 100) -> DataFrame:
@@ -437,6 +467,11 @@ def word_model_coverage(spark: SparkSession, d: str, include: str = "election,co
     return words.word_model_coverage(word_model(spark, d), include)
 
 
+def word_neighbours(spark: SparkSession, d: str, n: int = 20) -> DataFrame:
+    """The nearest words of every word in the word model."""
+    return words.word_neighbours(word_model(spark, d), n)
+
+
 def word_frequencies(spark: SparkSession, d: str) -> DataFrame:
     return words.word_frequencies(archive_posts(spark, d))
 
@@ -473,31 +508,49 @@ def term_vectors(spark: SparkSession, d: str) -> DataFrame:
     return topics.term_vectors(topic_tokens(spark, d))
 
 
-def _fitted(spark: SparkSession, d: str, max_iter: int = 100):
-    tokens = topics.topic_tokens(drilldown_corpus(spark, d, cap=None)).cache()
+def _fitted(tokens: DataFrame, max_iter: int = 100):
+    """The topic model of the tokens and its vocabulary."""
+    tokens = tokens.cache()
     vocab = [r.word for r in topics.vocabulary(tokens).orderBy("term_index").collect()]
-    if not vocab:
-        return None, vocab
-    vectors = topics.count_vectors(tokens, vocab).cache()
-    return topics.fit_topics(vectors, max_iter=max_iter), vocab
+    vectors = topics.count_vectors(tokens, vocab).cache() if vocab else None
+    try:
+        return (topics.fit_topics(vectors, max_iter=max_iter) if vocab else None), vocab
+    finally:
+        tokens.unpersist()
+        if vectors:
+            vectors.unpersist()
 
 
 def fit_topics(spark: SparkSession, d: str) -> DataFrame:
     """Topic-term weight matrix of the fitted model: (topic, term, weight)
     for every vocabulary word."""
-    model, vocab = _fitted(spark, d)
+    model, vocab = _fitted(topics.topic_tokens(drilldown_corpus(spark, d, cap=None)))
     if model is None:
         return spark.createDataFrame([], "term string, topic int, weight double")
     return topics.topic_terms(model, vocab, len(vocab))
 
 
 def topic_terms(spark: SparkSession, d: str) -> DataFrame:
-    model, vocab = _fitted(spark, d)
+    model, vocab = _fitted(topics.topic_tokens(drilldown_corpus(spark, d, cap=None)))
     if model is None:
         return spark.createDataFrame([], "term string, topic int, weight double")
     return topics.topic_terms(model, vocab, 5)
 
 
+def topic_quality(spark: SparkSession, d: str, include: str = "coffee", exclude: str = "rain",
+                  sentiment: int = 1) -> DataFrame:
+    """Topics of the matching posts of one sentiment, each with a score of how
+    well its five heaviest terms belong together."""
+    corpus = ranking.drilldown_corpus(archive_posts(spark, d), _search(include, exclude), sentiment, None)
+    tokens = topics.topic_tokens(corpus)
+    model, vocab = _fitted(tokens)
+    heaviest: dict[int, list[str]] = {}
+    if model:
+        for r in topics.topic_terms(model, vocab, 5).collect():
+            heaviest.setdefault(r.topic, []).append(r.term)
+    return topics.topic_quality(tokens, heaviest)
+
+
 # --- reports ----------------------------------------------------------------
 
 def search_report(spark: SparkSession, d: str) -> DataFrame:
@@ -535,3 +588,8 @@ def answer_logged_searches(spark: SparkSession, d: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, d: str) -> DataFrame:
     return sessions.user_sessions(_t(spark, d, "request_log"))
+
+
+def suggest_searches(spark: SparkSession, d: str) -> DataFrame:
+    """What users searched for after each search in the same session."""
+    return sessions.suggest_searches(_t(spark, d, "request_log"))

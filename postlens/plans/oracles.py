@@ -2,6 +2,7 @@
 raw tables registered as views under their names.  Each statement sits
 beside the code it checks; tests compare each query with its SQL."""
 
+from postlens.operators.authors import AUTHOR_ACTIVITY_SQL
 from postlens.operators.sessions import FLAG_ALLOWED_SQL, RECONCILE_ALLOW_LIST_SQL, USER_SESSIONS_SQL
 from postlens.plans.ingest import AUDIT_ARCHIVE_SQL
 from postlens.sources.feeds import ARCHIVE_REJECTS_SQL, FLATTEN_POSTS_SQL
@@ -24,5 +25,6 @@ ORACLE_SQL: dict[str, str] = {
     "user_sessions": USER_SESSIONS_SQL,
     "archive_rejects": ARCHIVE_REJECTS_SQL,
     "flatten_posts": FLATTEN_POSTS_SQL,
+    "author_activity": AUTHOR_ACTIVITY_SQL,
     "audit_archive_ingest": AUDIT_ARCHIVE_SQL,
 }

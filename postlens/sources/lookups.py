@@ -137,6 +137,12 @@ def _bounded_collect(df: DataFrame, what: str) -> list:
     return rows
 
 
+def stop_word_list(words: DataFrame | list[str]) -> list[str]:
+    """The words of a stop-word table (see ``load_stop_words``), or the list
+    itself."""
+    return words if isinstance(words, list) else sorted(r.word for r in _bounded_collect(words, "stop-word table"))
+
+
 @dataclass(frozen=True)
 class ResolvedLookups:
     """Lookups as plain Python values, small enough to embed in a plan."""

@@ -202,6 +202,17 @@ def upsert_posts(
     return upsert_partitions(spark, path, rows, ["post_id"], ARRIVAL, "day", unique, locate)
 
 
+def replace_posts(spark: SparkSession, path: str, posts: DataFrame) -> None:
+    """Stores ``posts``, derived from all rows of the posts table at ``path``, in
+    their place.  They keep their days."""
+    staged = scratch_path(spark, f"replace-{uuid.uuid4().hex}")
+    try:
+        posts.write.parquet(staged)
+        _write(spark.read.schema(posts.schema).parquet(staged), path, "day", "overwrite")
+    finally:
+        _remove(spark, staged)
+
+
 def purge_posts(spark: SparkSession, path: str, removed: DataFrame) -> list:
     """Takes the posts whose id is in ``removed`` (post_id) out of the posts
     table at ``path``.  Only the days that hold such posts are rewritten; a post

@@ -39,7 +39,7 @@ from postlens.sources.feeds import (
     split_rejects,
     suffix_glob,
 )
-from postlens.sources.lookups import Lookups, ResolvedLookups
+from postlens.sources.lookups import Lookups, ResolvedLookups, stop_word_list
 from postlens.functions.timefmt import day_bucket
 from postlens.sources.sinks import read_posts, table_exists, upsert_partitions, upsert_posts
 from postlens.operators import facets
@@ -175,7 +175,7 @@ def ingest_live_stream(
     table_path: str,
     quarantine_path: str,
     checkpoint: str,
-    stop_words: list[str] = DEFAULT_LIVE_STOP_WORDS,
+    stop_words: DataFrame | list[str] = DEFAULT_LIVE_STOP_WORDS,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     clean_source: str | None = None,
@@ -183,11 +183,13 @@ def ingest_live_stream(
     on_batch=None,
 ) -> StreamingQuery:
     """Streams live envelope files from ``src`` into the live posts table.
+    ``stop_words`` are a list or a table of ``load_stop_words``, read once.
 
     With ``clean_source`` set to ``delete`` or ``archive`` (then into
     ``archive_dir``), each file is removed or moved once the micro-batch
     that read it has committed; files of a failed batch stay and are read
     again on restart, and files the stream never reads are left alone."""
+    stop_words = stop_word_list(stop_words)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         posts = live_post_rows(batch, stop_words, keep_arrival=True)
