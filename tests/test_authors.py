@@ -7,6 +7,7 @@ import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
+import plain_python
 import pytest
 
 from postlens.operators import authors, sessions, topics, words
@@ -114,3 +115,14 @@ def test_a_new_stop_word_file_covers_stored_posts(spark, small):
     key = lambda df: sorted((r.post_id, r.text, r.day, sorted(r.terms)) for r in df.collect())
     for _ in range(2):
         assert key(ingest.apply_stop_words(spark, run + "/a", stop)) == key(want)
+
+
+def test_live_countries_cover_a_week(spark, small):
+    """As many posts as the matches of a week that mention a place."""
+    found = jobs.live_country_timeline(spark, small).collect()
+    q = jobs._live_window("coffee", "rain", 7 * 24 * 60)
+    lookups = jobs._lookups(spark, small)
+    texts = [r.text for r in q.apply(jobs.live_posts(spark, small), "all").collect()]
+    places = Counter(plain_python.country(t, lookups.aliases, lookups.cities) for t in texts)
+    assert sum(r.posts for r in found) == len(texts) - places[""] > 0
+    assert {r.country for r in found} == set(places) - {""}
