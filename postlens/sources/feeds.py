@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import gzip
 import io
-import itertools
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import ArrowInvalid, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,39 +66,81 @@ FROM activities WHERE verb IN ('post', 'share')
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
-# Lines handed on at a time, so that no file is held as a whole.
+# Lines and characters handed on at a time, so that no file is held as a whole.
 LINES_AT_ONCE = 10_000
+CHARACTERS_AT_ONCE = 8_000_000
 
 
-def lines_of(content: bytes) -> Iterator[str | None]:
+def lines_of(file: BinaryIO) -> Iterator[str | None]:
     """The lines of a file, unzipped as they are read if it is gzip.  A file
     that breaks off ends with None after its last readable line."""
-    raw = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=raw) if content[:2] == b"\x1f\x8b" else raw
+    raw = io.BufferedReader(file)
+    stream = gzip.GzipFile(fileobj=raw) if raw.peek(2)[:2] == b"\x1f\x8b" else raw
     try:
         for line in stream:
             yield line.decode("utf-8", errors="replace").removesuffix("\n").removesuffix("\r")
-    except (OSError, EOFError, zlib.error):
+    except (gzip.BadGzipFile, EOFError, zlib.error):
         yield None
 
 
+def pieces_of(lines: Iterator[str | None]) -> Iterator[list[tuple[int, str | None]]]:
+    """The lines, numbered from 1, in lists of bounded size."""
+    piece, characters = [], 0
+    for number, line in enumerate(lines, 1):
+        piece.append((number, line))
+        characters += len(line or "")
+        if len(piece) >= LINES_AT_ONCE or characters >= CHARACTERS_AT_ONCE:
+            yield piece
+            piece, characters = [], 0
+    if piece:
+        yield piece
+
+
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The store of a path as Spark writes it, and the path in that store."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
+def opens_in_tasks(spark: SparkSession, root: str) -> bool:
+    """Whether Python can open the files under ``root`` itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        found, path = _located(store.makeQualified(folder).toString())
+        return found.get_file_info(path).type == fs.FileType.Directory
+    except (ArrowInvalid, OSError):
+        return False
+
+
 def _numbered_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for path, received_at, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
-            numbered = enumerate(lines_of(bytes(content or b"")), 1)
-            while some := list(itertools.islice(numbered, LINES_AT_ONCE)):
-                lines = pd.DataFrame(some, columns=["line_no", "line"])
-                lines.insert(0, "path", path)
-                lines.insert(1, "received_at", received_at)
-                yield lines
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """(path, received_at, line_no, line) from a ``binaryFile`` DataFrame:
-    one row per line, numbered from 1, with the file's modification time as
-    its arrival time.  A null line stands for the lost rest of a broken file."""
+        for row in batch.itertuples():
+            if hasattr(row, "content"):
+                file = io.BytesIO(row.content or b"")
+            else:
+                store, path = _located(row.path)
+                file = store.open_input_file(path)
+            with file:
+                for piece in pieces_of(lines_of(file)):
+                    lines = pd.DataFrame(piece, columns=["line_no", "line"])
+                    lines.insert(0, "path", row.path)
+                    lines.insert(1, "received_at", row.modificationTime)
+                    yield lines
+
+
+def file_lines(files: DataFrame, root: str) -> DataFrame:
+    """(path, received_at, line_no, line) from a ``binaryFile`` DataFrame of the
+    folder ``root``: one row per line, numbered from 1, with the file's
+    modification time as its arrival time.  A null line stands for the lost rest
+    of a broken file.
+
+    Tasks read the files piece by piece, whatever their size.  Only in stores
+    that Python cannot open does Spark read them, each as one value."""
     ensure_importable(files.sparkSession)
-    return files.select("path", "modificationTime", "content").mapInPandas(
+    content = [] if opens_in_tasks(files.sparkSession, root) else ["content"]
+    return files.select("path", "modificationTime", *content).mapInPandas(
         _numbered_lines, "path string, received_at timestamp, line_no bigint, line string"
     )
 
@@ -122,7 +166,7 @@ def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    return parse_archive_lines(file_lines(files), root)
+    return parse_archive_lines(file_lines(files, root), root)
 
 
 def parse_archive_lines(lines: DataFrame, root: str) -> DataFrame:
@@ -172,7 +216,7 @@ def read_live_files(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    return file_lines(files).select(
+    return file_lines(files, root).select(
         relative_name(F.col("path"), root).alias("file_name"), "line_no", "received_at", "line"
     )
 

@@ -111,8 +111,8 @@ def _latest_by_all(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     return df.groupBy(*key).agg(best.alias("_b")).select(*key, *[F.col("_b." + c).alias(c) for c in others])
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Deletes a staging folder that this module wrote in the same call."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller wrote in the same run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
@@ -137,6 +137,13 @@ def _replace(rows: DataFrame, path: str, partition: str, values: list) -> None:
         rows.limit(0).drop(partition).write.mode("overwrite").parquet(f"{path}/{partition}={value}")
 
 
+def _with_keys_of(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``; null equals null."""
+    keys = others.select(*(F.col(c).alias(f"_key_{c}") for c in key)).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key]
+    return rows.join(keys, same, "left_semi")
+
+
 def upsert_partitions(
     spark: SparkSession,
     path: str,
@@ -146,6 +153,7 @@ def upsert_partitions(
     partition: str,
     unique: bool = False,
     locate: Callable[[DataFrame], DataFrame] | None = None,
+    on_change: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> list:
     """Merges ``incoming`` into the Parquet table at ``path`` (partitioned
     by ``partition``): per ``key`` the row greatest in ``order`` wins.
@@ -153,9 +161,13 @@ def upsert_partitions(
     Read and rewritten are the partitions that incoming rows fall in.  If a key
     may be stored in another partition, ``locate`` names those (in a column
     ``partition``) for the incoming rows.  ``unique`` says that no key occurs
-    twice in ``incoming``, so that a new table needs no merge.  Returns the
-    partitions that were written."""
-    if not folder_exists(spark, path):
+    twice in ``incoming``, so that a new table needs no merge.
+
+    ``on_change`` is called before the table changes, with the stored rows of the
+    incoming keys and the rows that will replace them.  Returns the partitions
+    that were written."""
+    exists = folder_exists(spark, path)
+    if not exists and on_change is None:
         _write(incoming if unique else _latest_by_all(incoming, key, order), path, partition, "append")
         written = spark.read.schema(incoming.schema).parquet(path)
         return [r[0] for r in written.select(partition).distinct().collect()]
@@ -165,29 +177,40 @@ def upsert_partitions(
         incoming.write.parquet(fresh_path)
         fresh = spark.read.schema(incoming.schema).parquet(fresh_path)
         places = fresh.select(partition)
-        if locate:
+        if locate and exists:
             places = places.union(locate(fresh).select(partition))
         # Partitions are days or hash buckets, so this list is short.
         touched = [r[0] for r in places.distinct().collect()]
         if not touched:
             return []
-        current = spark.read.schema(incoming.schema).parquet(path).where(F.col(partition).isin(touched))
+        current = fresh.limit(0)
+        if exists:
+            current = spark.read.schema(incoming.schema).parquet(path).where(F.col(partition).isin(touched))
         _latest_by_all(current.unionByName(fresh), key, order).write.parquet(merged_path)
-        _replace(spark.read.schema(incoming.schema).parquet(merged_path), path, partition, touched)
+        merged = spark.read.schema(incoming.schema).parquet(merged_path)
+        if on_change:
+            on_change(_with_keys_of(current, fresh, key), _with_keys_of(merged, fresh, key))
+        _replace(merged, path, partition, touched)
         return touched
     finally:
-        _remove(spark, fresh_path)
-        _remove(spark, merged_path)
+        remove_own(spark, fresh_path)
+        remove_own(spark, merged_path)
 
 
 def upsert_posts(
-    spark: SparkSession, path: str, incoming: DataFrame, live: bool = False, unique: bool = False
+    spark: SparkSession,
+    path: str,
+    incoming: DataFrame,
+    live: bool = False,
+    unique: bool = False,
+    on_change: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> list:
     """Merges ``incoming`` rows (with arrival columns) into the table at
     ``path`` so that each post id keeps only its latest arrival, also if it
     moves to another day; posts without an id count as one.  ``unique`` says
     that ``incoming`` holds each post id once.  Replaying the same rows leaves
-    the table unchanged.  Returns the days that were written."""
+    the table unchanged.  ``on_change`` gets the old and the new versions of the
+    incoming posts before they are stored.  Returns the days that were written."""
 
     def locate(fresh: DataFrame) -> DataFrame:
         stored = post_ids.stored_ids(spark, path, fresh)
@@ -199,7 +222,7 @@ def upsert_posts(
     rows = conform(incoming, live)
     if folder_exists(spark, path) and not folder_exists(spark, post_ids.ids_path(path)):
         post_ids.rebuild(read_posts(spark, path, live), path)
-    return upsert_partitions(spark, path, rows, ["post_id"], ARRIVAL, "day", unique, locate)
+    return upsert_partitions(spark, path, rows, ["post_id"], ARRIVAL, "day", unique, locate, on_change)
 
 
 def replace_posts(spark: SparkSession, path: str, posts: DataFrame) -> None:
@@ -210,7 +233,7 @@ def replace_posts(spark: SparkSession, path: str, posts: DataFrame) -> None:
         posts.write.parquet(staged)
         _write(spark.read.schema(posts.schema).parquet(staged), path, "day", "overwrite")
     finally:
-        _remove(spark, staged)
+        remove_own(spark, staged)
 
 
 def purge_posts(spark: SparkSession, path: str, removed: DataFrame) -> list:
@@ -228,4 +251,4 @@ def purge_posts(spark: SparkSession, path: str, removed: DataFrame) -> list:
         _replace(spark.read.schema(current.schema).parquet(staged), path, "day", days)
         return days
     finally:
-        _remove(spark, staged)
+        remove_own(spark, staged)

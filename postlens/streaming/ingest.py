@@ -8,15 +8,16 @@ same transform as a batch ingest and is upserted into the day-partitioned
 table.  The upsert is idempotent, so a micro-batch replayed after a failure
 leaves the table as one run would.
 
-Running views (per-day sentiment of a search, live top words) are kept as
-tables refreshed from the posts table after each batch, for the days the
-batch touched; a redelivered post is counted once, under its last version,
-and late posts land in their own day.  Request-log sessions keep one open
+Running views count a redelivered post once, under its last version, and late
+posts in their own day.  The per-day sentiment of a search is a running count:
+each batch adds its posts and takes back the versions that they replace.  Live
+top words are counted anew from the window's days after each batch.  Request-log sessions keep one open
 session of state per user and are upserted by (user, start).
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 
@@ -41,7 +42,14 @@ from postlens.sources.feeds import (
 )
 from postlens.sources.lookups import Lookups, ResolvedLookups, stop_word_list
 from postlens.functions.timefmt import day_bucket
-from postlens.sources.sinks import read_posts, table_exists, upsert_partitions, upsert_posts
+from postlens.sources.sinks import (
+    folder_exists,
+    read_posts,
+    remove_own,
+    table_exists,
+    upsert_partitions,
+    upsert_posts,
+)
 from postlens.operators import facets
 
 # Files are never ignored for being old: arrival order, not age, decides.
@@ -49,7 +57,9 @@ MAX_FILE_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def stream_files(spark: SparkSession, root: str, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, root: str, glob: str, max_files_per_trigger: int | None = None, **options: str
+) -> DataFrame:
     """Streaming ``binaryFile`` rows of new files under ``root`` matching
     ``glob``."""
     reader = (
@@ -58,6 +68,7 @@ def stream_files(spark: SparkSession, root: str, glob: str, max_files_per_trigge
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
+        .options(**options)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -66,18 +77,18 @@ def stream_files(spark: SparkSession, root: str, glob: str, max_files_per_trigge
 
 def stream_activities(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive activities of arriving ``.json.gz``/``.gson.gz`` files."""
-    lines = file_lines(stream_files(spark, root, ARCHIVE_GLOB, max_files_per_trigger))
+    lines = file_lines(stream_files(spark, root, ARCHIVE_GLOB, max_files_per_trigger), root)
     return parse_archive_lines(lines, root)
 
 
 def stream_live_lines(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, glob: str = LIVE_GLOB
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, glob: str = LIVE_GLOB, **options: str
 ) -> DataFrame:
     """(file_name, line_no, received_at, line) of arriving live ``.txt``
     files, or those of another ``glob``; half-copied ``._COPYING_`` and
     ``.tmp`` files are never read."""
-    files = stream_files(spark, root, glob, max_files_per_trigger)
-    return file_lines(files).select(
+    files = stream_files(spark, root, glob, max_files_per_trigger, **options)
+    return file_lines(files, root).select(
         relative_name(F.col("path"), root).alias("file_name"), "line_no", "received_at", "line"
     )
 
@@ -89,7 +100,7 @@ def _write_batch_side_table(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _store(
     batch: DataFrame, batch_id: int, rejects: DataFrame, quarantine_path: str,
-    posts: DataFrame, table_path: str, live: bool = False,
+    posts: DataFrame, table_path: str, live: bool = False, on_change=None,
 ) -> list | None:
     """Quarantines the rejects of a micro-batch and upserts its posts.  Returns
     the days written, or None for a batch without lines."""
@@ -98,7 +109,7 @@ def _store(
         if batch.isEmpty():
             return None
         _write_batch_side_table(rejects, quarantine_path, batch_id)
-        return upsert_posts(batch.sparkSession, table_path, posts, live=live, unique=True)
+        return upsert_posts(batch.sparkSession, table_path, posts, live=live, unique=True, on_change=on_change)
     finally:
         batch.unpersist()
 
@@ -123,18 +134,22 @@ def ingest_stream(
     lookups: Lookups | ResolvedLookups,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    on_batch=None,
+    on_change=None,
 ) -> StreamingQuery:
     """Streams archive files from ``src`` into the posts table.  Each
     non-empty micro-batch quarantines its rejects and upserts its posts.
-    ``trigger`` defaults to a 60-second processing-time trigger."""
+    ``trigger`` defaults to a 60-second processing-time trigger.
+
+    ``on_change`` is called before a batch is stored, with the batch's number and
+    the old and new versions of its posts.  A batch that is replayed after a
+    failure may find part of its posts stored already, so the first complete call
+    for a number counts."""
     resolved = lookups.collect() if isinstance(lookups, Lookups) else lookups
 
     def process(batch: DataFrame, batch_id: int) -> None:
         posts = archive_post_rows(batch, resolved, keep_arrival=True)
-        days = _store(batch, batch_id, archive_rejects(batch), quarantine_path, posts, table_path)
-        if on_batch is not None and days is not None:
-            on_batch(days)
+        changed = functools.partial(on_change, batch_id) if on_change else None
+        _store(batch, batch_id, archive_rejects(batch), quarantine_path, posts, table_path, on_change=changed)
 
     writer = (
         stream_activities(spark, src, max_files_per_trigger)
@@ -197,22 +212,10 @@ def ingest_live_stream(
         if on_batch is not None and days is not None:
             on_batch(days)
 
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", LIVE_GLOB)
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", MAX_FILE_AGE)
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if clean_source:
-        reader = reader.option("cleanSource", clean_source)
-        if clean_source == "archive":
-            reader = reader.option("sourceArchiveDir", archive_dir)
-    lines = file_lines(reader.load(src)).select(
-        relative_name(F.col("path"), src).alias("file_name"), "line_no", "received_at", "line"
-    )
+    cleaning = {"cleanSource": clean_source} if clean_source else {}
+    if clean_source == "archive":
+        cleaning["sourceArchiveDir"] = archive_dir
+    lines = stream_live_lines(spark, src, max_files_per_trigger, **cleaning)
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, trigger or {"processingTime": "60 seconds"})
 
@@ -277,33 +280,42 @@ def run_available(query: StreamingQuery) -> None:
 
 # --- running views ----------------------------------------------------------
 
-def refresh_sentiment_view(spark: SparkSession, posts_path: str, view_path: str, q: Search, days: list) -> None:
-    """Recomputes the per-day sentiment counts of ``q`` for ``days`` from the
-    posts table and replaces those days in the view table."""
-    if not days:
-        return
-    posts = read_posts(spark, posts_path).where(F.col("day").isin(days))
-    counts = _sentiment_counts(q.apply(posts), "day")
-    # A day without matches must disappear from the view: write every
-    # refreshed day, with a marker row when it has no match.
-    touched = spark.createDataFrame([(d,) for d in days], "bucket date")
-    rows = touched.join(counts, "bucket", "left").withColumn("day", F.col("bucket"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(view_path)
-    )
+VIEW_SCHEMA = "bucket date, positive bigint, negative bigint, neutral bigint, batch bigint"
+COUNTS = ("positive", "negative", "neutral")
+
+
+def _latest_counts(spark: SparkSession, view_path: str, before: int | None = None) -> DataFrame:
+    """The counts after the last batch, or the last one with a number under
+    ``before``.  Each batch keeps its own, in a small file."""
+    if not folder_exists(spark, view_path):
+        return spark.createDataFrame([], VIEW_SCHEMA).drop("batch")
+    counts = spark.read.schema(VIEW_SCHEMA).parquet(view_path)
+    if before is not None:
+        counts = counts.where(F.col("batch") < before)
+    last = counts.agg(F.max("batch")).first()[0]
+    return counts.where(F.col("batch") == F.lit(last)).drop("batch")
+
+
+def count_changes(
+    spark: SparkSession, view_path: str, q: Search, batch_id: int, old: DataFrame, new: DataFrame
+) -> str | None:
+    """Brings the per-day sentiment counts of ``q`` up to date with a batch: the
+    ``new`` versions of its posts are added, the ``old`` ones taken back.  No
+    other post is read.  Returns the folder written; None if the batch had been
+    counted before."""
+    path = os.path.join(view_path, f"batch={batch_id}")
+    if folder_exists(spark, os.path.join(path, "_SUCCESS")):
+        return None
+    taken_back = _sentiment_counts(q.apply(old), "day").select("bucket", *((-F.col(c)).alias(c) for c in COUNTS))
+    changed = _latest_counts(spark, view_path, batch_id).union(_sentiment_counts(q.apply(new), "day")).union(taken_back)
+    # Days whose last match has gone stay, so that no batch is without rows.
+    totals = changed.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in COUNTS))
+    totals.coalesce(1).write.mode("overwrite").parquet(path)
+    return path
 
 
 def read_sentiment_view(spark: SparkSession, view_path: str) -> DataFrame:
-    if not table_exists(spark, view_path):
-        return spark.createDataFrame([], "bucket date, positive bigint, negative bigint, neutral bigint")
-    return (
-        spark.read.parquet(view_path)
-        .where(F.col("positive").isNotNull())
-        .select("bucket", "positive", "negative", "neutral")
-    )
+    return _latest_counts(spark, view_path).where(sum(F.col(c) for c in COUNTS) > 0)
 
 
 def stream_sentiment_timeline(
@@ -316,16 +328,22 @@ def stream_sentiment_timeline(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Streams archive files into ``work``/posts and keeps ``work``/view
-    (per-day sentiment counts of ``q``) current after every batch."""
+    (running per-day sentiment counts of ``q``) current with every batch.  The
+    counts of the last two batches are kept."""
     posts_path = os.path.join(work, "posts")
     view_path = os.path.join(work, "view")
 
-    def refresh(days: list) -> None:
-        refresh_sentiment_view(spark, posts_path, view_path, q, days)
+    written = []
+
+    def count(batch_id: int, old: DataFrame, new: DataFrame) -> None:
+        if path := count_changes(spark, view_path, q, batch_id, old, new):
+            written.append(path)
+        if len(written) > 2:
+            remove_own(spark, written.pop(0))
 
     return ingest_stream(
         spark, src, posts_path, os.path.join(work, "rejects"), os.path.join(work, "checkpoint"),
-        lookups, trigger, max_files_per_trigger, on_batch=refresh,
+        lookups, trigger, max_files_per_trigger, on_change=count,
     )
 
 

@@ -1,3 +1,4 @@
+import functools
 import glob
 import gzip
 import os
@@ -6,6 +7,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from postlens.operators import facets
+from postlens.operators.search import Search
 from postlens.plans import ingest, jobs
 from postlens.sources import feeds, sinks
 from postlens.sources.lookups import Lookups
@@ -201,3 +204,48 @@ def test_all_files_that_were_read_are_cleaned_up(spark, tmp_path):
     assert sorted(f.name for f in src.iterdir() if not f.name.startswith(".")) == ["d0.txt.tmp", "d10.txt.tmp"]
     ids = sorted(int(r.post_id) for r in sinks.read_posts(spark, folders[0], live=True).collect())
     assert ids == [0, 1, 2, 10, 11, 12]
+
+
+def test_feed_files_are_read_in_pieces(spark, tmp_path, monkeypatch):
+    """Lines keep their numbers across pieces; Spark never holds a file's bytes."""
+    monkeypatch.setattr(feeds, "LINES_AT_ONCE", 3)
+    monkeypatch.setattr(feeds, "CHARACTERS_AT_ONCE", 10)
+    pieces = list(feeds.pieces_of(iter(["a", "b", "c", "d", "long enough alone", "e", None])))
+    assert [[n for n, _ in p] for p in pieces] == [[1, 2, 3], [4, 5], [6, 7]]
+    (tmp_path / "a folder").mkdir()
+    (tmp_path / "a folder" / "50% é.txt").write_bytes(b"one\r\ntwo\n\nlast")
+    (tmp_path / "empty.txt").write_bytes(b"")
+    (tmp_path / "packed.txt").write_bytes(gzip.compress(b"x\n") + gzip.compress(b"y\n"))
+    lines = feeds.read_live_files(spark, str(tmp_path))
+    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    assert got == [("a folder/50% é.txt", n, t) for n, t in enumerate(["one", "two", "", "last"], 1)] + [
+        ("packed.txt", 1, "x"), ("packed.txt", 2, "y")
+    ]
+    assert "content" not in lines._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
+def test_files_that_python_cannot_open_are_read_by_spark(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.feeds.link./in", f"file://{tmp_path}")
+    assert not feeds.opens_in_tasks(spark, "viewfs://feeds/in")
+    assert sorted(r.line for r in feeds.read_live_files(spark, "viewfs://feeds/in").collect()) == ["one", "two"]
+
+
+def test_running_counts_take_back_replaced_versions(spark, small, tmp_path):
+    """A post that changes its text, its day or both is counted once; a replayed
+    batch is not counted again."""
+    lk = Lookups.from_tables(spark, small).collect()
+    table, view, q = str(tmp_path / "posts"), str(tmp_path / "view"), Search(include="rain")
+    batches = [
+        [("1", "rain", 1, 1), ("2", "rain good", 1, 2), ("3", "sun", 2, 3), (None, "rain", 2, 4)],
+        [("1", "rain", 3, 5), ("2", "sun", 1, 6), ("3", "rain", 2, 7), (None, "rain", 4, 8)],
+        [("1", "sun", 3, 0), ("4", "rain", 1, 9)],
+    ]
+    for number, batch in enumerate(batches):
+        posts = ingest.archive_post_rows(_activities(spark, *batch), lk, keep_arrival=True)
+        count = functools.partial(streaming.count_changes, spark, view, q, number)
+        for _ in range(2):
+            sinks.upsert_posts(spark, table, posts, unique=True, on_change=count)
+        want = facets.sentiment_timeline(sinks.read_posts(spark, table), q)
+        assert sorted(streaming.read_sentiment_view(spark, view).collect()) == sorted(want.collect())
+    assert sorted(r.bucket.day for r in want.collect()) == [1, 2, 3, 4]
