@@ -1,12 +1,16 @@
 """Quality rules: fixed limits, then robust multivariate outliers.
 
 Each document becomes a short vector of transformed text statistics.  For
-every (language, source) the minimum-covariance-determinant estimate of
-centre and spread is found by concentration steps: keep the share of documents
-closest to the current centre, re-estimate from them, repeat.  Documents
-further away than ``cutoff`` (in Mahalanobis distance) are rejected.  Groups too
-small for an estimate are judged by that of all documents of their language, or
-of all documents if the language has too few as well.
+every (language, source), every language and all documents together, the
+minimum-covariance-determinant estimate of centre and spread is found by
+concentration steps: keep the share of documents closest to the current centre,
+re-estimate from them, repeat.  Of several starts, the one that ends with the
+smallest determinant counts.
+
+A document is judged by its source's estimate, blended with that of its language,
+and that in turn with that of all documents, each by its number of documents.  So
+a small source leans on its language, and no verdict jumps when a source grows.
+Documents further away than ``cutoff`` (in Mahalanobis distance) are rejected.
 
 Every step is a grouped aggregate over the statistics of all documents with
 map-side partial sums, so one source with a third of all rows is no heavier
@@ -52,19 +56,18 @@ CORE_SHARE = 0.75
 #: What the spread of that core is multiplied by to be the spread of all, for
 #: normally distributed statistics.
 CONSISTENCY = CORE_SHARE / chi_square_share(chi_square_quantile(CORE_SHARE, len(COUNTS)), len(COUNTS) + 2)
-#: Usual spread of each statistic: where the estimates start, and what they lean
-#: on with the weight of ``USUAL_WEIGHT`` documents.
+#: Usual spread of each statistic: where one start begins, and what the estimate of
+#: all documents leans on.
 USUAL = np.array([0.6, 0.12, 0.2, 0.5, 0.2])
-USUAL_WEIGHT = 5
+#: An estimate leans on the wider one with the weight of this many documents.
+LEAN = 30
 #: Added to the spread, as a statistic may be the same in a whole group: then a
 #: single symbol, line or phrase is no outlier yet.
 FLOOR = np.array([0.1, 0.03, 0.1, 0.2, 0.08])
 #: Share of normally distributed documents that are kept.
-KEPT_SHARE = 0.999
+KEPT_SHARE = 0.9999
 CUTOFF = math.sqrt(chi_square_quantile(KEPT_SHARE, len(COUNTS)))
 STEPS = 3
-#: Groups with fewer sound documents are judged by those of their language.
-MIN_GROUP = 30
 
 
 def count_statistics(docs: DataFrame) -> DataFrame:
@@ -115,108 +118,122 @@ def _distance(center: str, precision: str) -> Column:
     return sum(terms[1:], terms[0])
 
 
-def _estimate(moments: pd.DataFrame) -> pd.DataFrame:
-    """Centre and precision from summed first and second moments."""
-    p = len(FLOOR)
-    n = moments["n"].to_numpy(float)
-    first = np.array(moments["first"].tolist(), float).reshape(-1, p)
-    second = np.array(moments["second"].tolist(), float).reshape(-1, p, p)
-    mean = first / n[:, None]
-    cov = second / n[:, None, None] - mean[:, :, None] * mean[:, None, :]
-    weight = (n / (n + USUAL_WEIGHT))[:, None, None]
-    cov = weight * CONSISTENCY * cov + (1 - weight) * np.diag(USUAL**2) + np.diag(FLOOR**2)
-    return pd.DataFrame(
-        {"center": list(mean), "precision": [np.linalg.inv(c).ravel() for c in cov]}
-    )
-
-
-def _grouped(df: DataFrame) -> DataFrame:
-    """Count and moments of the vectors of each pool."""
+def _estimate(n: pd.Series, first: pd.Series, second: pd.Series) -> pd.DataFrame:
+    """Centre, spread, precision and determinant from summed first and second
+    moments."""
     p = len(FLOOR)
-    return df.groupBy("pool").agg(
+    count = n.to_numpy(float)
+    mean = np.array(first.tolist(), float).reshape(-1, p) / count[:, None]
+    cov = np.array(second.tolist(), float).reshape(-1, p, p) / count[:, None, None]
+    cov = CONSISTENCY * (cov - mean[:, :, None] * mean[:, None, :])
+    held = cov + np.diag(FLOOR**2)
+    return pd.DataFrame({
+        "center": list(mean),
+        "spread": list(cov.reshape(-1, p * p)),
+        "precision": list(np.linalg.inv(held).reshape(-1, p * p)),
+        "determinant": np.linalg.det(held),
+    })
+
+
+def _estimates(df: DataFrame, *keys: str) -> DataFrame:
+    """(keys, n, center, spread, precision, determinant) of the vectors of each key."""
+    p = range(len(FLOOR))
+    shape = "center array<double>, spread array<double>, precision array<double>, determinant double"
+    moments = df.groupBy(*keys).agg(
         F.count("*").alias("n"),
-        F.array(*(F.sum(f"v{i}") for i in range(p))).alias("first"),
-        F.array(
-            *(F.sum(F.col(f"v{min(i, j)}") * F.col(f"v{max(i, j)}")) for i in range(p) for j in range(p))
-        ).alias("second"),
-    )
-
-
-def pools(stats: DataFrame) -> DataFrame:
-    """(g_lang, g_source, pool, feeds) of every language and source: the pool of
-    documents that judges theirs, and the pools that theirs are part of."""
-    groups = stored(
-        stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n")), "outlier-members"
-    )
-    small = F.col("n") < MIN_GROUP
-    languages = groups.groupBy(F.col("lang").alias("l")).agg(F.sum("n").alias("of_lang"), F.max(small).alias("lends"))
-    rare = F.col("of_lang") < MIN_GROUP
-    whole = languages.agg(F.max(rare).alias("lends_all"))
-    own = F.concat(F.lit("source "), F.to_json(F.struct("lang", "source")))
-    language = F.concat(F.lit("language "), F.to_json(F.struct("lang")))
-    feeds = F.array(
-        F.when(~small, own), F.when(F.col("lends") & ~rare, language), F.when(F.col("lends_all"), F.lit("all"))
+        F.array(*(F.sum(f"v{i}") for i in p)).alias("first"),
+        F.array(*(F.sum(F.col(f"v{min(i, j)}") * F.col(f"v{max(i, j)}")) for i in p for j in p)).alias("second"),
     )
-    return stored(
-        groups.join(languages, F.col("lang").eqNullSafe(F.col("l"))).crossJoin(F.broadcast(whole)).select(
-            F.col("lang").alias("g_lang"),
-            F.col("source").alias("g_source"),
-            F.when(~small, own).when(~rare, language).otherwise("all").alias("pool"),
-            F.array_compact(feeds).alias("feeds"),
-        ),
-        "outlier-pools",
-    )
-
-
-def _with_pools(df: DataFrame, groups: DataFrame) -> DataFrame:
-    same = df["lang"].eqNullSafe(groups["g_lang"]) & df["source"].eqNullSafe(groups["g_source"])
-    return df.join(groups, same).drop("g_lang", "g_source")
+    found = F.pandas_udf(_estimate, shape)("n", "first", "second")
+    return moments.select(*keys, "n", found.alias("e")).select(*keys, "n", "e.*")
 
 
 def robust_pools(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant centre and precision per pool."""
-    p = len(FLOOR)
-    shape = "center array<double>, precision array<double>"
-    estimate = F.pandas_udf(
-        lambda n, first, second: _estimate(pd.DataFrame({"n": n, "first": first, "second": second})), shape
-    )
-    start = vectors.groupBy("pool").agg(
-        F.array(*(F.percentile_approx(f"v{i}", 0.5, 1000).cast("double") for i in range(p))).alias("center")
-    )
+    """(pool, n, center, spread): the minimum-covariance-determinant estimate of
+    each pool of vectors, from the ``n`` vectors at its core.
+
+    One start is the median with the usual spread, the other the mean and
+    covariance of the whole pool."""
     flat = F.array(*(F.lit(float(x)) for x in np.diag(1 / USUAL**2).ravel()))
-    found = stored(start.withColumn("precision", flat), "outlier-estimates")
+    medians = F.array(*(F.percentile_approx(f"v{i}", 0.5, 1000).cast("double") for i in range(len(FLOOR))))
+    usual = vectors.groupBy("pool").agg(medians.alias("center")).select(
+        "pool", F.lit(0).alias("start"), "center", flat.alias("precision")
+    )
+    whole = _estimates(vectors, "pool").select("pool", F.lit(1).alias("start"), "center", "precision")
+    found = stored(usual.union(whole), "outlier-estimates")
     for _ in range(STEPS):
-        near = vectors.join(found, "pool").withColumn("d2", _distance("center", "precision"))
-        reach = stored(
-            near.groupBy("pool").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("reach")), "outlier-reach"
+        near = vectors.join(found.select("pool", "start", "center", "precision"), "pool").withColumn(
+            "d2", _distance("center", "precision")
         )
-        core = near.join(reach, "pool").where("d2 <= reach")
-        found = stored(
-            _grouped(core).select("pool", estimate("n", "first", "second").alias("e")).select("pool", "e.*"),
-            "outlier-estimates",
+        reach = stored(
+            near.groupBy("pool", "start").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("reach")),
+            "outlier-reach",
         )
-    return found
+        core = near.join(reach, ["pool", "start"]).where("d2 <= reach")
+        found = stored(_estimates(core, "pool", "start"), "outlier-estimates")
+    best = F.min_by(F.struct("n", "center", "spread"), F.struct("determinant", "start"))
+    return found.groupBy("pool").agg(best.alias("b")).select("pool", "b.*")
+
+
+def blend(levels: list) -> tuple[np.ndarray, np.ndarray] | None:
+    """Centre and spread of estimates (n, centre, spread in one array) from the
+    widest to the narrowest, each leaning on the one before."""
+    p = len(FLOOR)
+    center, spread = None, np.diag(USUAL**2)
+    for level in levels:
+        n, own, own_spread = level[0], level[1 : p + 1], level[p + 1 :].reshape(p, p)
+        center = own if center is None else center
+        share, off = n / (n + LEAN), own - center
+        spread = share * own_spread + (1 - share) * spread + share * (1 - share) * np.outer(off, off)
+        center = center + share * off
+    return None if center is None else (center, spread)
+
+
+def _blended(levels: pd.Series) -> pd.DataFrame:
+    found = [blend([np.asarray(level, float) for level in each]) for each in levels]
+    return pd.DataFrame({
+        "center": [f and f[0] for f in found],
+        "precision": [f and np.linalg.inv(f[1] + np.diag(FLOOR**2)).ravel() for f in found],
+    })
+
+
+def judges(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """(of_source, center, precision) of each group, given as the names of its
+    pools: ``of_source``, ``of_lang`` and ``of_all``."""
+    names = ["of_all", "of_lang", "of_source"]
+    for name in names:
+        level = F.concat(F.array(F.col("n").cast("double")), "center", "spread")
+        groups = groups.join(found.select(F.col("pool").alias(name), level.alias(f"{name}_level")), name, "left")
+    levels = F.array_compact(F.array(*(f"{name}_level" for name in names)))
+    blended = F.pandas_udf(_blended, "center array<double>, precision array<double>")(levels)
+    return groups.select("of_source", blended.alias("b")).select("of_source", "b.*")
 
 
 def judge_documents(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """One row per document: doc_id, the five counts, ``base_failed`` (a fixed
-    limit), ``kept`` and ``distance`` from the centre of its group, or of the
-    larger one that judges it.
+    limit), ``kept`` and ``distance`` from the centre that judges its source.
 
     Null language and null source form groups of their own.  Repeated rows are
     judged alike.  There is no distance if all documents fail the fixed limits.
     An empty table gives an empty result.
     """
+    pools = {
+        "of_source": F.concat(F.lit("source "), F.to_json(F.struct("lang", "source"))),
+        "of_lang": F.concat(F.lit("language "), F.to_json(F.struct("lang"))),
+        "of_all": F.lit("all"),
+    }
+    vector = {f"v{i}": v for i, v in enumerate(_vector())}
     stats = count_statistics(docs).withColumn("base_failed", failed_limits())
-    stats = stored(
-        stats.withColumns({f"v{i}": v for i, v in enumerate(_vector())}), "outlier-statistics"
-    )
-    groups = pools(stats)
-    values = [f"v{i}" for i in range(len(FLOOR))]
-    sound = _with_pools(stats.where(~F.col("base_failed")), groups)
-    vectors = stored(sound.select(F.explode("feeds").alias("pool"), *values), "outlier-vectors")
-    judged = _with_pools(stats, groups).join(robust_pools(vectors), "pool", "left").withColumn(
+    stats = stored(stats.withColumns(vector | pools), "outlier-statistics")
+    sound = stats.where(~F.col("base_failed"))
+    vectors = stored(sound.select(F.explode(F.array(*pools)).alias("pool"), *vector), "outlier-vectors")
+    judging = stored(judges(stats.select(*pools).distinct(), robust_pools(vectors)), "outlier-judges")
+    judged = stats.join(judging, "of_source", "left").withColumn(
         "distance", F.sqrt(F.greatest(_distance("center", "precision"), F.lit(0.0)))
     )
-    kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
-    return judged.select("doc_id", *COUNTS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), "distance")
+    # Without a centre there is no distance.
+    distance = F.when(F.col("center").isNotNull(), F.col("distance"))
+    kept = ~F.col("base_failed") & (distance <= cutoff)
+    return judged.select(
+        "doc_id", *COUNTS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), distance.alias("distance")
+    )

@@ -199,6 +199,38 @@ def test_one_unusual_statistic_is_enough(spark):
     assert not got[402].kept
 
 
+def test_the_core_has_the_smallest_determinant(spark):
+    """Compared with concentration steps from many random starts."""
+    draw = np.random.default_rng(4)
+    mixing_matrix = draw.normal(size=(5, 5)) * 0.3
+    points = np.vstack([draw.normal(size=(320, 5)) @ mixing_matrix, draw.normal(3, 0.1, size=(80, 5))])
+    held = lambda cov: np.linalg.det(cov * outliers.CONSISTENCY + np.diag(outliers.FLOOR**2))
+    least = np.inf
+    for _ in range(50):
+        core = points[draw.choice(len(points), 6, replace=False)]
+        for _ in range(30):
+            off = points - core.mean(axis=0)
+            near = np.linalg.inv(np.cov(core.T, bias=True) + np.diag(outliers.FLOOR**2))
+            d2 = np.einsum("ni,ij,nj->n", off, near, off)
+            core = points[np.argsort(d2)[:300]]
+        least = min(least, held(np.cov(core.T, bias=True)))
+    rows = [("p", *map(float, x)) for x in points]
+    got = outliers.robust_pools(spark.createDataFrame(rows, "pool string, " + ", ".join(f"v{i} double" for i in range(5)))).first()
+    assert 295 <= got.n <= 305
+    spread = np.array(got.spread).reshape(5, 5) / outliers.CONSISTENCY
+    assert held(spread) <= 1.1 * least
+    assert np.abs(got.center).max() < 0.2
+
+
+def test_estimates_move_from_the_wider_to_the_own_as_a_source_grows():
+    level = lambda n, at, spread: np.concatenate([[n], np.full(5, at), (np.eye(5) * spread).ravel()])
+    centers, spreads = zip(*(outliers.blend([level(1e6, 0.0, 1.0), level(n, 1.0, 0.1)]) for n in range(0, 3000)))
+    at = np.array(centers)[:, 0]
+    assert at[0] == 0 and at[-1] > 0.98 and 0 < np.diff(at).max() < 0.04 and np.diff(at).min() > 0
+    assert np.abs(np.diff(np.array(spreads)[:, 0, 0])).max() < 0.05
+    assert outliers.blend([]) is None
+
+
 def test_chi_square_and_consistency():
     assert abs(outliers.chi_square_quantile(0.975, 5) - 12.8325) < 1e-3
     normal = np.random.default_rng(1).normal(size=(200_000, 5))
