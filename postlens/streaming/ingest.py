@@ -336,7 +336,7 @@ def stream_sentiment_timeline(
     written = []
 
     def count(batch_id: int, old: DataFrame, new: DataFrame) -> None:
-        if path := count_changes(spark, view_path, q, batch_id, old, new):
+        if path := count_changes(new.sparkSession, view_path, q, batch_id, old, new):
             written.append(path)
         if len(written) > 2:
             remove_own(spark, written.pop(0))
