@@ -137,7 +137,7 @@ def _replace(rows: DataFrame, path: str, partition: str, values: list) -> None:
         rows.limit(0).drop(partition).write.mode("overwrite").parquet(f"{path}/{partition}={value}")
 
 
-def _with_keys_of(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+def rows_with_keys_of(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key occurs in ``others``; null equals null."""
     keys = others.select(*(F.col(c).alias(f"_key_{c}") for c in key)).distinct()
     same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key]
@@ -189,7 +189,7 @@ def upsert_partitions(
         _latest_by_all(current.unionByName(fresh), key, order).write.parquet(merged_path)
         merged = spark.read.schema(incoming.schema).parquet(merged_path)
         if on_change:
-            on_change(_with_keys_of(current, fresh, key), _with_keys_of(merged, fresh, key))
+            on_change(rows_with_keys_of(current, fresh, key), rows_with_keys_of(merged, fresh, key))
         _replace(merged, path, partition, touched)
         return touched
     finally:

@@ -98,7 +98,7 @@ def _write_batch_side_table(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
 
-def _store(
+def store_batch(
     batch: DataFrame, batch_id: int, rejects: DataFrame, quarantine_path: str,
     posts: DataFrame, table_path: str, live: bool = False, on_change=None,
 ) -> list | None:
@@ -149,7 +149,7 @@ def ingest_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         posts = archive_post_rows(batch, resolved, keep_arrival=True)
         changed = functools.partial(on_change, batch_id) if on_change else None
-        _store(batch, batch_id, archive_rejects(batch), quarantine_path, posts, table_path, on_change=changed)
+        store_batch(batch, batch_id, archive_rejects(batch), quarantine_path, posts, table_path, on_change=changed)
 
     writer = (
         stream_activities(spark, src, max_files_per_trigger)
@@ -177,7 +177,7 @@ def ingest_envelope_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         posts = envelope_post_rows(batch, resolved, keep_arrival=True)
-        _store(batch, batch_id, split_rejects(batch), quarantine_path, posts, table_path)
+        store_batch(batch, batch_id, split_rejects(batch), quarantine_path, posts, table_path)
 
     lines = stream_live_lines(spark, src, max_files_per_trigger, suffix_glob(suffixes))
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -208,7 +208,7 @@ def ingest_live_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         posts = live_post_rows(batch, stop_words, keep_arrival=True)
-        days = _store(batch, batch_id, split_rejects(batch), quarantine_path, posts, table_path, live=True)
+        days = store_batch(batch, batch_id, split_rejects(batch), quarantine_path, posts, table_path, live=True)
         if on_batch is not None and days is not None:
             on_batch(days)
 
