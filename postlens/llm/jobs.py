@@ -81,8 +81,10 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents hold passages of benchmark items."""
-    return phrase_index.find_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    """Which documents hold passages of benchmark items, and which hold their words
+    close together (``near_items``)."""
+    docs, items = read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark")
+    return phrase_index.find_passages(docs, items, phrase_index.WITHIN)
 
 
 def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ consecutive words of a benchmark item occur, only the postings of the rarest
 terms of each such window are stored.  Less the term's place in the item, the
 postings of one occurrence agree on where the item would begin; documents
 where the rare terms agree are candidates, and comparing the words themselves
-settles which windows occur.
+settles which windows occur.  Where two rare terms of an item merely stand close to
+each other, its words may be there in another order, or with others in between.
 
 All of it is DataFrame expressions.  Terms are joined by broadcast only while
 their number is under ``MOST_BROADCAST``; beyond that the join shuffles.
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from postlens.llm.tables import stored
 
 WINDOW = 10
+#: Consecutive words of a document that hold all words of a window in a proximity match.
+WITHIN = 2 * WINDOW
 #: Rarest places of each window that are looked up.
 RARE = 2
 MOST_BROADCAST = 1_000_000
@@ -60,7 +63,8 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rare_places(items: DataFrame, counts: DataFrame, rare: int = RARE) -> DataFrame:
-    """(no, size, place, term): the ``rare`` rarest places of every window.
+    """(no, size, place, term, alone): the ``rare`` rarest places of every window.
+    ``alone`` says that the rare places of some window hold this term only.
     Windows with a term that no document has are left out."""
     places = items.select("no", "size", F.size("item").alias("words"), F.posexplode("item").alias("place", "term"))
     counted = places.join(counts, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
@@ -73,7 +77,8 @@ def rare_places(items: DataFrame, counts: DataFrame, rare: int = RARE) -> DataFr
             {"rank": F.row_number().over(own.orderBy("n", "place")), "least": F.min("n").over(own)}
         )
         .where((F.col("rank") <= rare) & (F.col("least") > 0))
-        .select("no", "size", "place", "term").distinct()
+        .withColumn("alone", F.min("term").over(own) == F.max("term").over(own))
+        .groupBy("no", "size", "place", "term").agg(F.max("alone").alias("alone"))
     )
 
 
@@ -120,36 +125,69 @@ def search_index(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFram
     return stored(postings(docs, stored(places.select("term").distinct(), "phrase-rare")), "postings"), places, items
 
 
-def near_matches(index: DataFrame, places: DataFrame, within: int = 2 * WINDOW) -> DataFrame:
-    """(doc, no, at): proximity matches, where all rare terms of an item
-    stand within ``within`` words, in any order."""
-    terms = places.select("no", "term").distinct()
-    needed = terms.groupBy("no").agg(F.count("*").alias("needed"))
-    ahead = Window.partitionBy("doc", "no").orderBy("at").rangeBetween(0, within - 1)
-    met = index.join(_small(terms), "term").withColumn("near", F.size(F.collect_set("term").over(ahead)))
-    return met.join(needed, "no").where("near = needed").select("doc", "no", "at").distinct()
+def close_terms(index: DataFrame, places: DataFrame, within: int = WITHIN) -> DataFrame:
+    """(doc, no, at): where two rare terms of an item stand within ``within`` words of
+    a document, in any order, or one that is the only rare term of a window."""
+    terms = places.groupBy("no", "term").agg(F.max("alone").alias("alone"))
+    ahead = Window.partitionBy("doc", "no").orderBy("at")
+    following = index.join(_small(terms), "term").withColumns(
+        {"next": F.lead("term").over(ahead), "gap": F.lead("at").over(ahead) - F.col("at")}
+    )
+    close = (F.col("next") != F.col("term")) & (F.col("gap") < within)
+    return following.where(F.col("alone") | close).select("doc", "no", "at")
+
+
+def _near(words: Column, close: Column, within: int) -> Column:
+    """The ids of items that have a window whose words all stand within ``within``
+    consecutive words around a place."""
 
+    def all_in(window: Column, start: Column, length: int) -> Column:
+        return F.size(F.array_except(window, F.slice(words, start + 1, length))) == 0
+
+    def check(c: Column) -> Column:
+        first = F.greatest(F.lit(0), c["at"] - within + 1)
+        windows = F.transform(
+            F.sequence(F.lit(0), F.size(c["item"]) - c["size"]), lambda w: F.slice(c["item"], w + 1, c["size"])
+        )
+        # Most windows are ruled out by the wider surroundings.
+        around = F.filter(windows, lambda w: all_in(w, first, 2 * within - 1))
+        return F.exists(around, lambda w: F.exists(F.sequence(first, c["at"]), lambda s: all_in(w, s, within)))
 
-def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+    return F.array_distinct(F.transform(F.filter(close, check), lambda c: c["item_id"]))
+
+
+def find_passages(docs: DataFrame, items: DataFrame, within: int | None = None) -> DataFrame:
     """One row per document: doc_id, n_words, ``n_hit`` (words inside any
     occurrence of ``WINDOW`` consecutive item words), n_items, items_sha256
     (of the sorted item ids, comma-joined) and ``contaminated``.
 
+    With ``within`` set, ``near_items`` lists the ids of proximity matches as well:
+    items of which ``WINDOW`` consecutive words all stand within that many words of the
+    document, in any order.  Exact matches are among them if ``within`` is no smaller
+    than ``WINDOW``.
+
     Items of fewer words are one window; null and wordless items match
     nothing.  Null texts have no words.  Repeated documents are judged alike;
     without items no document is hit; an empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
     index, places, items = search_index(docs, items)
-    found = alignments(index, places).join(_small(items), "no").groupBy("doc").agg(
-        F.collect_set(F.struct("item_id", "item", "size", "begin")).alias("found")
+    met = alignments(index, places).withColumn("at", F.lit(None).cast("int"))
+    if within:
+        met = met.unionByName(close_terms(index, places, within), allowMissingColumns=True)
+    found = met.join(_small(items), "no").groupBy("doc").agg(
+        F.collect_set(F.struct("item_id", "item", "size", "begin", "at")).alias("found")
     )
     joined = docs.withColumn("doc", F.xxhash64("doc_id")).join(found, "doc", "left")
 
+    aligned = F.filter("found", lambda c: c["begin"].isNotNull())
+    close = F.filter("found", lambda c: c["at"].isNotNull())
+
     def judge(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.when(F.col("found").isNotNull(), _found(words, F.col("found"))).alias("hits"),
+            F.when(F.col("found").isNotNull(), _found(words, aligned)).alias("hits"),
+            *([F.when(F.col("found").isNotNull(), _near(words, close, within)).alias("near")] if within else []),
         )
 
     # The one-element array makes Spark split each text once.
@@ -157,11 +195,17 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     ids = F.coalesce(F.array_sort(F.array_distinct(F.col("r.hits.item_id"))), none)
     hit = F.coalesce(F.size(F.array_distinct(F.flatten(F.col("r.hits.hit")))), F.lit(0))
-    return judged.select("doc_id", "r.n_words", F.greatest(hit, F.lit(0)).cast("long").alias("n_hit"), ids.alias("ids")).select(
+    near = {"near_items": F.array_sort(F.coalesce(F.col("r.near"), none))} if within else {}
+    counted = judged.select(
+        "doc_id", "r.n_words", F.greatest(hit, F.lit(0)).cast("long").alias("n_hit"), ids.alias("ids"),
+        *(c.alias(name) for name, c in near.items()),
+    )
+    return counted.select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        *near,
     )

@@ -128,7 +128,8 @@ def test_benchmark_passages_equal_brute_force(spark, docs):
         w = words(text)
         for i in range(len(w) - min(10, len(w)) + 1 if w else 0):
             windows[tuple(w[i : i + 10])].add(item)
-    got = by_id(phrase_index.find_passages(docs, table))
+    got = by_id(phrase_index.find_passages(docs, table, within=14))
+    only_near = 0
     for r in docs.collect():
         w, hit, found = words(r.text), set(), set()
         for size in {len(k) for k in windows}:
@@ -139,15 +140,19 @@ def test_benchmark_passages_equal_brute_force(spark, docs):
         g = got[r.doc_id]
         assert (g.n_words, g.n_hit, g.n_items, g.contaminated) == (len(w), len(hit), len(found), bool(hit)), r.text
         assert g.items_sha256 == hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
-
-
-def test_rare_terms_near_each_other(spark):
-    docs = documents(spark, ["zebra runs past the quiet old lion", "zebra " + "and " * 30 + "lion", "lion only"])
-    items = spark.createDataFrame([("a", "the zebra and lion")], "item_id string, text string")
-    index, places, _ = phrase_index.search_index(docs, items)
-    near = phrase_index.near_matches(index, places, within=8).select("doc").distinct()
-    first = docs.where("doc_id = 0").select(F.xxhash64("doc_id").alias("doc"))
-    assert near.collect() == first.collect()
+        stretches = [set(w[i : i + 14]) for i in range(max(1, len(w) - 13))]
+        near = {item for k, own in windows.items() if any(set(k) <= s for s in stretches) for item in own}
+        assert g.near_items == sorted(near), r.text
+        only_near += len(near - found)
+    assert only_near
+
+
+def test_words_of_an_item_near_each_other(spark):
+    docs = documents(spark, ["and so a lion saw the quiet old zebra", "the zebra " + "and " * 30 + "lion", "lion only"])
+    items = spark.createDataFrame([("a", "the zebra and lion"), ("b", "lion lion")], "item_id string, text string")
+    got = by_id(phrase_index.find_passages(docs, items, within=9))
+    assert [got[i].near_items for i in range(3)] == [["a", "b"], ["b"], ["b"]]
+    assert not any(r.contaminated for r in got.values())
 
 
 def test_base_counts():
