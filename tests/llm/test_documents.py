@@ -107,6 +107,12 @@ def test_crowded_signatures_lose_no_link(spark):
     assert groups[0] == groups[1] and len(groups[0]) > 30
 
 
+def test_signatures_of_a_small_table_are_not_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fp"))
+    plan = near_copies.links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 101), (100, 101)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
