@@ -249,3 +249,16 @@ def test_running_counts_take_back_replaced_versions(spark, small, tmp_path):
         want = facets.sentiment_timeline(sinks.read_posts(spark, table), q)
         assert sorted(streaming.read_sentiment_view(spark, view).collect()) == sorted(want.collect())
     assert sorted(r.bucket.day for r in want.collect()) == [1, 2, 3, 4]
+
+
+def test_a_stream_lists_many_files_in_few_tasks(spark, tmp_path):
+    usual = spark.conf.get(streaming.LISTING_TASKS)
+    try:
+        spark.conf.set(streaming.LISTING_TASKS, 10_000)
+        streaming.stream_live_lines(spark, str(tmp_path))
+        assert int(spark.conf.get(streaming.LISTING_TASKS)) == 4 * spark.sparkContext.defaultParallelism
+        spark.conf.set(streaming.LISTING_TASKS, 1)
+        streaming.stream_live_lines(spark, str(tmp_path))
+        assert spark.conf.get(streaming.LISTING_TASKS) == "1"
+    finally:
+        spark.conf.set(streaming.LISTING_TASKS, usual)
