@@ -5,6 +5,7 @@ import os
 import tempfile
 import uuid
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from postlens.operators import facets
@@ -262,3 +263,16 @@ def test_a_stream_lists_many_files_in_few_tasks(spark, tmp_path):
         assert spark.conf.get(streaming.LISTING_TASKS) == "1"
     finally:
         spark.conf.set(streaming.LISTING_TASKS, usual)
+
+
+def test_small_files_are_read_together(spark, tmp_path):
+    """A stream reads many small files in a few tasks, and a task hands their lines
+    on together."""
+    for n in range(300):
+        (tmp_path / f"{n}.txt").write_text("one\ntwo\n")
+    files = pd.DataFrame({"path": [f"file:{tmp_path}/{n}.txt" for n in range(300)], "modificationTime": pd.Timestamp(0)})
+    (frame,) = feeds._numbered_lines(iter([files]))
+    assert frame["line"].tolist() == ["one", "two"] * 300 and frame["line_no"].tolist() == [1, 2] * 300
+    most = 4 * spark.sparkContext.defaultParallelism
+    stream = streaming.stream_files(spark, str(tmp_path), "*.txt")
+    assert f"Repartition {most}, false" in stream._jdf.queryExecution().analyzed().toString()
