@@ -50,6 +50,21 @@ def test_professions_rules(spark):
     ]
 
 
+def test_many_profession_rules(spark):
+    """Rules are found in their order, also when they overlap, share a pass with
+    others or refer to their own groups."""
+    rules = tuple((n, f"job{n}", f"P{n}", n % 2 == 0) for n in range(20))
+    rules += ((20, "(a)\\1", "Twice", False), (21, "job3 at sea", "Sailor", False), (22, "(?<x>b)\\k<x>", "Named", False))
+    df = spark.createDataFrame([("JOB3 at sea, job12, job1",), ("AA bb JOB12 job20",), ("job",)], "bio string")
+    tagged = enrich.tag_professions(df, rules)
+    got = [[(p.profession, p.keyword) for p in r.professions] for r in tagged.collect()]
+    assert got == [
+        [("P1", "job1"), ("P3", "job3"), ("P12", "job12"), ("Sailor", "job3 at sea")], [("Twice", "aa"), ("Named", "bb")], [],
+    ]
+    # Rules that can share a pass do.
+    assert "(?i:job1)|(?:job2)" in tagged._jdf.queryExecution().analyzed().toString()
+
+
 def test_time_buckets_ignore_session_zone(spark, small):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:

@@ -276,3 +276,16 @@ def test_small_files_are_read_together(spark, tmp_path):
     most = 4 * spark.sparkContext.defaultParallelism
     stream = streaming.stream_files(spark, str(tmp_path), "*.txt")
     assert f"Repartition {most}, false" in stream._jdf.queryExecution().analyzed().toString()
+
+
+def test_latest_posts_are_compared_after_they_are_spread(spark):
+    """Whole posts are sorted once, by all tasks; posts without an id count as one."""
+    posts = spark.createDataFrame(
+        [("a", "old", 1), ("a", "new", 2), ("b", "x", 1), (None, "old", 1), (None, "new", 3), (None, "old", 2)],
+        "post_id string, text string, _received_at int",
+    ).withColumns({"_source": F.lit("f"), "_line_no": F.lit(1), "_position": F.lit(0)})
+    latest = sinks.latest_posts(posts)
+    assert {(r.post_id, r.text) for r in latest.collect()} == {("a", "new"), ("b", "x"), (None, "new")}
+    assert latest.count() == 3
+    named = latest.where("post_id is not null")
+    assert named.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
