@@ -289,3 +289,7 @@ def test_latest_posts_are_compared_after_they_are_spread(spark):
     assert latest.count() == 3
     named = latest.where("post_id is not null")
     assert named.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_appended_posts_are_enriched_by_all_tasks(spark, small):
+    assert jobs.enrich_posts_rows(spark, small).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
