@@ -40,6 +40,14 @@ def test_odd_texts(spark):
     assert got == [tokenize_slow(t) for t in texts]
 
 
+def test_plain_words_are_passed_over_together(spark):
+    text = "plain words, #in a row :) mr. end"
+    found = F.regexp_extract_all(F.lit(text), F.lit(tx.PROTECTED), 0)
+    assert spark.range(1).select(found).first()[0] == ["plain words, #in a row ", ":)", "mr.", "end"]
+    # Many words are no deeper search than a few.
+    assert _tokens(spark, ["so many words, " * 100_000]) == [["so", "many", "words,"] * 100_000]
+
+
 def test_matches_plain_python_on_tables(spark, small, odd):
     for d in (small, odd):
         acts = spark.read.parquet(d + "/activities.parquet").where(F.col("body").isNotNull()).select("body").distinct()
