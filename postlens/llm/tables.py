@@ -2,16 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
+from postlens.workspace import stored
 
-from pyspark.sql import DataFrame
-
-from postlens.workspace import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new table in the shared folder and read back, so
-    that later steps neither recompute it nor depend on one executor."""
-    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -145,3 +145,15 @@ def test_search_report(spark, posts):
     assert [s.positive for s in r.sentiment] == [1, 0] and r.location[0].posts == 2
     assert [w.word for w in r.distance] == ["tea"]
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+
+
+def test_a_long_request_log_does_not_move_each_post_by_term(spark):
+    # Made-up requests and posts.
+    asked = F.when(F.col("id") % 2 == 0, "tea").otherwise("Milk, tea")
+    log = spark.range(2_000_000).select(F.lit("search").alias("action"), asked.alias("terms"))
+    posts = spark.range(2_000_000).select(
+        F.col("id").cast("string").alias("user_id"), F.when(F.col("id") < 3, F.array(F.lit("tea"))).otherwise(F.array()).alias("terms")
+    )
+    answers = logged_searches.answer_searches(posts, log)
+    assert "hashpartitioning(piece" not in answers._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, answers.collect())) == [("milk,tea", 1_000_000, 0, 0), ("tea", 1_000_000, 3, 3)]
