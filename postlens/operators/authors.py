@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.enrich import add_time_buckets, flatten_posts, keep_posts, valid_post_rows
 from postlens.sources.sinks import ARRIVAL, latest_by, with_arrival
-from postlens.workspace import shared_dir
+from postlens.workspace import shared_dir, stored
 
 AUTHOR_ACTIVITY_SQL = """
 WITH kept AS (
@@ -72,22 +72,38 @@ def _surprise(seen: Column, expected: Column) -> Column:
 def profession_interests(posts: DataFrame, n: int = 20) -> DataFrame:
     """(profession, rank, term, authors, score): the ``n`` terms that most set a
     profession's authors apart from all others, by the log-likelihood ratio of
-    authors who use the term; ``authors`` are those of the profession."""
+    authors who use the term; ``authors`` are those of the profession.
+
+    Posts are brought together by author once; from there on only counts move."""
     known = posts.where(F.col("user_id").isNotNull())
-    users = known.select("user_id").distinct().agg(F.count(F.lit(1)).alias("everyone"))
-    uses = known.select("user_id", F.explode("terms").alias("term")).distinct()
-    works = known.select("user_id", F.explode("professions.profession").alias("profession")).distinct()
-    inside = uses.join(works, "user_id").groupBy("profession", "term").agg(F.count(F.lit(1)).alias("a"))
-    by_term = uses.groupBy("term").agg(F.count(F.lit(1)).alias("term_users"))
-    # One row for each profession, and one for all users.
-    members = works.groupBy("profession").agg(F.count(F.lit(1)).alias("c")).crossJoin(users)
+    named = F.filter("professions.profession", lambda p: p.isNotNull())
+    works = stored(
+        known.select("user_id", F.explode_outer(named).alias("profession")).distinct()
+        .groupBy("user_id").agg(F.collect_list("profession").alias("works")),
+        "author-professions",
+    )
+    # Null stands for all authors, whatever their profession.
+    groups = F.explode(F.concat(F.array(F.lit(None).cast("string")), "works")).alias("profession")
+    members = works.select(groups).groupBy("profession").agg(F.count(F.lit(1)).alias("c"))
+    everyone = members.where("profession IS NULL").select(F.col("c").alias("everyone"))
+    uses = known.select("user_id", "terms").repartition("user_id").select("user_id", F.explode("terms").alias("term"))
+    counts = (
+        uses.where("term IS NOT NULL").distinct().join(works, "user_id").select("term", groups)
+        .groupBy("term", "profession").agg(F.count(F.lit(1)).alias("a"))
+    )
+    # A term has at most one count for each profession.
+    inside = F.collect_list(F.when(F.col("profession").isNotNull(), F.struct("profession", "a")))
+    by_term = counts.groupBy("term").agg(
+        F.max(F.when(F.col("profession").isNull(), F.col("a"))).alias("term_users"), inside.alias("inside")
+    )
     a, b, c = F.col("a"), F.col("term_users") - F.col("a"), F.col("c")
     d = F.col("everyone") - c
     share = F.col("term_users") / F.col("everyone")
     score = F.round(2 * (_surprise(a, c * share) + _surprise(b, d * share)), 6)
     best = Window.partitionBy("profession").orderBy(F.desc("score"), "term")
     return (
-        inside.join(by_term, "term").join(F.broadcast(members), "profession")
+        by_term.select("term", "term_users", F.inline("inside"))
+        .join(F.broadcast(members.crossJoin(everyone)), "profession")
         .where(a.cast("double") * d > b.cast("double") * c)
         .select("profession", "term", a.alias("authors"), score.alias("score"))
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)

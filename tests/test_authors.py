@@ -3,6 +3,7 @@ files against answers computed the plain way."""
 
 import datetime as dt
 import math
+import re
 import uuid
 from collections import Counter, defaultdict
 
@@ -55,6 +56,11 @@ def test_interests_of_professions(posts):
     assert sorted((r.profession, r.rank, r.term, r.authors) for r in got) == sorted(want)
 
 
+def test_interests_move_posts_by_author_only(posts):
+    plan = authors.profession_interests(posts)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\d+, term", plan)
+
+
 def test_influence(spark):
     # Made-up posts: b and c share a, c shares b, d only writes.
     texts = [("a", "hello"), ("B", "RT @A: hello"), ("c", "rt @a: hello"), ("c", "RT @b: hm"), ("c", "RT @b: so"),
