@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.enrich import add_time_buckets, flatten_posts, keep_posts, valid_post_rows
 from postlens.sources.sinks import ARRIVAL, latest_by, with_arrival
-from postlens.workspace import shared_dir, stored
+from postlens.workspace import stored
 
 AUTHOR_ACTIVITY_SQL = """
 WITH kept AS (
@@ -123,33 +123,44 @@ def author_influence(posts: DataFrame) -> DataFrame:
 
     An author passes ``PASSED_ON`` of their score on to those whose posts they
     share, in proportion; authors who share nobody pass it on to all alike.
-    Scores sum to 1.  A share is a text that starts with ``RT @handle:``."""
-    spark = posts.sparkSession
-    shared_dir(spark)
+    Scores sum to 1.  A share is a text that starts with ``RT @handle:``.
+
+    Weights are found first: scores relative to that of an author whom nobody shares.
+    Those authors all weigh 1, so only shared authors and the links between them
+    take part in the rounds."""
     written = posts.where(F.col("user_handle").isNotNull()).select(
         F.lower("user_handle").alias("by"), F.lower(F.regexp_extract("text", "(?i)^RT @([^:\\s]+):", 1)).alias("handle")
     )
+    names = stored(
+        written.select(F.explode(F.array("by", "handle")).alias("handle")).where("handle <> ''").distinct(), "handles"
+    )
     links = written.where("handle <> '' AND by <> handle").groupBy("by", "handle").agg(F.count(F.lit(1)).alias("n"))
     given = links.groupBy("by").agg(F.sum("n").alias("given"))
-    links = links.join(given, "by").select("by", "handle", "n", (F.col("n") / F.col("given")).alias("part")).checkpoint()
-    names = written.select(F.explode(F.array("by", "handle")).alias("handle")).where("handle <> ''").distinct()
-    shares = links.groupBy("handle").agg(F.sum("n").alias("shares"))
-    sharing = links.select(F.col("by").alias("handle")).distinct().withColumn("sharing", F.lit(True))
-    authors = names.join(shares, "handle", "left").join(sharing, "handle", "left").fillna(0, ["shares"])
-    authors = authors.fillna(False, ["sharing"]).checkpoint()
-    n = authors.count()
-    scores = authors.withColumn("score", F.lit(1 / max(n, 1)))
-    change = 1.0 if n else 0.0
-    while change > SETTLED:
-        idle = scores.where(~F.col("sharing")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-        passed = links.join(scores.select(F.col("handle").alias("by"), "score"), "by").groupBy("handle").agg(
-            F.sum(F.col("part") * F.col("score")).alias("passed")
+    links = stored(
+        links.join(given, "by").select("by", "handle", "n", (F.col("n") / F.col("given")).alias("part")), "shares"
+    )
+    shared = links.select(F.col("handle").alias("by")).distinct()
+    # Authors without a handle have no score to pass on.
+    from_unshared = links.where("by <> ''").join(shared, "by", "left_anti").groupBy("handle").agg(F.sum("part").alias("w"))
+    between = stored(links.join(shared, "by", "left_semi").select("by", "handle", "part"), "shares-between")
+    start = 1 + PASSED_ON * F.coalesce("w", F.lit(0.0))
+    weights = stored(
+        links.groupBy("handle").agg(F.sum("n").alias("shares")).join(from_unshared, "handle", "left")
+        .select("handle", "shares", start.alias("start"), start.alias("weight"), F.lit(1.0).alias("change")),
+        "author-weights",
+    )
+    while (weights.agg(F.max("change")).first()[0] or 0.0) > SETTLED:
+        passed = between.join(weights.select(F.col("handle").alias("by"), "weight"), "by").groupBy("handle").agg(
+            F.sum(F.col("part") * F.col("weight")).alias("passed")
         )
-        score = (1 - PASSED_ON) / n + PASSED_ON * (F.coalesce("passed", F.lit(0.0)) + idle / n)
-        scores = (
-            scores.withColumnRenamed("score", "before").join(passed, "handle", "left")
-            .select("handle", "shares", "sharing", "before", score.alias("score")).checkpoint()
+        weight = F.col("start") + PASSED_ON * F.coalesce("passed", F.lit(0.0))
+        weights = stored(
+            weights.join(passed, "handle", "left")
+            .select("handle", "shares", "start", weight.alias("weight"), (1 - F.col("weight") / weight).alias("change")),
+            "author-weights",
         )
-        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
-        scores = scores.drop("before")
-    return scores.select("handle", "shares", "score")
+    total = names.count() + (weights.agg(F.sum(F.col("weight") - 1)).first()[0] or 0.0)
+    return names.join(weights, "handle", "left").select(
+        "handle", F.coalesce("shares", F.lit(0)).alias("shares"),
+        (F.coalesce("weight", F.lit(1.0)) / F.lit(float(max(total, 1)))).alias("score"),
+    )

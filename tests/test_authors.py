@@ -74,6 +74,14 @@ def test_influence(spark):
     assert authors.author_influence(spark.createDataFrame([], "user_handle string, text string")).count() == 0
 
 
+def test_influence_is_exact_where_no_one_shares_in_circles(spark):
+    # Made-up posts: each author shares the one before.
+    texts = [(f"u{i}", f"RT @u{i - 1}: hello" if i else "hello") for i in range(4)]
+    scores = authors.author_influence(spark.createDataFrame(texts, "user_handle string, text string")).collect()
+    weights = [1 + 0.85 + 0.85**2 + 0.85**3, 1 + 0.85 + 0.85**2, 1.85, 1]
+    assert [r.score for r in sorted(scores)] == pytest.approx([w / sum(weights) for w in weights])
+
+
 def test_suggested_searches(spark):
     at = lambda minute, second=0: dt.datetime(2024, 3, 1, 10, minute, second)
     log = [
